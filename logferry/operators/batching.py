@@ -201,11 +201,24 @@ def chunk_states(
     )
 
 
-def _pack_stream(limit: int, size_col: str, out_names: list[str]):
+def _positions(numbers: np.ndarray, carry_batch: int, carry_count: int):
+    """0-based place of each event in its batch; batch numbers never decrease in a run."""
+    m = len(numbers)
+    idx = np.arange(m)
+    change = np.ones(m, dtype=bool)
+    change[1:] = numbers[1:] != numbers[:-1]
+    start = np.maximum.accumulate(np.where(change, idx, 0))
+    pos = idx - start
+    pos[numbers == carry_batch] += carry_count
+    return pos, int(numbers[-1]), int(pos[-1]) + 1
+
+
+def _pack_stream(limit: int, size_col: str, out_names: list[str], with_position: bool = False):
     """mapInArrow body: rows arrive grouped by segment, seed row first, events by offset."""
 
     def fn(batches):
         used, nb = K.NO_BATCH, 0
+        carry_batch, carry_count = -2, 0
         for rb in batches:
             kind = rb.column("_kind").fill_null(1).to_numpy(zero_copy_only=False)
             seeds = np.nonzero(kind == 0)[0]
@@ -213,30 +226,44 @@ def _pack_stream(limit: int, size_col: str, out_names: list[str]):
             snb = rb.column("_nb_in").fill_null(0).to_numpy(zero_copy_only=False)
             sizes = rb.column(size_col).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             numbers = np.zeros(rb.num_rows, dtype=np.int64)
+            places = np.zeros(rb.num_rows, dtype=np.int32)
             bounds = list(seeds) + [rb.num_rows]
             start = 0
             for b in bounds:
                 if b > start:
                     nums, used, nb = K.assign(sizes[start:b], used, nb, limit)
                     numbers[start:b] = nums
+                    if with_position:
+                        pos, carry_batch, carry_count = _positions(nums, carry_batch, carry_count)
+                        places[start:b] = pos
                 if b < rb.num_rows:
                     used, nb = int(su[b]), int(snb[b])
+                    carry_batch, carry_count = -2, 0
                 start = b + 1
             keep = kind == 1
             if not keep.any():
                 continue
             mask = pa.array(keep)
             cols = [rb.column(n).filter(mask) for n in out_names]
-            batch_no = pa.array(numbers[keep], type=pa.int64())
-            oversize = pa.array(sizes[keep] > limit, type=pa.bool_())
-            yield pa.RecordBatch.from_arrays(
-                cols + [batch_no, oversize], names=out_names + ["batch_no", "oversize"]
-            )
+            extra = [pa.array(numbers[keep], type=pa.int64()), pa.array(sizes[keep] > limit, type=pa.bool_())]
+            names = out_names + ["batch_no", "oversize"]
+            if with_position:
+                extra.append(pa.array(places[keep], type=pa.int32()))
+                names.append("position")
+            yield pa.RecordBatch.from_arrays(cols + extra, names=names)
 
     return fn
 
 
-def _seeded_pack(events: DataFrame, seeds: DataFrame, segment_col: str, limit: int, size_col: str):
+def _seeded_pack(
+    events: DataFrame,
+    seeds: DataFrame,
+    segment_col: str,
+    limit: int,
+    size_col: str,
+    keep_segment: bool = False,
+    with_position: bool = False,
+):
     """Pack each segment from its seed: union seeds with events, one shuffle by segment."""
     names = events.columns
     ev = events.select(
@@ -258,12 +285,13 @@ def _seeded_pack(events: DataFrame, seeds: DataFrame, segment_col: str, limit: i
     ordered = both.repartition(*_KEYS, segment_col).sortWithinPartitions(
         *_KEYS, segment_col, "_kind", "offset"
     )
-    out_names = [c for c in names if c != segment_col]
+    out_names = [c for c in names if keep_segment or c != segment_col]
     out_schema = T.StructType(
         [events.schema[c] for c in out_names]
         + [T.StructField("batch_no", T.LongType()), T.StructField("oversize", T.BooleanType())]
+        + ([T.StructField("position", T.IntegerType())] if with_position else [])
     )
-    return ordered.mapInArrow(_pack_stream(limit, size_col, out_names), out_schema)
+    return ordered.mapInArrow(_pack_stream(limit, size_col, out_names, with_position), out_schema)
 
 
 def next_fit_batches(
@@ -297,7 +325,8 @@ def send_groups(
     scan_group: int = DEFAULT_SCAN_GROUP,
     broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
-    """Packed events laid out so that every batch is whole inside one task, in send order.
+    """Packed events laid out so that every batch is whole inside one task, in send order,
+    with ``position``, the event's 0-based place in its batch.
 
     A batch that starts near the end of one chunk and ends in the next is sent by the task
     of the chunk where it starts: events before a chunk's first new batch are routed to the
@@ -324,8 +353,7 @@ def send_groups(
         F.lit(K.NO_BATCH).cast("bigint").alias("u_in"),
         "nb_in",
     )
-    packed = _seeded_pack(ev, seeds, "_group", limit, size_col)
-    return packed
+    return _seeded_pack(ev, seeds, "_group", limit, size_col, with_position=True)
 
 
 def split_oversize(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -353,3 +381,20 @@ def batch_inventory(packed: DataFrame) -> DataFrame:
         F.sum("size_bytes").cast("bigint").alias("bytes"),
         F.bool_or("oversize").alias("oversize"),
     )
+
+
+def restarting_batches(
+    events: DataFrame, limit: int = DEFAULT_MAX_EVENT_BYTES, *, restart_every: int = 10000
+) -> DataFrame:
+    """Next-fit that starts afresh every ``restart_every`` offsets (column ``chunk``).
+
+    For backfills of few, huge partitions: each chunk acts as a batch boundary and packs
+    independently, giving up batch continuity across chunks (and the sending order across
+    them) for parallelism. No summaries are needed, only one shuffle by chunk.
+    """
+    ev = events.withColumn("chunk", chunk_of("offset", restart_every))
+    seeds = ev.select(*_KEYS, "chunk").distinct().select(
+        *_KEYS, "chunk", F.lit(K.NO_BATCH).cast("bigint").alias("u_in"), F.lit(0).cast("bigint").alias("nb_in")
+    )
+    packed = _seeded_pack(ev, seeds, "chunk", limit, "size_bytes", keep_segment=True)
+    return packed

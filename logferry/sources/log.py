@@ -6,6 +6,7 @@ explicit arguments; the last layer wins. They are checked before anything is rea
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -104,6 +105,11 @@ def validate_options(
     )
 
 
+def select_pattern(log: DataFrame, pattern: str) -> DataFrame:
+    """Keep the records of topics whose whole name matches the regular expression."""
+    return log.where(F.col("topic").rlike(f"^(?:{pattern})$"))
+
+
 def select_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Keep the records of the named topics (exact names); the merged stream of several topics.
 
@@ -115,10 +121,19 @@ def select_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     return log.where(F.col("topic").isin(names))
 
 
+def _stream_location(path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single stored file is watched through its folder."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local) or ".", os.path.basename(local)
+    return path, None
+
+
 def read_log(
     spark: SparkSession,
     *,
-    topics: Iterable[str],
+    topics: Iterable[str] | None = None,
+    topic_pattern: str | None = None,
     brokers: str | None = None,
     path: str | None = None,
     options: Mapping[str, object] | None = None,
@@ -132,18 +147,36 @@ def read_log(
     otherwise it is read from the brokers with Spark's ``kafka`` source. The schema is always
     given, never inferred.
     """
-    opts = validate_options(topics, brokers=brokers, path=path, options=options)
+    if topic_pattern is not None:
+        if topics is not None:
+            raise OptionError("give either topics or a topic pattern, not both")
+        if not topic_pattern:
+            raise OptionError("the topic pattern is empty")
+        opts = validate_options([topic_pattern], brokers=brokers, path=path, options=options)
+    else:
+        opts = validate_options(topics, brokers=brokers, path=path, options=options)
+
+    def choose(df):
+        return select_pattern(df, topic_pattern) if topic_pattern is not None else select_topics(df, opts.topics)
+
     if opts.path:
         if streaming:
             reader = spark.readStream.schema(LOG)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-            df = reader.parquet(opts.path)
+            folder, pattern = _stream_location(opts.path)
+            if pattern:
+                reader = reader.option("pathGlobFilter", pattern)
+            df = reader.parquet(folder)
         else:
             df = spark.read.schema(LOG).parquet(opts.path)
-        return select_topics(df, opts.topics)
+        return choose(df)
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("kafka").options(**opts.kafka_reader_options())
+    kafka_options = opts.kafka_reader_options()
+    if topic_pattern is not None:
+        kafka_options.pop("subscribe")
+        kafka_options["subscribePattern"] = topic_pattern
+    reader = reader.format("kafka").options(**kafka_options)
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     df = reader.load()

@@ -1,0 +1,48 @@
+"""Replaying a stored backlog as a stream, in micro-batches capped by offsets per trigger.
+
+A backlog read in one go makes one micro-batch of everything. :func:`stage_backlog` cuts it
+into slices instead: each partition advances by a share of ``max_offsets_per_trigger``
+proportional to its offset span (at least one offset), so one slice covers at most about
+``max_offsets_per_trigger`` offsets in total. Slices are written one after another, so a file
+stream with ``maxFilesPerTrigger=1`` takes them in order, one per trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from logferry.operators.joins import join_small
+
+KEYS = ["topic", "partition"]
+
+
+def slice_backlog(log: DataFrame, max_offsets_per_trigger: int) -> DataFrame:
+    """Add ``slice``: the trigger in which each record is replayed."""
+    if max_offsets_per_trigger <= 0:
+        raise ValueError("max_offsets_per_trigger must be positive")
+    spans = log.groupBy(*KEYS).agg(
+        F.min("offset").alias("_start"), (F.max("offset") + 1 - F.min("offset")).alias("_span")
+    )
+    total = F.sum("_span").over(Window.partitionBy())
+    shares = spans.withColumn(
+        "_width",
+        F.greatest(F.lit(1), F.floor(F.lit(max_offsets_per_trigger) * F.col("_span") / total)).cast("bigint"),
+    )
+    j = join_small(log, shares.select(*KEYS, "_start", "_width"), KEYS)
+    return j.withColumn("slice", F.floor((F.col("offset") - F.col("_start")) / F.col("_width")).cast("bigint")).drop(
+        "_start", "_width"
+    )
+
+
+def stage_backlog(log: DataFrame, folder: str, max_offsets_per_trigger: int) -> int:
+    """Write the backlog as one file set per slice, oldest slice first; returns the slice count."""
+    sliced = slice_backlog(log, max_offsets_per_trigger).persist()
+    try:
+        n = sliced.agg(F.max("slice")).first()[0]
+        n_slices = 0 if n is None else int(n) + 1
+        for s in range(n_slices):
+            sliced.where(F.col("slice") == s).drop("slice").coalesce(1).write.mode("append").parquet(folder)
+        return n_slices
+    finally:
+        sliced.unpersist()

@@ -7,6 +7,7 @@ takes a fresh sub-folder, so a job never removes or overwrites what another run
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; fails when the session names none."""
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session: its local disk is shared by the driver and every task.
+        path = tempfile.mkdtemp(prefix="logferry-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set: jobs that write sinks, reject tables or "
@@ -28,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the shared folder and return it."""
     path = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
