@@ -109,3 +109,29 @@ def decode_longs(log: DataFrame) -> DataFrame:
     from logferry.functions.decode import decode_long
 
     return log.select("topic", "partition", "offset", decode_long("key").alias("key_long"), decode_long("value").alias("value_long"))
+
+
+# DuckDB statements of what the jobs above return, over the tables as views of their names.
+
+_DISTINCT_LOG = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records'
+# Signed 64-bit value of 8 big-endian bytes.
+_BE8 = "(CASE WHEN {c} IS NULL THEN NULL ELSE (((('0x' || hex({c}))::UBIGINT::HUGEINT + 9223372036854775808::HUGEINT) % 18446744073709551616::HUGEINT) - 9223372036854775808::HUGEINT)::BIGINT END)"
+
+TYPED_DECODE_LONGS_SQL = f"""SELECT topic, "partition", "offset", {_BE8.format(c='key')} AS key_long, {_BE8.format(c='value')} AS value_long
+FROM ({_DISTINCT_LOG}) WHERE topic = 'sensor-readings'
+  AND (key IS NULL OR octet_length(key) = 8) AND (value IS NULL OR octet_length(value) = 8)"""
+
+VALUE_ONLY_EVENTS_SQL = f"""SELECT topic, "partition", "offset", value AS body, MAP {{}}::MAP(VARCHAR, VARCHAR) AS properties
+FROM ({_DISTINCT_LOG}) WHERE topic IN ('clickstream', 'payments.v2', 'audit_log', 'doc-ingest')"""
+
+NULL_VALUE_EVENTS_SQL = f"""SELECT topic, "partition", "offset", coalesce(value, ''::BLOB) AS body, value IS NULL AS was_null,
+       MAP {{}}::MAP(VARCHAR, VARCHAR) AS properties
+FROM ({_DISTINCT_LOG}) WHERE topic IN ('inventory-updates', 'sensor-readings')"""
+
+INVALID_LONG_RECORDS_SQL = f"""WITH l AS (SELECT * FROM ({_DISTINCT_LOG}) WHERE topic = 'sensor-readings'),
+f AS (SELECT topic, "partition", "offset", octet_length(key)::INTEGER AS key_bytes, octet_length(value)::INTEGER AS value_bytes,
+             key IS NOT NULL AND octet_length(key) <> 8 AS kb, value IS NOT NULL AND octet_length(value) <> 8 AS vb,
+             value IS NULL AS vn FROM l)
+SELECT topic, "partition", "offset", key_bytes, value_bytes,
+       CASE WHEN kb AND vb THEN 'bad_both' WHEN kb THEN 'bad_key' WHEN vb THEN 'bad_value' ELSE 'null_value' END AS reason
+FROM f WHERE kb OR vb OR vn"""

@@ -13,6 +13,7 @@ from logferry.operators import adapters as A
 from logferry.operators.batching import send_groups
 from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
+from logferry.plans.batching_jobs import next_fit_sql
 from logferry.plans.common import GZIP, UNCOMPRESSED_ENABLED, distinct_log, log_table, settings, topic_names
 from logferry.sinks.broker import to_broker_records
 from logferry.sinks.sender import FileBatchSender, deliver_with_sender
@@ -276,3 +277,45 @@ def mirror_long_records(spark: SparkSession, data_dir: str, *, topics=("sensor-r
     )
     mirror_records(spec, log.where(key_ok & value_ok), epoch=0)
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties")
+
+
+# DuckDB statements of what the jobs above return, over the tables as views of their names.
+
+_SETTINGS = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY updated_at DESC) AS rn
+              FROM topic_configs) WHERE rn = 1"""
+
+DELIVER_BATCHES_SQL = f"""WITH p AS ({next_fit_sql('''SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+       octet_length(value)::BIGINT AS size_bytes, value AS body
+FROM log_records WHERE topic IN ('clickstream', 'audit_log')''', 262144)})
+SELECT topic, "partition", "offset", batch_no,
+       (row_number() OVER (PARTITION BY topic, "partition", batch_no ORDER BY "offset") - 1)::INTEGER AS position, body
+FROM p"""
+
+MIRROR_STREAM_SQL = f"""WITH s AS ({_SETTINGS}),
+ev AS (SELECT DISTINCT ON (l.topic, l."partition", l."offset") l.topic, l."partition", l."offset",
+              octet_length(l.value)::BIGINT AS size_bytes, l.value AS body, coalesce(s.max_event_bytes, 262144) AS lim
+       FROM log_records l JOIN s ON l.topic = s.topic AND s.mirror_enabled AND s.compression IS NULL),
+p AS ({next_fit_sql('SELECT * FROM ev', 'lim')})
+SELECT topic, "partition", "offset", body, MAP {{}}::MAP(VARCHAR, VARCHAR) AS properties, 0::BIGINT AS epoch, batch_no FROM p"""
+
+MIRROR_BACKFILL_SQL = f"""WITH s AS ({_SETTINGS}),
+pos AS (SELECT topic, "partition", committed_offset FROM (
+          SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY commit_time DESC, committed_offset DESC) AS rn
+          FROM group_commits WHERE group_id = 'mirror-prod') WHERE rn = 1),
+l AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records
+      WHERE topic IN (SELECT topic FROM s WHERE mirror_enabled AND (compression IS NULL OR lower(compression) = 'gzip'))),
+t AS (SELECT l.* FROM l LEFT JOIN pos p USING (topic, "partition") WHERE p.committed_offset IS NULL OR l."offset" >= p.committed_offset)
+SELECT 'mirror-prod' AS group_id, topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(*) AS n_records
+FROM t GROUP BY ALL"""
+
+MIRROR_LONG_RECORDS_SQL = """WITH l AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records
+           WHERE topic = 'sensor-readings' AND (key IS NULL OR octet_length(key) = 8)
+             AND value IS NOT NULL AND octet_length(value) = 8),
+d AS (SELECT topic, "partition", "offset",
+             (((('0x' || hex(key))::UBIGINT::HUGEINT + 9223372036854775808::HUGEINT) % 18446744073709551616::HUGEINT) - 9223372036854775808::HUGEINT)::BIGINT AS k,
+             (((('0x' || hex(value))::UBIGINT::HUGEINT + 9223372036854775808::HUGEINT) % 18446744073709551616::HUGEINT) - 9223372036854775808::HUGEINT)::BIGINT AS v
+      FROM l)
+SELECT topic, "partition", "offset", encode(v::VARCHAR) AS body,
+       CASE WHEN k IS NULL THEN MAP {}::MAP(VARCHAR, VARCHAR) ELSE MAP {'key': k::VARCHAR} END AS properties
+FROM d"""

@@ -253,3 +253,126 @@ def dedupe_stored_log(spark: SparkSession, data_dir: str, *, out_dir: str | None
     copy_report(log).write.mode("overwrite").parquet(f"{out}/repeats")
     distinct_records(log).write.mode("overwrite").parquet(f"{out}/log")
     return spark.read.schema(LOG).parquet(f"{out}/log")
+
+
+# DuckDB statements of what the jobs above return, over the tables as views of their names.
+# Tests compare each job with its statement.
+
+_DISTINCT_LOG = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records'
+_LATEST = """SELECT group_id, topic, "partition", committed_offset, commit_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY commit_time DESC, committed_offset DESC) AS rn
+    FROM group_commits) WHERE rn = 1"""
+_SETTINGS = """SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY updated_at DESC) AS rn FROM topic_configs
+) WHERE rn = 1"""
+
+LOG_SCAN_SQL = "SELECT * FROM log_records"
+
+TOPIC_SUBSCRIBE_SQL = "SELECT * FROM log_records WHERE topic IN ('clickstream', 'payments.v2')"
+
+OFFSET_RANGES_SQL = """SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS n_records
+FROM log_records GROUP BY ALL"""
+
+PARTITION_BYTE_SUMMARY_SQL = f"""SELECT topic, "partition", count(*) AS n_events,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS body_bytes,
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset
+FROM ({_DISTINCT_LOG}) WHERE topic IN ('clickstream', 'payments.v2') GROUP BY ALL"""
+
+RESUME_FROM_OFFSETS_SQL = f"""WITH pos AS ({_LATEST})
+SELECT l.topic, l."partition", l."offset", l.key, l.value, l."timestamp"
+FROM ({_DISTINCT_LOG}) l
+LEFT JOIN (SELECT * FROM pos WHERE group_id = 'mirror-prod') p USING (topic, "partition")
+WHERE p.committed_offset IS NULL OR l."offset" >= p.committed_offset"""
+
+RESUME_LATEST_DEFAULT_SQL = f"""WITH pos AS ({_LATEST})
+SELECT l.topic, l."partition", l."offset", l.key, l.value, l."timestamp"
+FROM ({_DISTINCT_LOG}) l
+JOIN (SELECT * FROM pos WHERE group_id = 'mirror-dr') p USING (topic, "partition")
+WHERE l."offset" >= p.committed_offset"""
+
+LATEST_COMMITS_SQL = f"""WITH pos AS ({_LATEST}),
+agg AS (SELECT group_id, topic, "partition",
+               count(DISTINCT (committed_offset, commit_time, metadata)) AS n_commits,
+               max(committed_offset) AS max_committed
+        FROM group_commits GROUP BY ALL)
+SELECT group_id, topic, "partition", p.committed_offset, p.commit_time, a.n_commits, a.max_committed,
+       p.committed_offset < a.max_committed AS moved_backwards
+FROM pos p JOIN agg a USING (group_id, topic, "partition")"""
+
+COMMIT_OFFSETS_UPSERT_SQL = f"""WITH pos AS (SELECT * FROM ({_LATEST}) WHERE group_id = 'mirror-prod'),
+topics AS (SELECT DISTINCT topic FROM group_commits WHERE group_id = 'mirror-prod'),
+ranges AS (SELECT topic, "partition", max("offset") + 1 AS until_offset FROM log_records
+           WHERE topic IN (SELECT topic FROM topics) GROUP BY ALL)
+SELECT 'mirror-prod' AS group_id, coalesce(p.topic, r.topic) AS topic, coalesce(p."partition", r."partition") AS "partition",
+       greatest(coalesce(p.committed_offset, r.until_offset), coalesce(r.until_offset, p.committed_offset)) AS committed_offset,
+       p.committed_offset IS NULL OR greatest(coalesce(p.committed_offset, r.until_offset), coalesce(r.until_offset, p.committed_offset)) <> p.committed_offset AS changed
+FROM pos p FULL JOIN ranges r ON p.topic = r.topic AND p."partition" = r."partition"
+"""
+
+CONSUMER_LAG_SQL = f"""WITH log AS ({_DISTINCT_LOG}),
+bounds AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM log GROUP BY ALL),
+rows AS (SELECT g.group_id, b.* FROM (SELECT DISTINCT group_id, topic FROM group_commits) g JOIN bounds b USING (topic)),
+pos AS ({_LATEST})
+SELECT r.group_id, r.topic, r."partition", p.committed_offset, r.log_start, r.log_end,
+       (SELECT count(*) FROM log l WHERE l.topic = r.topic AND l."partition" = r."partition"
+          AND (p.committed_offset IS NULL OR l."offset" >= p.committed_offset))::BIGINT AS lag_records,
+       (SELECT coalesce(sum(octet_length(l.value)), 0) FROM log l WHERE l.topic = r.topic AND l."partition" = r."partition"
+          AND (p.committed_offset IS NULL OR l."offset" >= p.committed_offset))::BIGINT AS lag_bytes,
+       greatest(r.log_end - greatest(coalesce(p.committed_offset, r.log_start), r.log_start), 0)::BIGINT AS lag_offsets
+FROM rows r LEFT JOIN pos p USING (group_id, topic, "partition")"""
+
+STALE_COMMITS_SQL = f"""WITH pos AS ({_LATEST}),
+bounds AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM log_records GROUP BY ALL),
+j AS (SELECT p.group_id, p.topic, p."partition", p.committed_offset, b.log_start, b.log_end,
+             CASE WHEN b.log_start IS NULL THEN 'unknown_partition'
+                  WHEN p.committed_offset < b.log_start THEN 'expired'
+                  WHEN p.committed_offset > b.log_end THEN 'ahead' END AS problem
+      FROM pos p LEFT JOIN bounds b USING (topic, "partition"))
+SELECT * FROM j WHERE problem IS NOT NULL"""
+
+OFFSET_GAPS_SQL = """WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+d AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS gap FROM o)
+SELECT topic, "partition", count(*) AS n_records, count(*) FILTER (WHERE gap > 0) AS n_gaps,
+       coalesce(sum(gap) FILTER (WHERE gap > 0), 0)::BIGINT AS missing_offsets,
+       coalesce(max(gap) FILTER (WHERE gap > 0), 0)::BIGINT AS largest_gap
+FROM d GROUP BY ALL"""
+
+LATE_RECORDS_SQL = f"""WITH r AS (SELECT topic, "partition", "offset", "timestamp" FROM ({_DISTINCT_LOG})
+                      WHERE "timestampType" = 0 AND "timestamp" >= TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM r)
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       (epoch_ms(prior_max) - epoch_ms("timestamp"))::BIGINT AS lateness_ms
+FROM m WHERE epoch_us(prior_max) - epoch_us("timestamp") > 60000000"""
+
+THROUGHPUT_BY_MINUTE_SQL = f"""SELECT topic, to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS window_start,
+       count(*) AS n_records, coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM ({_DISTINCT_LOG}) WHERE "timestamp" >= TIMESTAMPTZ '1970-01-01 00:00:00+00' GROUP BY ALL"""
+
+PARTITION_SKEW_SQL = f"""WITH p AS (SELECT topic, "partition", count(*) AS n_records,
+                            coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
+                     FROM ({_DISTINCT_LOG}) GROUP BY ALL)
+SELECT topic, "partition", n_records, value_bytes,
+       n_records / sum(n_records) OVER (PARTITION BY topic) AS share,
+       n_records / (sum(n_records) OVER (PARTITION BY topic) / count(*) OVER (PARTITION BY topic)) AS ratio_to_mean
+FROM p"""
+
+HOT_KEYS_TOPK_SQL = f"""WITH l AS (SELECT * FROM ({_DISTINCT_LOG}) WHERE key IS NOT NULL),
+k AS (SELECT topic, key, count(*) AS n_records, count(DISTINCT "partition") AS n_partitions FROM l GROUP BY ALL),
+t AS (SELECT topic, count(*) AS keyed FROM l GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n_records DESC, key ASC) AS rank FROM k)
+SELECT r.topic, r.rank::INTEGER AS rank, r.key, r.n_records, r.n_records / t.keyed AS share, r.n_partitions
+FROM r JOIN t USING (topic) WHERE r.rank <= 10"""
+
+TOPIC_SETTINGS_CHECK_SQL = f"""WITH s AS ({_SETTINGS}),
+c AS (SELECT topic, count(*) AS n FROM ({_DISTINCT_LOG}) GROUP BY ALL)
+SELECT s.topic, lower(s.compression) AS codec, coalesce(s.max_event_bytes, 262144)::BIGINT AS limit_bytes, s.mirror_enabled,
+       coalesce(c.n, 0)::BIGINT AS n_records,
+       CASE WHEN lower(s.compression) IS NOT NULL AND lower(s.compression) <> 'gzip' THEN 'unsupported_codec'
+            WHEN coalesce(c.n, 0) = 0 THEN 'no_records' ELSE 'ok' END AS status
+FROM s LEFT JOIN c USING (topic)"""
+
+DEDUPE_STORED_LOG_SQL = "SELECT DISTINCT * FROM log_records"
