@@ -47,5 +47,11 @@ def topic_limits(settings_df: DataFrame, topics: list[str]) -> dict[int, list[st
     return by_limit
 
 
-GZIP = F.col("codec") == "gzip"
-UNCOMPRESSED_ENABLED = F.col("mirror_enabled") & F.col("codec").isNull()
+def gzip_codec():
+    """Topics whose bodies are gzip (codec names compared case-insensitively)."""
+    return F.col("codec") == "gzip"
+
+
+def uncompressed_enabled():
+    """Topics the plain mirror forwards: enabled, no compression."""
+    return F.col("mirror_enabled") & F.col("codec").isNull()

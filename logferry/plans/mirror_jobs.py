@@ -14,7 +14,7 @@ from logferry.operators.batching import send_groups
 from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
 from logferry.plans.batching_jobs import next_fit_sql
-from logferry.plans.common import GZIP, UNCOMPRESSED_ENABLED, distinct_log, log_table, settings, topic_names
+from logferry.plans.common import gzip_codec, uncompressed_enabled, distinct_log, log_table, settings, topic_names
 from logferry.sinks.broker import to_broker_records
 from logferry.sinks.sender import FileBatchSender, deliver_with_sender
 from logferry.sinks.table import TableSink
@@ -47,7 +47,7 @@ def _drain(query) -> None:
 
 def _uncompressed_spec(spark, data_dir, out):
     s = settings(spark, data_dir)
-    topics = topic_names(s, UNCOMPRESSED_ENABLED)
+    topics = topic_names(s, uncompressed_enabled())
     spec = MirrorSpec(
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", limits=_limits(s, topics)
     )
@@ -73,7 +73,7 @@ def mirror_stream_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     events too large even compressed go to the reject table."""
     out = run_dir(spark, "mirror_stream_gzip")
     s = settings(spark, data_dir)
-    topics = topic_names(s, GZIP & F.col("mirror_enabled"))
+    topics = topic_names(s, gzip_codec() & F.col("mirror_enabled"))
     spec = MirrorSpec(
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
         codec="gzip", limits=_limits(s, topics), on_oversize="route", carry_raw_bytes=True,
@@ -169,7 +169,7 @@ def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: i
         spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger,
         after_sink_write=_StopAfterSinkWrite(stop_epoch), restart=True,
     )
-    topics = topic_names(settings(spark, data_dir), UNCOMPRESSED_ENABLED)
+    topics = topic_names(settings(spark, data_dir), uncompressed_enabled())
     coords = distinct_log(spark, data_dir, topics).select(*COORD)
     sink = spark.read.parquet(f"{out}/sink").groupBy(*COORD).agg(F.count(F.lit(1)).alias("deliveries"))
     return coords.join(sink, COORD, "left").select(*COORD, F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"))
@@ -187,8 +187,8 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
         pass
     pos = latest_positions(commits, group_id=group_id).select(*KEYS, "committed_offset")
     s = settings(spark, data_dir)
-    plain = topic_names(s, UNCOMPRESSED_ENABLED)
-    gz = topic_names(s, GZIP & F.col("mirror_enabled"))
+    plain = topic_names(s, uncompressed_enabled())
+    gz = topic_names(s, gzip_codec() & F.col("mirror_enabled"))
     taken = resume_from(distinct_log(spark, data_dir, plain + gz), pos, default="earliest").persist()
     try:
         limits = _limits(s, plain + gz)
@@ -253,7 +253,7 @@ def mirror_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enabled uncompressed topics mirrored with key and value in one JSON body."""
     out = run_dir(spark, "mirror_json_envelope")
     s = settings(spark, data_dir)
-    topics = topic_names(s, UNCOMPRESSED_ENABLED)
+    topics = topic_names(s, uncompressed_enabled())
     spec = MirrorSpec(
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", adapter=A.json_envelope(),
         limits=_limits(s, topics), on_oversize="route", reject_path=f"{out}/reject",

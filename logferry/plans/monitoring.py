@@ -17,7 +17,6 @@ from logferry.workspace import run_dir
 
 KEYS = ["topic", "partition"]
 MIRROR_GROUP = "mirror-prod"
-UNSET_TIME = F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 
 def _micros_floor(ts, unit_micros: int):
