@@ -319,3 +319,46 @@ d AS (SELECT topic, "partition", "offset",
 SELECT topic, "partition", "offset", encode(v::VARCHAR) AS body,
        CASE WHEN k IS NULL THEN MAP {}::MAP(VARCHAR, VARCHAR) ELSE MAP {'key': k::VARCHAR} END AS properties
 FROM d"""
+
+
+def drop_redeliveries_stream(spark: SparkSession, data_dir: str, *, horizon: str = "1 hour") -> DataFrame:
+    """The sink's events read as a stream with redeliveries dropped under a one-hour horizon
+    of delivery time; the deduplicated stream is written to a table and read back."""
+    from logferry.schemas import HUB_EVENT
+    from logferry.sources.log import _stream_location
+    from logferry.streaming.receiving import drop_redeliveries_stream as dedup
+
+    out = run_dir(spark, "drop_redeliveries_stream")
+    folder, pattern = _stream_location(table_path(data_dir, "hub_events"))
+    reader = spark.readStream.schema(HUB_EVENT)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    q = (
+        dedup(reader.parquet(folder), horizon=horizon)
+        .writeStream.format("parquet").option("path", f"{out}/kept")
+        .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+        .trigger(availableNow=True).start()
+    )
+    _drain(q)
+    return spark.read.schema(HUB_EVENT).parquet(f"{out}/kept")
+
+
+def throughput_with_watermark(spark: SparkSession, data_dir: str, *, delay: str = "10 minutes") -> DataFrame:
+    """Per-minute throughput of the log as a watermarked stream: each window emitted once,
+    records later than ``delay`` dropped; the emitted windows are written and read back."""
+    from logferry.streaming.receiving import throughput_windows
+
+    out = run_dir(spark, "throughput_with_watermark")
+    topics_all = _stream_log_all(spark, data_dir)
+    q = (
+        throughput_windows(topics_all, delay=delay)
+        .writeStream.format("parquet").option("path", f"{out}/windows")
+        .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+        .trigger(availableNow=True).start()
+    )
+    _drain(q)
+    return spark.read.parquet(f"{out}/windows")
+
+
+def _stream_log_all(spark, data_dir):
+    return read_log(spark, topic_pattern=".*", path=table_path(data_dir, "log_records"), streaming=True)

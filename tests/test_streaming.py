@@ -34,3 +34,21 @@ def test_stream_sink_holds_every_coordinate(spark, sf0001):
     sink = spark.read.parquet(f"{out}/sink")
     progress = spark.read.parquet(f"{out}/progress")
     assert sink.select("topic", "partition", "offset").distinct().count() == progress.agg(F.sum("n_records")).first()[0]
+
+
+def test_stream_dedup_laws(spark, sf0001):
+    kept = mirror_jobs.drop_redeliveries_stream(spark, sf0001).collect()
+    hub = spark.read.parquet(f"{sf0001}/hub_events.parquet").collect()
+
+    def coords(r):
+        return (r.topic, r.partition, r.offset)
+
+    assert sum(1 for r in kept if None in coords(r)) == sum(1 for r in hub if None in coords(r))
+    kept_by = {}
+    for r in kept:
+        if None not in coords(r):
+            kept_by.setdefault(coords(r), []).append(r.enqueued_time)
+    assert set(kept_by) == {coords(r) for r in hub if None not in coords(r)}
+    for times in kept_by.values():
+        times.sort()
+        assert all((b - a).total_seconds() > 3600 for a, b in zip(times, times[1:]))
