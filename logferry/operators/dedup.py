@@ -19,6 +19,18 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(COORD)
 
 
+def distinct_projection(log: DataFrame, *columns) -> DataFrame:
+    """One row per record of only the named columns (or expressions) plus the coordinate.
+
+    Stored repeats of a coordinate are equal in every column, so projecting first and then
+    removing duplicate rows is the same as deduplicating by coordinate; it shuffles only the
+    projected columns, and the aggregation is a hash aggregation on its keys.
+    """
+    names = {c for c in columns if isinstance(c, str)}
+    cols = [c for c in COORD if c not in names] + list(columns)
+    return log.select(*cols).distinct()
+
+
 def copy_report(log: DataFrame) -> DataFrame:
     """Coordinates stored more than once, with their copy counts."""
     return (

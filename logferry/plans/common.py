@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logferry.operators.dedup import distinct_records
+from logferry.operators.dedup import distinct_projection, distinct_records
 from logferry.operators.settings import settings_in_force
 from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
@@ -22,8 +22,13 @@ def log_table(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
     return read_log(spark, topics=topics, path=table_path(data_dir, "log_records"))
 
 
-def distinct_log(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
-    return distinct_records(log_table(spark, data_dir, topics))
+def distinct_log(spark: SparkSession, data_dir: str, topics=None, columns=None) -> DataFrame:
+    """One row per record of the stored log; with ``columns``, only those columns (plus the
+    coordinate), deduplicated after projecting so that nothing else crosses the shuffle."""
+    log = log_table(spark, data_dir, topics)
+    if columns is not None:
+        return distinct_projection(log, *columns)
+    return distinct_records(log)
 
 
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def _utc_day(ts):
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC day: estimated distinct keys (HyperLogLog sketches merged across
     tasks; recounted exactly where small) and the exact number of records."""
-    log = distinct_log(spark, data_dir).where(F.col("key").isNotNull() & (F.unix_micros("timestamp") >= 0))
+    log = distinct_log(spark, data_dir, columns=["key", "timestamp"]).where(
+        F.col("key").isNotNull() & (F.unix_micros("timestamp") >= 0)
+    )
     keyed = log.select("topic", _utc_day(F.col("timestamp")).alias("day"), "key")
     est = keyed.groupBy("topic", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("key", HLL_LG_K)).alias("approx_keys"),
@@ -44,8 +46,8 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_value_size_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 10000) -> DataFrame:
     """Per topic: median, 90th and 99th percentile of value size (Greenwald-Khanna sketches,
     rank error about 1/accuracy), with the exact count and maximum."""
-    sizes = distinct_log(spark, data_dir).where(F.col("value").isNotNull()).select(
-        "topic", F.octet_length("value").cast("bigint").alias("s")
+    sizes = distinct_log(spark, data_dir, columns=[F.octet_length("value").cast("bigint").alias("s")]).where(
+        F.col("s").isNotNull()
     )
     agg = sizes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"),
@@ -88,7 +90,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01
     Counts come from a partial (map-side) aggregation that spills to disk, so memory stays
     bounded; the counts reported are exact, which is within any allowed error.
     """
-    log = distinct_log(spark, data_dir).where(F.col("key").isNotNull())
+    log = distinct_log(spark, data_dir, columns=["key"]).where(F.col("key").isNotNull())
     per_key = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"))
     totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_t"))
     return per_key.join(F.broadcast(totals), "topic").where(F.col("est_records") >= F.lit(share) * F.col("_t")).select(

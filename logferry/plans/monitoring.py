@@ -49,7 +49,7 @@ def offset_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_byte_summary(spark: SparkSession, data_dir: str, *, topics=("clickstream", "payments.v2")) -> DataFrame:
     """What would arrive per partition of two mirrored topics, and where to resume."""
-    return arrival_summary(distinct_log(spark, data_dir, list(topics)))
+    return arrival_summary(distinct_log(spark, data_dir, list(topics), columns=["value"]))
 
 
 def arrival_summary(log: DataFrame) -> DataFrame:
@@ -115,17 +115,17 @@ def commit_offsets_upsert(spark: SparkSession, data_dir: str, *, group_id: str =
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's lag per partition in records, bytes and offsets behind the log end."""
     commits = read_table(spark, data_dir, "group_commits")
-    log = distinct_log(spark, data_dir)
+    log = distinct_log(spark, data_dir, columns=[F.octet_length("value").alias("value_bytes")])
     bounds = log_bounds(log)
     rows = commits.select("group_id", "topic").distinct().join(bounds, "topic")
     pos = latest_positions(commits).select("group_id", *KEYS, "committed_offset")
     rows = rows.join(pos, ["group_id", *KEYS], "left")
     small = rows.select("group_id", *KEYS, "committed_offset")
-    per_record = join_small(log.select(*KEYS, "offset", "value"), small, KEYS)
+    per_record = join_small(log, small, KEYS)
     behind = per_record.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     lag = behind.groupBy("group_id", *KEYS).agg(
         F.count(F.lit(1)).alias("lag_records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("lag_bytes"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("lag_bytes"),
     )
     out = rows.join(lag, ["group_id", *KEYS], "left")
     start = F.greatest(F.coalesce(F.col("committed_offset"), F.col("log_start")), F.col("log_start"))
@@ -167,7 +167,9 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, data_dir: str, *, tolerance_ms: int = 60_000) -> DataFrame:
     """Records whose create time is well before that of an earlier offset in the partition."""
-    log = distinct_log(spark, data_dir).where((F.col("timestampType") == 0) & _set_time())
+    log = distinct_log(spark, data_dir, columns=["timestampType", "timestamp"]).where(
+        (F.col("timestampType") == 0) & _set_time()
+    )
     with_max = with_prior_max(log.select(*KEYS, "offset", "timestamp"), KEYS, "offset", "timestamp", "prior_max")
     lateness = F.unix_millis("prior_max") - F.unix_millis("timestamp")
     return with_max.where(F.unix_micros("prior_max") - F.unix_micros("timestamp") > tolerance_ms * 1000).select(
@@ -177,7 +179,7 @@ def late_records(spark: SparkSession, data_dir: str, *, tolerance_ms: int = 60_0
 
 def throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and payload bytes per topic and UTC minute of record time."""
-    log = distinct_log(spark, data_dir).where(_set_time())
+    log = distinct_log(spark, data_dir, columns=["timestamp", "value"]).where(_set_time())
     return minute_counts(log)
 
 
@@ -191,9 +193,9 @@ def minute_counts(log: DataFrame) -> DataFrame:
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly records and bytes spread over each topic's partitions."""
-    per = distinct_log(spark, data_dir).groupBy(*KEYS).agg(
+    per = distinct_log(spark, data_dir, columns=[F.octet_length("value").alias("_len")]).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("_len"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
     w = Window.partitionBy("topic")
     total = F.sum("n_records").over(w)
@@ -211,7 +213,7 @@ def hot_keys_topk(spark: SparkSession, data_dir: str, *, k: int = 10, buckets: i
     Top-k runs in two steps: the best ``k`` per hash bucket of keys, then the best ``k``
     among those, so no task ranks all keys of a topic.
     """
-    log = distinct_log(spark, data_dir).where(F.col("key").isNotNull())
+    log = distinct_log(spark, data_dir, columns=["key"]).where(F.col("key").isNotNull())
     per_key = log.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_distinct("partition").alias("n_partitions")
     )
@@ -233,7 +235,7 @@ def hot_keys_topk(spark: SparkSession, data_dir: str, *, k: int = 10, buckets: i
 def topic_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's settings in force, flagging unsupported codecs and topics without records."""
     s = settings(spark, data_dir)
-    counts = distinct_log(spark, data_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    counts = distinct_log(spark, data_dir, columns=[]).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     j = s.join(counts, "topic", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     status = (
