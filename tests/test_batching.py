@@ -100,3 +100,33 @@ def test_inventory_laws(spark):
         if (a.topic, a.partition) == (b.topic, b.partition):
             first_next = [s for o, s in parts[(b.topic, b.partition)] if o == b.first_offset][0]
             assert a.bytes + first_next > 10
+
+
+@pytest.mark.parametrize("records_per_batch", [1, 3, 10000])
+def test_arrow_batch_size_does_not_change_the_result(spark, records_per_batch):
+    parts = _random_parts(21, n_parts=2, n=70)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(records_per_batch))
+    try:
+        plain = next_fit_batches(_events(spark, parts), 10, chunk_offsets=9, scan_group=2).collect()
+        laid = send_groups(_events(spark, parts), 10, chunk_offsets=9, scan_group=2).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    exp = _expected(parts, 10)
+    assert {(r.topic, r.partition, r.offset): r.batch_no for r in plain} == exp
+    assert {(r.topic, r.partition, r.offset): r.batch_no for r in laid} == exp
+    by_batch = {}
+    for r in laid:
+        by_batch.setdefault((r.topic, r.partition, r.batch_no), []).append((r.offset, r.position))
+    for rows in by_batch.values():
+        rows.sort()
+        assert [p for _, p in rows] == list(range(len(rows)))
+
+
+def test_input_partitioning_does_not_change_the_result(spark):
+    parts = _random_parts(33, n_parts=3, n=50)
+    exp = _expected(parts, 10)
+    for n in (1, 7):
+        ev = _events(spark, parts).repartition(n)
+        got = next_fit_batches(ev, 10, chunk_offsets=11, scan_group=2).collect()
+        assert {(r.topic, r.partition, r.offset): r.batch_no for r in got} == exp
