@@ -23,9 +23,19 @@ def to_broker_records(events: DataFrame, target_topic: str) -> DataFrame:
     )
 
 
+def broker_writer_options(brokers: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of Spark's ``kafka`` writer: producer keys get the ``kafka.`` prefix and the
+    record headers are written."""
+    if not brokers:
+        raise ValueError("a broker address is required")
+    out = {"kafka.bootstrap.servers": brokers, "includeHeaders": "true"}
+    for k, v in (options or {}).items():
+        if k in ("key.serializer", "value.serializer"):
+            raise ValueError(f"{k} cannot be set: the writer sends bytes")
+        out[f"kafka.{k}"] = str(v)
+    return out
+
+
 def write_to_broker(records: DataFrame, brokers: str, options: Mapping[str, str] | None = None) -> None:
     """Write broker records with Spark's ``kafka`` writer (needs the connector on the classpath)."""
-    writer = records.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("includeHeaders", "true")
-    for k, v in (options or {}).items():
-        writer = writer.option(f"kafka.{k}", v)
-    writer.save()
+    records.write.format("kafka").options(**broker_writer_options(brokers, options)).save()

@@ -39,3 +39,12 @@ def test_advance_never_moves_backwards(spark):
     ranges = spark.createDataFrame([("g", "t", 0, 60), ("g", "t", 1, 70), ("g", "t", 2, 5)], "group_id string, topic string, partition int, until_offset bigint")
     got = {r.partition: (r.committed_offset, r.changed) for r in advance_offsets(pos, ranges).collect()}
     assert got == {0: (60, True), 1: (80, False), 2: (5, True)}
+
+
+def test_nearest_rank_percentiles_are_exact(spark):
+    from logferry.plans.audits import nearest_rank_percentiles
+
+    values = [("t", v) for v in range(1, 21)] + [("u", 5)]
+    df = spark.createDataFrame(values, "topic string, latency_ms bigint")
+    got = {r.topic: (r.n, r.p50, r.p95, r.mx) for r in nearest_rank_percentiles(df, "topic", "latency_ms", {"p50": 0.5, "p95": 0.95}, max_as="mx").collect()}
+    assert got == {"t": (20, 10, 19, 20), "u": (1, 5, 5, 5)}
