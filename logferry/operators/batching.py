@@ -301,14 +301,20 @@ def next_fit_batches(
     size_col: str = "size_bytes",
     chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
     scan_group: int = DEFAULT_SCAN_GROUP,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``batch_no`` and ``oversize`` (size above ``limit``) to events.
 
     ``events`` holds one row per ``(topic, partition, offset)`` with a non-null integer
-    ``size_col``; other columns are carried along. The limit is inclusive.
+    ``size_col``; other columns are carried along. The limit is inclusive. The input is
+    read twice (once for the chunk summaries, once to pack); ``materialize=True`` writes it
+    once to the checkpoint folder first, which pays off when it is costly to compute (a
+    scan of large values for their sizes, compression) and narrow to store.
     """
     if limit <= 0:
         raise ValueError("limit must be positive")
+    if materialize:
+        events = cut_lineage(events)
     states = chunk_states(
         events, limit, size_col=size_col, chunk_offsets=chunk_offsets, scan_group=scan_group
     )

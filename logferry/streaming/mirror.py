@@ -71,7 +71,7 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
             ev = compress_events(ev, spec.codec)
         if spec.carry_raw_bytes:
             ev = ev.withColumn("raw_bytes", F.octet_length("value").cast("bigint")).drop("value")
-        ev = ev.withColumn("size_bytes", F.octet_length("body").cast("bigint"))
+        ev = ev.withColumn("size_bytes", F.octet_length("body").cast("bigint")).persist()
         packed = _pack(ev, spec.limits).persist()
         extra = ["raw_bytes"] if spec.carry_raw_bytes else []
         if spec.on_oversize == "fail":
@@ -83,6 +83,7 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
             ).write.mode("append").parquet(spec.reject_path)
         spec.sink.write(accepted.select(*SINK_COLUMNS, *extra, "batch_no"), epoch)
         packed.unpersist()
+        ev.unpersist()
         if after_sink_write is not None:
             after_sink_write(epoch)
         offset_ranges(records).select(
