@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logferry.operators.dedup import distinct_projection, distinct_records
 from logferry.operators.settings import settings_in_force
@@ -35,28 +34,31 @@ def settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings_in_force(read_table(spark, data_dir, "topic_configs"))
 
 
-def topic_names(settings_df: DataFrame, condition) -> list[str]:
-    """Names of the topics whose setting in force meets ``condition`` (a small driver list)."""
-    rows = settings_df.where(condition).select("topic").limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise ValueError("too many topics selected")
-    return sorted(r.topic for r in rows)
+class TopicSettings:
+    """The settings in force, one row per topic, fetched once per job (a small table)."""
+
+    def __init__(self, rows):
+        self.rows = {r.topic: r for r in rows}
 
+    def topics(self, predicate) -> list[str]:
+        return sorted(t for t, r in self.rows.items() if predicate(r))
 
-def topic_limits(settings_df: DataFrame, topics: list[str]) -> dict[int, list[str]]:
-    """Topics grouped by their event size limit (a handful of distinct limits)."""
-    rows = settings_df.where(F.col("topic").isin(topics)).select("topic", "limit_bytes").collect()
-    by_limit: dict[int, list[str]] = {}
-    for r in rows:
-        by_limit.setdefault(int(r.limit_bytes), []).append(r.topic)
-    return by_limit
+    def limits(self, topics) -> dict[str, int]:
+        return {t: int(self.rows[t].limit_bytes) for t in topics}
 
+    def gzip(self) -> list[str]:
+        return self.topics(lambda r: r.codec == "gzip")
 
-def gzip_codec():
-    """Topics whose bodies are gzip (codec names compared case-insensitively)."""
-    return F.col("codec") == "gzip"
+    def gzip_enabled(self) -> list[str]:
+        return self.topics(lambda r: r.codec == "gzip" and r.mirror_enabled)
 
+    def uncompressed_enabled(self) -> list[str]:
+        return self.topics(lambda r: r.codec is None and r.mirror_enabled)
 
-def uncompressed_enabled():
-    """Topics the plain mirror forwards: enabled, no compression."""
-    return F.col("mirror_enabled") & F.col("codec").isNull()
+
+def load_settings(spark: SparkSession, data_dir: str) -> TopicSettings:
+    """Fetch the settings in force to the driver, refusing a table with too many topics."""
+    rows = settings(spark, data_dir).limit(MAX_TOPICS + 1).collect()
+    if len(rows) > MAX_TOPICS:
+        raise ValueError("too many topics in the settings table")
+    return TopicSettings(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logferry.functions.decode import decode_long_unchecked, is_long_bytes, utf8_text, valid_utf8
 from logferry.functions.json import is_json_text
 from logferry.operators import adapters
-from logferry.plans.common import distinct_log, settings, topic_names
+from logferry.plans.common import distinct_log, load_settings
 from logferry.workspace import run_dir
 
 LONG_TOPICS = ["sensor-readings"]
@@ -69,9 +69,9 @@ def invalid_long_records(spark: SparkSession, data_dir: str, *, topics=LONG_TOPI
 
 def invalid_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of string and JSON topics that are not valid UTF-8 or, for JSON, not JSON."""
-    s = settings(spark, data_dir)
-    text_topics = topic_names(s, F.col("value_format").isin("string", "json"))
-    json_topics = topic_names(s, F.col("value_format") == "json")
+    s = load_settings(spark, data_dir)
+    text_topics = s.topics(lambda r: r.value_format in ("string", "json"))
+    json_topics = s.topics(lambda r: r.value_format == "json")
     log = distinct_log(spark, data_dir, text_topics).where(F.col("value").isNotNull())
     utf8_ok = valid_utf8("value")
     is_json_topic = F.col("topic").isin(json_topics)

@@ -14,7 +14,7 @@ from logferry.operators.batching import send_groups
 from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
 from logferry.plans.batching_jobs import next_fit_sql
-from logferry.plans.common import gzip_codec, uncompressed_enabled, distinct_log, log_table, settings, topic_names
+from logferry.plans.common import distinct_log, load_settings, log_table
 from logferry.sinks.broker import to_broker_records
 from logferry.sinks.sender import FileBatchSender, deliver_with_sender
 from logferry.sinks.table import TableSink
@@ -29,11 +29,6 @@ COORD = ["topic", "partition", "offset"]
 MIRROR_GROUP = "mirror-prod"
 
 
-def _limits(settings_df, topics) -> dict[str, int]:
-    rows = settings_df.where(F.col("topic").isin(topics)).select("topic", "limit_bytes").collect()
-    return {r.topic: int(r.limit_bytes) for r in rows}
-
-
 def _stream_log(spark, data_dir, topics, source: str | None = None, files_per_trigger: int | None = None):
     path = source or table_path(data_dir, "log_records")
     return read_log(spark, topics=topics, path=path, streaming=True, max_files_per_trigger=files_per_trigger)
@@ -46,10 +41,10 @@ def _drain(query) -> None:
 
 
 def _uncompressed_spec(spark, data_dir, out):
-    s = settings(spark, data_dir)
-    topics = topic_names(s, uncompressed_enabled())
+    s = load_settings(spark, data_dir)
+    topics = s.uncompressed_enabled()
     spec = MirrorSpec(
-        sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", limits=_limits(s, topics)
+        sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", limits=s.limits(topics)
     )
     return topics, spec
 
@@ -72,11 +67,11 @@ def mirror_stream_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enabled gzip topics forwarded with gzipped bodies, packed by compressed size;
     events too large even compressed go to the reject table."""
     out = run_dir(spark, "mirror_stream_gzip")
-    s = settings(spark, data_dir)
-    topics = topic_names(s, gzip_codec() & F.col("mirror_enabled"))
+    s = load_settings(spark, data_dir)
+    topics = s.gzip_enabled()
     spec = MirrorSpec(
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
-        codec="gzip", limits=_limits(s, topics), on_oversize="route", carry_raw_bytes=True,
+        codec="gzip", limits=s.limits(topics), on_oversize="route", carry_raw_bytes=True,
     )
     _drain(mirror(_stream_log(spark, data_dir, topics), spec, checkpoint=f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties", "raw_bytes", "epoch", "batch_no")
@@ -169,8 +164,8 @@ def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: i
         spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger,
         after_sink_write=_StopAfterSinkWrite(stop_epoch), restart=True,
     )
-    topics = topic_names(settings(spark, data_dir), uncompressed_enabled())
-    coords = distinct_log(spark, data_dir, topics).select(*COORD)
+    topics = load_settings(spark, data_dir).uncompressed_enabled()
+    coords = distinct_log(spark, data_dir, topics, columns=[])
     sink = spark.read.parquet(f"{out}/sink").groupBy(*COORD).agg(F.count(F.lit(1)).alias("deliveries"))
     return coords.join(sink, COORD, "left").select(*COORD, F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"))
 
@@ -186,20 +181,18 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
     except Exception:
         pass
     pos = latest_positions(commits, group_id=group_id).select(*KEYS, "committed_offset")
-    s = settings(spark, data_dir)
-    plain = topic_names(s, uncompressed_enabled())
-    gz = topic_names(s, gzip_codec() & F.col("mirror_enabled"))
+    s = load_settings(spark, data_dir)
+    plain = s.uncompressed_enabled()
+    gz = s.gzip_enabled()
     taken = resume_from(distinct_log(spark, data_dir, plain + gz), pos, default="earliest").persist()
     try:
-        limits = _limits(s, plain + gz)
-        for topics, codec in ((plain, None), (gz, "gzip")):
-            if not topics:
-                continue
+        if plain or gz:
             spec = MirrorSpec(
                 sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
-                codec=codec, limits={t: limits[t] for t in topics}, on_oversize="route",
+                codec="gzip" if gz else None, compressed_topics=tuple(gz), limits=s.limits(plain + gz),
+                on_oversize="route",
             )
-            mirror_records(spec, taken.where(F.col("topic").isin(topics)), epoch=0)
+            mirror_records(spec, taken, epoch=0)
         ranges = taken.groupBy(*KEYS).agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("n_records"),
@@ -252,11 +245,11 @@ def deliver_broker_records(spark: SparkSession, data_dir: str, *, topics=("click
 def mirror_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enabled uncompressed topics mirrored with key and value in one JSON body."""
     out = run_dir(spark, "mirror_json_envelope")
-    s = settings(spark, data_dir)
-    topics = topic_names(s, uncompressed_enabled())
+    s = load_settings(spark, data_dir)
+    topics = s.uncompressed_enabled()
     spec = MirrorSpec(
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", adapter=A.json_envelope(),
-        limits=_limits(s, topics), on_oversize="route", reject_path=f"{out}/reject",
+        limits=s.limits(topics), on_oversize="route", reject_path=f"{out}/reject",
     )
     mirror_records(spec, log_table(spark, data_dir, topics), epoch=0)
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties")

@@ -32,13 +32,17 @@ SINK_COLUMNS = ["topic", "partition", "offset", "body", "properties"]
 
 @dataclass
 class MirrorSpec:
-    """What a mirror does with each micro-batch."""
+    """What a mirror does with each micro-batch.
+
+    ``codec`` compresses every topic's bodies, or only those of ``compressed_topics``.
+    """
 
     sink: TableSink
     progress_path: str
     reject_path: str | None = None
     adapter: Callable = field(default_factory=lambda: A.value_only("fail"))
     codec: str | None = None
+    compressed_topics: tuple[str, ...] | None = None
     limits: Mapping[str, int] | int = DEFAULT_MAX_EVENT_BYTES
     on_oversize: str = "fail"
     carry_raw_bytes: bool = False
@@ -68,7 +72,7 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
         keep = ("value",) if spec.carry_raw_bytes else ()
         ev = A.to_events(records, spec.adapter, keep=keep)
         if spec.codec:
-            ev = compress_events(ev, spec.codec)
+            ev = compress_events(ev, spec.codec, topics=spec.compressed_topics)
         if spec.carry_raw_bytes:
             ev = ev.withColumn("raw_bytes", F.octet_length("value").cast("bigint")).drop("value")
         ev = ev.withColumn("size_bytes", F.octet_length("body").cast("bigint")).persist()
