@@ -368,13 +368,15 @@ def split_oversize(packed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fail_on_oversize(packed: DataFrame) -> DataFrame:
-    """Fail the query when any event exceeds the limit (the sink would refuse it)."""
-    return packed.withColumn(
-        "oversize",
+    """Fail the query when any event exceeds the limit (the sink would refuse it).
+
+    The check is a filter condition, so it runs whatever columns are selected later.
+    """
+    return packed.where(
         F.when(
             F.col("oversize"),
             F.raise_error(F.lit("an event exceeds the sink's size limit")).cast("boolean"),
-        ).otherwise(F.col("oversize")),
+        ).otherwise(F.lit(True))
     )
 
 

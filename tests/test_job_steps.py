@@ -67,7 +67,7 @@ def test_log_read_as_a_stream_gives_the_same_rows(spark, sf001):
     batch = monitoring.log_scan(spark, sf001)
     assert streamed.count() == batch.count()
     cols = ["topic", "partition", "offset", F.sha2("value", 256).alias("v")]
-    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
 
 
 def test_side_tables_are_not_repeated_on_rerun(spark, sf001):

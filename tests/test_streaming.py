@@ -52,3 +52,44 @@ def test_stream_dedup_laws(spark, sf0001):
     for times in kept_by.values():
         times.sort()
         assert all((b - a).total_seconds() > 3600 for a, b in zip(times, times[1:]))
+
+
+def test_restart_then_dedup_gives_back_the_source_exactly(spark, sf0001):
+    from logferry.operators.dedup import distinct_records
+    from logferry.plans.common import load_settings, log_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "m")
+    mirror_jobs._staged_mirror(
+        spark, sf0001, out, max_offsets_per_trigger=100, after_sink_write=mirror_jobs._StopAfterSinkWrite(1), restart=True
+    )
+    sink = spark.read.parquet(f"{out}/sink")
+    assert sink.count() > sink.select("topic", "partition", "offset").distinct().count()
+    topics = load_settings(spark, sf0001).uncompressed_enabled()
+    cols = ["topic", "partition", "offset"]
+    source = distinct_records(log_table(spark, sf0001, topics)).select(*cols, F.sha2("value", 256).alias("d"))
+    deduped = sink.dropDuplicates(cols).select(*cols, F.sha2("body", 256).alias("d"))
+    assert sorted(map(tuple, deduped.collect())) == sorted(map(tuple, source.collect()))
+
+
+def test_oversize_fails_the_micro_batch_and_records_no_progress(spark):
+    import datetime as dt
+
+    from logferry.schemas import LOG
+    from logferry.sinks.table import TableSink
+    from logferry.sources.log import read_log
+    from logferry.streaming.mirror import MirrorSpec, mirror
+
+    scratch = tempfile.mkdtemp(prefix="run-")
+    t = dt.datetime(2026, 3, 2)
+    rows = [(None, b"x" * n, "t", 0, 10 + i, t, 0, None) for i, n in enumerate([3, 4, 30, 2])]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(f"{scratch}/log")
+    spec = MirrorSpec(sink=TableSink(f"{scratch}/sink"), progress_path=f"{scratch}/progress", limits=10)
+    stream = read_log(spark, topics=["t"], path=f"{scratch}/log", streaming=True)
+    for _ in range(2):
+        q = mirror(stream, spec, checkpoint=f"{scratch}/ckpt", available_now=True)
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+        assert q.exception() is not None
+        assert not os.path.exists(f"{scratch}/progress")
