@@ -229,9 +229,8 @@ def sender_retry_delivery(spark: SparkSession, data_dir: str, *, topics=("clicks
     out = run_dir(spark, "sender_retry_delivery")
     laid_out = send_groups(_value_events(spark, data_dir, topics), limit)
     folder = f"{out}/sent"
-    local_folder = folder[len("file:"):] if folder.startswith("file:") else folder
     return deliver_with_sender(
-        laid_out, lambda: FileBatchSender(local_folder), f"{out}/receipts",
+        laid_out, lambda: FileBatchSender(folder), f"{out}/receipts",
         columns=[*COORD, "batch_no", "position", "body", "properties", "size_bytes"],
     )
 

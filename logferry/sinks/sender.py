@@ -133,17 +133,38 @@ def deliver_with_sender(
 
 
 class FileBatchSender:
-    """A sender that writes each batch as one Parquet file into a shared folder."""
+    """A sender that writes each batch as one Parquet file into a shared folder.
+
+    The folder may be any URI pyarrow's file systems understand (a local path, ``file://``,
+    ``hdfs://``, ``s3://``). A batch is written under a hidden name and then renamed, so a
+    retried task never leaves a partial file.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._fs = None
+        self._root = None
+
+    def _open(self):
+        if self._fs is None:
+            from pyarrow import fs
+
+            folder = self.folder
+            if folder.startswith("file:"):
+                folder = "/" + folder[len("file:"):].lstrip("/")
+            if "://" in folder:
+                self._fs, self._root = fs.FileSystem.from_uri(folder)
+            else:
+                self._fs, self._root = fs.LocalFileSystem(), os.path.abspath(folder)
+            self._fs.create_dir(self._root, recursive=True)
+        return self._fs, self._root
 
     def send(self, table: pa.Table) -> None:
-        os.makedirs(self.folder, exist_ok=True)
+        filesystem, root = self._open()
         name = f"batch-{uuid.uuid4().hex}.parquet"
-        tmp = os.path.join(self.folder, f".{name}.tmp")
-        pq.write_table(table, tmp)
-        os.replace(tmp, os.path.join(self.folder, name))
+        tmp = f"{root}/.{name}.tmp"
+        pq.write_table(table, tmp, filesystem=filesystem)
+        filesystem.move(tmp, f"{root}/{name}")
 
     def close(self) -> None:
         pass
