@@ -28,11 +28,17 @@ def _null_guarded_value(policy: str) -> Column:
     v = F.col("value")
     if policy == "empty":
         return F.coalesce(v, F.lit(b"").cast("binary"))
-    if policy == "fail":
-        return F.when(v.isNull(), F.raise_error(F.lit("a record has a null value")).cast("binary")).otherwise(v)
     return v
 
 
+def _required(condition: Column, message: str) -> Column:
+    """A filter condition that fails the query where ``condition`` is false.
+
+    As a filter it is evaluated however the result is used (a count prunes unused columns,
+    not filters)."""
+    return F.when(condition, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))
+
+
 def value_only(on_null: str = "fail") -> Callable[[DataFrame], tuple[Column, Column]]:
     """The default adapter: the value verbatim as the body, no properties, key dropped."""
 
@@ -40,9 +46,16 @@ def value_only(on_null: str = "fail") -> Callable[[DataFrame], tuple[Column, Col
         return _null_guarded_value(on_null), empty_properties()
 
     adapter.on_null = on_null
+    adapter.guards = _null_guards(on_null)
     return adapter
 
 
+def _null_guards(on_null: str):
+    if on_null == "fail":
+        return [(F.col("value").isNotNull(), "a record has a null value")]
+    return []
+
+
 def header_properties(headers: Column) -> Column:
     """Headers as properties: non-null values decoded as UTF-8 (invalid bytes become U+FFFD);
     null values and null keys are left out; when a key repeats, its last occurrence wins."""
@@ -65,6 +78,7 @@ def with_headers(on_null: str = "fail"):
         return _null_guarded_value(on_null), header_properties(F.col("headers"))
 
     adapter.on_null = on_null
+    adapter.guards = _null_guards(on_null)
     return adapter
 
 
@@ -90,17 +104,17 @@ def long_records():
     def adapter(log: DataFrame):
         value = decode_long("value")
         key = decode_long("key")
-        body = F.encode(
-            F.when(value.isNull(), F.raise_error(F.lit("a record has a null value")))
-            .otherwise(value.cast("string")),
-            "UTF-8",
-        )
+        body = F.encode(value.cast("string"), "UTF-8")
         props = F.when(key.isNull(), empty_properties()).otherwise(
             F.create_map(F.lit("key"), key.cast("string"))
         ).cast(PROPERTIES)
         return body, props
 
     adapter.on_null = "fail"
+    adapter.guards = _null_guards("fail") + [
+        (F.col("value").isNull() | (F.octet_length("value") == 8), "a long value must be exactly 8 bytes"),
+        (F.col("key").isNull() | (F.octet_length("key") == 8), "a long key must be exactly 8 bytes"),
+    ]
     return adapter
 
 
@@ -114,6 +128,8 @@ def to_events(log: DataFrame, adapter=None, *, keep: tuple[str, ...] = ()) -> Da
     adapter = adapter or value_only()
     if getattr(adapter, "on_null", None) == "skip":
         log = log.where(F.col("value").isNotNull())
+    for condition, message in getattr(adapter, "guards", []):
+        log = log.where(_required(condition, message))
     body, props = adapter(log)
     return log.select(
         "topic", "partition", "offset", body.alias("body"), props.alias("properties"), *keep

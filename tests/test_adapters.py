@@ -57,3 +57,17 @@ def test_long_records_adapter(spark):
     rows = A.to_events(log, A.long_records()).orderBy("offset").collect()
     assert [r.body for r in rows] == [b"-42", b"0"]
     assert [r.properties for r in rows] == [{"key": "7"}, {}]
+
+
+def test_null_value_fails_even_when_the_body_is_not_read(spark):
+    log = _log(spark, [{"value": None}, {"value": b"a"}])
+    with pytest.raises(Exception):
+        A.to_events(log, A.value_only("fail")).count()
+    with pytest.raises(Exception):
+        A.to_events(log, A.with_headers("fail")).select("offset").collect()
+
+
+def test_long_records_reject_other_lengths_even_when_counted(spark):
+    log = _log(spark, [{"key": b"\x01\x02", "value": (1).to_bytes(8, "big")}])
+    with pytest.raises(Exception):
+        A.to_events(log, A.long_records()).count()
