@@ -181,6 +181,16 @@ def chunk_states(
     narrow = events.select(
         *_KEYS, "offset", F.col(size_col).cast("bigint").alias("size")
     ).withColumn("_chunk", chunk_of("offset", chunk_offsets))
+    spread = narrow.groupBy(*_KEYS).agg((F.max("_chunk") - F.min("_chunk")).alias("_w")).agg(F.max("_w")).first()[0]
+    if spread is None or spread == 0:
+        # No partition reaches past one chunk: every chunk opens its partition's first batch.
+        return narrow.groupBy(*_KEYS, "_chunk").agg(F.min("offset").alias("cut")).select(
+            *_KEYS, "_chunk",
+            F.lit(K.NO_BATCH).cast("bigint").alias("u_in"),
+            F.lit(0).cast("bigint").alias("nb_in"),
+            F.lit(-1).cast("bigint").alias("owner_in"),
+            "cut",
+        )
     summary_schema = _SUMMARY_SCHEMA
     summaries = narrow.groupBy(*_KEYS, "_chunk").applyInPandas(
         _summarize_group(limit), summary_schema
