@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logferry.functions.decode import decode_long, long_text, utf8_text
+from logferry.functions.decode import decode_long, utf8_text
 from logferry.schemas import PROPERTIES
 
 NULL_POLICIES = ("fail", "skip", "empty")
@@ -134,43 +134,3 @@ def to_events(log: DataFrame, adapter=None, *, keep: tuple[str, ...] = ()) -> Da
     return log.select(
         "topic", "partition", "offset", body.alias("body"), props.alias("properties"), *keep
     )
-
-
-def decimal_text_of_long(c) -> Column:
-    """Decimal text of 8 big-endian bytes (helper for adapters built on :func:`long_text`)."""
-    return long_text(c)
-
-
-def python_adapter(fn, columns=("key", "value", "topic", "partition", "offset")):
-    """An adapter written in Python, run Arrow-batched (never per row through the JVM).
-
-    ``fn(batch: pandas.DataFrame) -> (bodies, properties)`` receives a batch of records with
-    ``columns`` and returns a sequence of body bytes and a sequence of property dicts, one
-    each per record (it maps; it cannot filter or fan out).
-    """
-    import pandas as pd
-    import pyarrow as pa
-    from pyspark.sql import types as T
-
-    out_type = T.StructType([T.StructField("body", T.BinaryType()), T.StructField("properties", PROPERTIES)])
-    arrow_type = pa.struct([("body", pa.binary()), ("properties", pa.map_(pa.string(), pa.string()))])
-
-    def run(*arrays):
-        batch = pd.DataFrame({name: arr.to_pandas() for name, arr in zip(columns, arrays)})
-        bodies, props = fn(batch)
-        bodies, props = list(bodies), [list((p or {}).items()) for p in props]
-        if len(bodies) != len(batch) or len(props) != len(batch):
-            raise ValueError("an adapter must return exactly one event per record")
-        return pa.StructArray.from_arrays(
-            [pa.array(bodies, type=pa.binary()), pa.array(props, type=pa.map_(pa.string(), pa.string()))],
-            fields=list(arrow_type),
-        )
-
-    udf = F.arrow_udf(run, out_type)
-
-    def adapter(log: DataFrame):
-        ev = udf(*[F.col(c) for c in columns])
-        return ev["body"], ev["properties"]
-
-    adapter.on_null = "python"
-    return adapter

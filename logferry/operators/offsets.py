@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logferry.operators.dedup import distinct_records
 
 KEYS = ["topic", "partition"]
 
@@ -76,7 +75,3 @@ def advance_offsets(positions: DataFrame, ranges: DataFrame) -> DataFrame:
         new.alias("committed_offset"),
         (F.col("_old").isNull() | (new != F.col("_old"))).alias("changed"),
     )
-
-
-def distinct_ranges(log: DataFrame) -> DataFrame:
-    return offset_ranges(distinct_records(log))

@@ -23,20 +23,3 @@ def settings_in_force(topic_configs: DataFrame) -> DataFrame:
         F.lower(F.col("s.compression")).alias("codec"),
         F.coalesce(F.col("s.max_event_bytes").cast("bigint"), F.lit(DEFAULT_MAX_EVENT_BYTES).cast("bigint")).alias("limit_bytes"),
     )
-
-
-def topics_where(settings: DataFrame, condition) -> DataFrame:
-    return settings.where(condition).select("topic", "codec", "limit_bytes", "mirror_enabled")
-
-
-def uncompressed_enabled(settings: DataFrame) -> DataFrame:
-    """Topics the plain mirror forwards: enabled, no compression."""
-    return topics_where(settings, F.col("mirror_enabled") & F.col("codec").isNull())
-
-
-def gzip_topics(settings: DataFrame, *, enabled_only: bool = False) -> DataFrame:
-    """Topics whose bodies are gzip (any case of the codec name)."""
-    cond = F.col("codec") == "gzip"
-    if enabled_only:
-        cond = cond & F.col("mirror_enabled")
-    return topics_where(settings, cond)

@@ -85,3 +85,18 @@ def test_codec_names():
 def test_strict_json(text, ok):
     # Inputs are made up for the test, including deliberately broken JSON.
     assert is_json(text) is ok
+
+
+def test_decompress_events_splits_bad_bodies(spark):
+    from logferry.operators.payloads import compress_events, decompress_events
+
+    # Made-up events for the test; the last body is deliberately not gzip.
+    ev = spark.createDataFrame(
+        [("t", 0, 1, b"abc", {"a": "b"}), ("t", 0, 2, b"", {}), ("t", 0, 3, None, {})],
+        "topic string, partition int, offset bigint, body binary, properties map<string,string>",
+    ).where("body IS NOT NULL")
+    gz = compress_events(ev)
+    broken = spark.createDataFrame([("t", 0, 9, b"\x1f\x8b\x08 not really", {})], ev.schema)
+    ok, bad = decompress_events(gz.unionByName(broken))
+    assert sorted((r.offset, r.value, r.properties) for r in ok.collect()) == [(1, b"abc", {"a": "b"}), (2, b"", {})]
+    assert [r.offset for r in bad.collect()] == [9]
