@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logferry.operators.joins import join_small
 
 KEYS = ["topic", "partition"]
 
@@ -44,14 +45,14 @@ def resume_from(log: DataFrame, positions: DataFrame, *, default: str = "earlies
     A partition without a position starts at its first record (``default="earliest"``) or
     contributes nothing (``"latest"``, as a start from the end of the log would). A position
     below the first stored offset (expired) takes every stored record of the partition.
-    The position table has one row per partition; it is joined, not broadcast, because
-    the number of partitions grows with the log.
+    The position table has one row per partition: it is broadcast after a row-count check,
+    and beyond the bound joined with a shuffle whose skewed keys AQE splits.
     """
     if default not in ("earliest", "latest"):
         raise ValueError("default must be 'earliest' or 'latest'")
     pos = positions.select(*KEYS, F.col("committed_offset").alias("_pos"))
     how = "left" if default == "earliest" else "inner"
-    joined = log.join(pos, KEYS, how)
+    joined = join_small(log, pos, KEYS, how)
     keep = F.col("offset") >= F.col("_pos")
     if default == "earliest":
         keep = F.col("_pos").isNull() | keep
