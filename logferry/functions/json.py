@@ -13,10 +13,12 @@ def _reject_constant(name):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant, strict=True)
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder that rejects ``NaN``/``Infinity`` and control characters in strings."""
+    return json.JSONDecoder(parse_constant=_reject_constant, strict=True)
 
 
-def is_json(data: bytes) -> bool:
+def is_json(data: bytes, decoder: json.JSONDecoder | None = None) -> bool:
     """True when ``data`` is valid UTF-8 holding exactly one JSON value.
 
     ``NaN``/``Infinity``, a byte-order mark, control characters inside strings and anything
@@ -32,15 +34,16 @@ def is_json(data: bytes) -> bool:
     if not stripped:
         return False
     try:
-        _, end = _DECODER.raw_decode(stripped)
+        _, end = (decoder or strict_decoder()).raw_decode(stripped)
     except (ValueError, RecursionError):
         return False
     return end == len(stripped)
 
 
 def _is_json_array(values: pa.Array) -> pa.Array:
+    decoder = strict_decoder()
     return pa.array(
-        [None if v is None else is_json(v) for v in values.to_pylist()], type=pa.bool_()
+        [None if v is None else is_json(v, decoder) for v in values.to_pylist()], type=pa.bool_()
     )
 
 

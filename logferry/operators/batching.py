@@ -58,6 +58,19 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
+def event_size(body: str = "body", properties: str | None = "properties", event_overhead: int = 0):
+    """Bytes an event weighs against the sink limit: body octets, plus the UTF-8 octets of
+    every property key and value, plus a fixed per-event overhead."""
+    size = F.octet_length(body).cast("bigint") + F.lit(event_overhead).cast("bigint")
+    if properties is not None:
+        size = size + F.aggregate(
+            F.map_entries(properties),
+            F.lit(0).cast("bigint"),
+            lambda acc, e: acc + F.octet_length(e["key"]) + F.coalesce(F.octet_length(e["value"]), F.lit(0)),
+        )
+    return size
+
+
 def chunk_of(offset_col: str, chunk_offsets: int):
     """``floor(offset / chunk_offsets)`` in exact integer arithmetic."""
     o = F.col(offset_col)

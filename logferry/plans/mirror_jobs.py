@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from logferry.functions.decode import is_long_bytes
 from logferry.operators import adapters as A
-from logferry.operators.batching import send_groups
 from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
 from logferry.plans.batching_jobs import next_fit_sql
 from logferry.plans.common import distinct_log, load_settings, log_table
 from logferry.sinks.broker import to_broker_records
-from logferry.sinks.sender import FileBatchSender, deliver_with_sender
+from logferry.sinks.deliver import deliver
+from logferry.sinks.sender import FileBatchSender, SenderSink
 from logferry.sinks.table import TableSink
 from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
@@ -208,18 +208,15 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
 
 
 def _value_events(spark, data_dir, topics):
-    return A.to_events(distinct_log(spark, data_dir, list(topics)), A.value_only("fail")).withColumn(
-        "size_bytes", F.octet_length("body").cast("bigint")
-    )
+    return A.to_events(distinct_log(spark, data_dir, list(topics)), A.value_only("fail"))
 
 
 def deliver_batches(spark: SparkSession, data_dir: str, *, topics=("clickstream", "audit_log"), limit: int = 262144) -> DataFrame:
     """Packed batches delivered partition-parallel to a table sink, each batch written whole by
     one task in batch order; the sink read back."""
     out = run_dir(spark, "deliver_batches")
-    laid_out = send_groups(_value_events(spark, data_dir, topics), limit)
     sink = TableSink(f"{out}/sink")
-    sink.write(laid_out.select(*COORD, "batch_no", "position", "body", "properties"))
+    deliver(_value_events(spark, data_dir, topics), sink, limit=limit)
     return sink.read(spark).select(*COORD, "batch_no", "position", "body")
 
 
@@ -227,12 +224,9 @@ def sender_retry_delivery(spark: SparkSession, data_dir: str, *, topics=("clicks
     """Batches delivered through a user sender opened on each executor (here one Parquet file
     per batch), with transient errors retried up to 30 times; one receipt per batch."""
     out = run_dir(spark, "sender_retry_delivery")
-    laid_out = send_groups(_value_events(spark, data_dir, topics), limit)
     folder = f"{out}/sent"
-    return deliver_with_sender(
-        laid_out, lambda: FileBatchSender(folder), f"{out}/receipts",
-        columns=[*COORD, "batch_no", "position", "body", "properties", "size_bytes"],
-    )
+    sink = SenderSink(lambda: FileBatchSender(folder), f"{out}/receipts")
+    return deliver(_value_events(spark, data_dir, topics), sink, limit=limit)
 
 
 def deliver_broker_records(spark: SparkSession, data_dir: str, *, topics=("clickstream", "payments.v2"), target: str = "mirror.all") -> DataFrame:

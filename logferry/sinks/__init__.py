@@ -1,13 +1,18 @@
 """Sinks: where packed events go. A table, a user's sender, or a broker topic."""
 
-from logferry.sinks.broker import to_broker_records, write_to_broker
-from logferry.sinks.sender import FileBatchSender, TransientSendError, deliver_with_sender
+from logferry.sinks.broker import BrokerSink, broker_writer_options, to_broker_records, write_to_broker
+from logferry.sinks.deliver import deliver
+from logferry.sinks.sender import FileBatchSender, SenderSink, TransientSendError, deliver_with_sender
 from logferry.sinks.table import TableSink
 
 __all__ = [
+    "BrokerSink",
     "FileBatchSender",
+    "SenderSink",
     "TableSink",
     "TransientSendError",
+    "broker_writer_options",
+    "deliver",
     "deliver_with_sender",
     "to_broker_records",
     "write_to_broker",

@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class BrokerSink:
+    """A broker topic as the sink; Spark's writer forms its own send batches."""
+
+    brokers: str
+    topic: str
+    options: Mapping[str, str] | None = None
+
+
 def to_broker_records(events: DataFrame, target_topic: str) -> DataFrame:
     """Broker records for ``events``: the body as value, no key, each property as a header
     whose value is the UTF-8 bytes of the property value."""

@@ -14,6 +14,7 @@ import random
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,7 +25,17 @@ DEFAULT_MAX_RETRIES = 30
 
 
 class TransientSendError(Exception):
-    """Raised by a sender for errors worth retrying (throttling, timeouts, busy)."""
+    """Raised by a sender for errors worth retrying (throttling, timeouts, busy).
+
+    Any exception with a true ``transient`` attribute counts as transient too, so a sender
+    can mark its own error types without depending on this class.
+    """
+
+    transient = True
+
+
+def is_transient(error: BaseException) -> bool:
+    return bool(getattr(error, "transient", False))
 
 
 RECEIPT = T.StructType([
@@ -47,8 +58,8 @@ def send_with_retry(send: Callable[[pa.Table], None], batch: pa.Table, *, max_re
         try:
             send(batch)
             return attempt
-        except TransientSendError:
-            if attempt > max_retries:
+        except Exception as error:
+            if not is_transient(error) or attempt > max_retries:
                 raise
             delay = min(max_delay, base_delay * (2 ** (attempt - 1)))
             time.sleep(delay * (0.5 + random.random() / 2))
@@ -132,6 +143,16 @@ def deliver_with_sender(
     return laid_out.sparkSession.read.schema(RECEIPT).parquet(receipts_path)
 
 
+@dataclass(frozen=True)
+class SenderSink:
+    """A user's sender as a sink: ``open_sender()`` is called on an executor and returns an
+    object with ``send(batch: pyarrow.Table)`` (and optionally ``close()``)."""
+
+    open_sender: Callable[[], object]
+    receipts_path: str
+    max_retries: int = DEFAULT_MAX_RETRIES
+
+
 class FileBatchSender:
     """A sender that writes each batch as one Parquet file into a shared folder.
 

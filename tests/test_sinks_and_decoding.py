@@ -44,3 +44,24 @@ def test_python_adapter_maps_one_event_per_record(spark):
 
     rows = A.to_events(log, A.python_adapter(upper_with_length)).orderBy("offset").collect()
     assert [(r.body, r.properties) for r in rows] == [(b"ABC", {"length": "3"}), (b"", {"length": "0"})]
+
+
+def test_deliver_routes_oversize_events_and_writes_whole_batches(spark):
+    import os
+    import tempfile
+
+    from logferry.sinks import TableSink, deliver
+
+    scratch = tempfile.mkdtemp(prefix="run-")
+    sizes = [3, 4, 12, 2, 9, 1]
+    ev = spark.createDataFrame(
+        [("t", 0, 100 + i, b"x" * n, {}) for i, n in enumerate(sizes)],
+        "topic string, partition int, offset bigint, body binary, properties map<string,string>",
+    )
+    with pytest.raises(Exception):
+        deliver(ev, TableSink(os.path.join(scratch, "failing")), limit=10)
+    sink = TableSink(os.path.join(scratch, "sink"))
+    deliver(ev, sink, limit=10, on_oversize="route", reject_path=os.path.join(scratch, "reject"))
+    got = sorted((r.offset, r.batch_no, r.position) for r in sink.read(spark).collect())
+    assert got == [(100, 0, 0), (101, 0, 1), (103, 2, 0), (104, 3, 0), (105, 3, 1)]
+    assert [r.offset for r in spark.read.parquet(os.path.join(scratch, "reject")).collect()] == [102]
