@@ -125,3 +125,34 @@ def mirror(
     else:
         raise ValueError("give an interval or available_now=True")
     return writer.start()
+
+
+def ranges_from_progress(progress: Mapping) -> list[dict]:
+    """Offset ranges of one micro-batch from a streaming query's progress report.
+
+    For the ``kafka`` source, ``progress["sources"][i]`` carries ``startOffset`` and
+    ``endOffset`` as ``{topic: {partition: offset}}`` (JSON text or a mapping); each partition
+    that advanced gives one half-open range. Record counts are not in the report, so
+    ``n_records`` is the offset span, an upper bound when offsets have gaps.
+    """
+    import json
+
+    def parse(v):
+        if v is None:
+            return {}
+        return json.loads(v) if isinstance(v, str) else v
+
+    out = []
+    epoch = progress.get("batchId")
+    for source in progress.get("sources", []):
+        start, end = parse(source.get("startOffset")), parse(source.get("endOffset"))
+        for topic, parts in end.items():
+            for part, until in parts.items():
+                begin = start.get(topic, {}).get(part)
+                if begin is None or until <= begin:
+                    continue
+                out.append({
+                    "epoch": epoch, "topic": topic, "partition": int(part),
+                    "from_offset": int(begin), "until_offset": int(until), "n_records": int(until) - int(begin),
+                })
+    return out

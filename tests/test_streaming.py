@@ -93,3 +93,18 @@ def test_oversize_fails_the_micro_batch_and_records_no_progress(spark):
             pass
         assert q.exception() is not None
         assert not os.path.exists(f"{scratch}/progress")
+
+
+def test_ranges_from_a_progress_report():
+    from logferry.streaming.mirror import ranges_from_progress
+
+    # A made-up progress report in the shape Spark's kafka source writes.
+    progress = {
+        "batchId": 4,
+        "sources": [{
+            "startOffset": '{"clickstream": {"0": 100, "1": 50}, "audit_log": {"0": 7}}',
+            "endOffset": {"clickstream": {"0": 130, "1": 50}, "audit_log": {"0": 9}, "new": {"0": 3}},
+        }],
+    }
+    got = sorted((r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in ranges_from_progress(progress))
+    assert got == [("audit_log", 0, 7, 9), ("clickstream", 0, 100, 130)]
