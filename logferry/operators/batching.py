@@ -204,10 +204,7 @@ def chunk_states(
             F.lit(-1).cast("bigint").alias("owner_in"),
             "cut",
         )
-    summary_schema = _SUMMARY_SCHEMA
-    summaries = narrow.groupBy(*_KEYS, "_chunk").applyInPandas(
-        _summarize_group(limit), summary_schema
-    )
+    summaries = narrow.groupBy(*_KEYS, "_chunk").applyInPandas(_summarize_group(limit), _SUMMARY_SCHEMA)
     summaries = cut_lineage(summaries)
     states = _resolve_states(summaries, limit, scan_group)
     heads = summaries.select(*_KEYS, "_chunk", "head", "head_offset")
