@@ -70,11 +70,15 @@ def throughput_windows(log: DataFrame, delay: str | None = None, window: str = "
     """Records, payload bytes and null values per topic and tumbling window of record time.
 
     With ``delay`` the stream is watermarked: each window is emitted once, when the
-    watermark passes its end, and records later than the delay are dropped.
+    watermark passes its end, and records later than the delay are dropped. Stored repeats
+    of a record (equal in every column, so equal in time) are counted once; with a watermark
+    the deduplication state is bounded by the delay, without one it grows with the log.
     """
     src = log.where(F.unix_micros("timestamp") >= 0)
     if delay is not None:
-        src = src.withWatermark("timestamp", delay)
+        src = src.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(COORD))
+    else:
+        src = src.dropDuplicates(list(COORD))
     agg = src.groupBy("topic", F.window("timestamp", window).alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),

@@ -108,3 +108,29 @@ def test_ranges_from_a_progress_report():
     }
     got = sorted((r["topic"], r["partition"], r["from_offset"], r["until_offset"]) for r in ranges_from_progress(progress))
     assert got == [("audit_log", 0, 7, 9), ("clickstream", 0, 100, 130)]
+
+
+def test_watermarked_throughput_emits_each_window_once(spark, sf0001):
+    from logferry.plans.monitoring import throughput_by_minute
+
+    streamed = mirror_jobs.throughput_with_watermark(spark, sf0001).collect()
+    keys = [(r.topic, r.window_start) for r in streamed]
+    assert len(keys) == len(set(keys))
+    batch = {(r.topic, r.window_start): r.n_records for r in throughput_by_minute(spark, sf0001).collect()}
+    assert all(r.n_records <= batch[(r.topic, r.window_start)] for r in streamed)
+
+
+def test_processing_time_micro_batches_tile_the_log(spark, sf0001):
+    from logferry.plans.common import distinct_log, load_settings
+
+    ranges = mirror_jobs.micro_batches(spark, sf0001, max_offsets_per_trigger=100).collect()
+    assert len({r.epoch for r in ranges}) > 1
+    topics = load_settings(spark, sf0001).uncompressed_enabled()
+    assert sum(r.n_records for r in ranges) == distinct_log(spark, sf0001, topics, columns=[]).count()
+
+
+def test_backfill_respects_the_offsets_per_trigger_cap(spark, sf0001):
+    cap = 60
+    per_epoch = mirror_jobs.rate_limited_backfill(spark, sf0001, max_offsets_per_trigger=cap).collect()
+    assert len(per_epoch) > 1
+    assert all(r.offsets <= cap + r.n_partitions for r in per_epoch)
