@@ -136,7 +136,7 @@ def compose(a, b, limit: int):
     return ta + tb, thr, rk, us, ow
 
 
-def reference_next_fit(sizes, limit: int) -> list[int]:
+def sequential_next_fit(sizes, limit: int) -> list[int]:
     """Plain sequential next-fit, the definition the vectorised code must agree with."""
     out, used, batch = [], None, -1
     for s in sizes:

@@ -22,7 +22,7 @@ def _expected(parts, limit):
     out = {}
     for key, so in parts.items():
         so = sorted(so)
-        for (off, _), b in zip(so, K.reference_next_fit([s for _, s in so], limit)):
+        for (off, _), b in zip(so, K.sequential_next_fit([s for _, s in so], limit)):
             out[(key[0], key[1], off)] = b
     return out
 
@@ -89,7 +89,7 @@ def test_restarting_batches_never_span_chunks(spark):
         by_chunk.setdefault((r.topic, r.partition, r.chunk), []).append((r.offset, r.size_bytes, r.batch_no))
     for rows in by_chunk.values():
         rows.sort()
-        assert [b for _, _, b in rows] == K.reference_next_fit([s for _, s, _ in rows], 10)
+        assert [b for _, _, b in rows] == K.sequential_next_fit([s for _, s, _ in rows], 10)
 
 
 def test_inventory_laws(spark):

@@ -20,7 +20,7 @@ EDGE_CASES = [
 
 def test_edge_cases_limit_10():
     for sizes, expected in EDGE_CASES:
-        assert K.reference_next_fit(sizes, 10) == expected
+        assert K.sequential_next_fit(sizes, 10) == expected
         got, _, _ = K.assign(np.array(sizes, dtype=np.int64), K.NO_BATCH, 0, 10)
         assert got.tolist() == expected, sizes
 
@@ -54,7 +54,7 @@ sizes_st = st.lists(
 def test_chunked_equals_sequential(sizes, limit, data):
     cuts = sorted(set(data.draw(st.lists(st.integers(1, max(1, len(sizes) - 1)), max_size=6))))
     got, _ = _stitched(sizes, limit, cuts)
-    assert got == K.reference_next_fit(sizes, limit)
+    assert got == K.sequential_next_fit(sizes, limit)
 
 
 @settings(max_examples=300, deadline=None)
