@@ -15,52 +15,93 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logferry.operators.dedup import COORD, has_coordinate
 from logferry.schemas import HUB_EVENT
 
-_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
+_STATE = T.StructType([
+    T.StructField("topics", T.ArrayType(T.StringType())),
+    T.StructField("partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("offsets", T.ArrayType(T.LongType())),
+    T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+])
+
+# Hash buckets per shuffle partition of the stateful step: enough that one bucket's share of a
+# horizon of traffic stays small, few enough that each call handles many coordinates.
+BUCKETS_PER_PARTITION = 64
 
 
 def _dedup_fn(horizon_us: int):
-    """Keep an event unless a kept copy of its coordinate was enqueued less than the horizon
-    before it; state is the last kept time, dropped once the watermark passes it."""
+    """Per hash bucket of coordinates: keep an event unless a kept copy of its coordinate was
+    enqueued less than the horizon before it.
+
+    The bucket's state maps each recently kept coordinate to its last kept delivery time;
+    entries the watermark has passed by more than the horizon can never suppress a future
+    copy and are dropped, so the state is bounded by the horizon's traffic.
+    """
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        last: dict = {}
+        if state.exists:
+            topics, parts, offs, times = state.get
+            last = {(t, int(p), int(o)): int(u) for t, p, o, u in zip(topics, parts, offs, times)}
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
         frames = [b for b in batches if len(b)]
-        if not frames:
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0].reset_index(drop=True)
+            order = np.lexsort((
+                pdf["sequence_number"].to_numpy(), pdf["hub_partition"].to_numpy(), pdf["_us"].to_numpy(),
+                pdf["offset"].to_numpy(), pdf["partition"].to_numpy(), pdf["topic"].to_numpy(dtype=object).astype(str),
+            ))
+            topics = pdf["topic"].to_numpy(dtype=object)
+            parts = pdf["partition"].to_numpy()
+            offs = pdf["offset"].to_numpy()
+            us = pdf["_us"].to_numpy(dtype=np.int64)
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i in order:
+                k = (topics[i], int(parts[i]), int(offs[i]))
+                prev = last.get(k)
+                if prev is None or us[i] - prev >= horizon_us:
+                    keep[i] = True
+                    last[k] = int(us[i])
+            kept = pdf[keep].drop(columns=["_us", "_bucket"])
+            if len(kept):
+                yield kept
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        last = {k: u for k, u in last.items() if u + horizon_us > watermark_us}
+        if not last:
+            if state.exists:
+                state.remove()
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        us = pdf["_us"].to_numpy(dtype=np.int64)
-        order = np.lexsort((pdf["sequence_number"].to_numpy(), pdf["hub_partition"].to_numpy(), us))
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i in order:
-            if last is None or us[i] - last >= horizon_us:
-                keep[i] = True
-                last = int(us[i])
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
-        kept = pdf[keep].drop(columns=["_us"])
-        if len(kept):
-            yield kept
+        keys = list(last)
+        state.update((
+            [k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], [last[k] for k in keys],
+        ))
+        state.setTimeoutTimestamp(max(last.values()) // 1000 + horizon_us // 1000)
 
     return fn
 
 
-def drop_redeliveries_stream(events: DataFrame, horizon: str = "1 hour", horizon_us: int = 3_600_000_000) -> DataFrame:
+def drop_redeliveries_stream(
+    events: DataFrame, horizon: str = "1 hour", horizon_us: int = 3_600_000_000, buckets: int | None = None
+) -> DataFrame:
     """Streaming removal of redeliveries with state bounded by ``horizon`` of delivery time.
 
-    Events without a source coordinate pass through. Deduplication is keyed by coordinate
-    and watermarked on ``enqueued_time`` (never the record's own time, which a backfill
-    would make arbitrarily old).
+    Events without a source coordinate pass through. Deduplication is keyed by coordinate,
+    grouped into ``buckets`` hash buckets so that one call handles many coordinates, and
+    watermarked on ``enqueued_time`` (never the record's own time, which a backfill would make
+    arbitrarily old). ``buckets`` defaults to 64 per shuffle partition; raise it when a
+    bucket's share of one horizon of traffic grows large.
     """
+    if buckets is None:
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = BUCKETS_PER_PARTITION * partitions
     foreign = events.where(~has_coordinate(events))
     keyed = (
         events.where(has_coordinate(events))
         .withColumn("_us", F.unix_micros("enqueued_time"))
+        .withColumn("_bucket", F.pmod(F.xxhash64(*COORD), F.lit(buckets)))
         .withWatermark("enqueued_time", horizon)
     )
-    kept = keyed.groupBy(*COORD).applyInPandasWithState(
+    kept = keyed.groupBy("_bucket").applyInPandasWithState(
         _dedup_fn(horizon_us), HUB_EVENT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return kept.unionByName(foreign)

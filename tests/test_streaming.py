@@ -134,3 +134,35 @@ def test_backfill_respects_the_offsets_per_trigger_cap(spark, sf0001):
     per_epoch = mirror_jobs.rate_limited_backfill(spark, sf0001, max_offsets_per_trigger=cap).collect()
     assert len(per_epoch) > 1
     assert all(r.offsets <= cap + r.n_partitions for r in per_epoch)
+
+
+def test_stream_dedup_state_carries_across_micro_batches(spark):
+    import datetime as dt
+
+    from logferry.schemas import HUB_EVENT
+    from logferry.streaming.receiving import drop_redeliveries_stream
+
+    scratch = tempfile.mkdtemp(prefix="run-")
+    t0 = dt.datetime(2026, 3, 2, 10, 0)
+    minutes = [[0, 30], [90], [100, 200]]
+    seq = 0
+    for i, batch in enumerate(minutes):
+        rows = []
+        for m in batch:
+            rows.append((0, seq, t0 + dt.timedelta(minutes=m), "t", 0, 5, b"same body", {}))
+            seq += 1
+        rows.append((1, seq, t0 + dt.timedelta(minutes=batch[0]), "t", 0, 100 + i, b"other", {}))
+        seq += 1
+        rows.append((1, seq, t0, None, None, None, b"foreign", {}))
+        seq += 1
+        spark.createDataFrame(rows, HUB_EVENT).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    src = spark.readStream.schema(HUB_EVENT).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    q = drop_redeliveries_stream(src, buckets=4).writeStream.format("parquet").option("path", f"{scratch}/out").option(
+        "checkpointLocation", f"{scratch}/ckpt"
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    out = spark.read.parquet(f"{scratch}/out").collect()
+    kept_minutes = sorted(int((r.enqueued_time - t0).total_seconds() // 60) for r in out if r.offset == 5)
+    assert kept_minutes == [0, 90, 200]
+    assert sum(1 for r in out if r.topic is None) == 3
+    assert sorted(r.offset for r in out if r.offset and r.offset >= 100) == [100, 101, 102]
