@@ -100,14 +100,17 @@ def _summarize_group(limit: int):
     return fn
 
 
-def _as_summary(row) -> tuple:
-    return (
-        int(row["total"]),
-        np.asarray(row["thr"], dtype=np.int64),
-        np.asarray(row["rank"], dtype=np.int64),
-        np.asarray(row["used"], dtype=np.int64),
-        np.asarray(row["owner"], dtype=np.int64),
-    )
+def _summaries(pdf: pd.DataFrame):
+    """``(chunk, summary)`` for each row of a frame of summaries, in its order."""
+    columns = zip(pdf["_chunk"], pdf["total"], pdf["thr"], pdf["rank"], pdf["used"], pdf["owner"])
+    for chunk, total, thr, rank, used, owner in columns:
+        yield int(chunk), (
+            int(total),
+            np.asarray(thr, dtype=np.int64),
+            np.asarray(rank, dtype=np.int64),
+            np.asarray(used, dtype=np.int64),
+            np.asarray(owner, dtype=np.int64),
+        )
 
 
 def _scan_group(limit: int, seeded: bool):
@@ -121,9 +124,9 @@ def _scan_group(limit: int, seeded: bool):
         else:
             state = (K.NO_BATCH, 0, -1)
         rows = []
-        for _, row in pdf.iterrows():
-            rows.append((int(row["_chunk"]), *state))
-            state = K.evaluate(_as_summary(row), *state, limit)
+        for chunk, summary in _summaries(pdf):
+            rows.append((chunk, *state))
+            state = K.evaluate(summary, *state, limit)
         out = pd.DataFrame(rows, columns=["_chunk", "u_in", "nb_in", "owner_in"])
         out.insert(0, "partition", int(pdf["partition"].iloc[0]))
         out.insert(0, "topic", pdf["topic"].iloc[0])
@@ -136,9 +139,8 @@ def _compose_group(limit: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_chunk", kind="stable")
         acc = None
-        for _, row in pdf.iterrows():
-            s = _as_summary(row)
-            acc = s if acc is None else K.compose(acc, s, limit)
+        for _, summary in _summaries(pdf):
+            acc = summary if acc is None else K.compose(acc, summary, limit)
         total, thr, rk, us, ow = acc
         return pd.DataFrame({
             "topic": [pdf["topic"].iloc[0]],
