@@ -23,7 +23,7 @@ def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, data_dir: str, *, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per topic and UTC day: estimated distinct keys (HyperLogLog sketches merged across
     tasks; recounted exactly where small) and the exact number of records."""
     log = distinct_log(spark, data_dir, columns=["key", "timestamp"]).where(
@@ -34,7 +34,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("key", HLL_LG_K)).alias("approx_keys"),
         F.count(F.lit(1)).alias("n_records"),
     )
-    small = est.where(F.col("approx_keys") < EXACT_BELOW).select("topic", "day")
+    small = est.where(F.col("approx_keys") < exact_below).select("topic", "day")
     exact = keyed.join(F.broadcast(small), ["topic", "day"]).groupBy("topic", "day").agg(
         F.count_distinct("key").alias("exact_keys")
     )

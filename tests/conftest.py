@@ -39,3 +39,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_root_sf01_and_sf1():
+    return [os.path.join(data_root(), "sf0.01"), os.path.join(data_root(), "sf0.1")]

@@ -271,3 +271,24 @@ def test_approx_estimates_within_tolerance(spark, sf001, log):
         n_values = len(sizes[r.topic])
         tol = 0.10 if n_values >= 1000 else 0.01
         assert abs(r.est_ratio - g / raw) <= tol * (g / raw)
+
+
+def test_two_stage_top_k_with_few_buckets(spark, sf001):
+    from compare import diff, duck
+    from logferry.plans import monitoring
+
+    for buckets in (1, 3):
+        assert diff(monitoring.hot_keys_topk(spark, sf001, buckets=buckets), duck(sf001), monitoring.HOT_KEYS_TOPK_SQL) is None
+
+
+def test_sketch_estimates_without_exact_recount(spark, data_root_sf01_and_sf1):
+    for data_dir in data_root_sf01_and_sf1:
+        log = B.distinct_log(data_dir)
+        per = defaultdict(set)
+        for r in log.values():
+            if r["key"] is not None and r["timestamp"].timestamp() >= 0:
+                per[(r["topic"], r["timestamp"].date())].add(r["key"])
+        got = {(r.topic, r.day): r.approx_keys for r in estimates.approx_distinct_keys(spark, data_dir, exact_below=0).collect()}
+        assert set(got) == set(per)
+        for k, keys in per.items():
+            assert abs(got[k] - len(keys)) <= max(0.05 * len(keys), 2)
