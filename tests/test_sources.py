@@ -53,3 +53,11 @@ def test_topic_subscription_is_a_union_of_single_topics(spark, sf001):
     two = read_log(spark, topics=["payments.v2"], path=path).count()
     assert both == one + two
     assert read_log(spark, topics=["Clickstream"], path=path).count() == 0
+
+
+def test_log_scan_job_checks_options_first(spark, sf001):
+    from logferry.plans import monitoring
+
+    with pytest.raises(OptionError):
+        monitoring.log_scan(spark, sf001, options={"enable.auto.commit": "TRUE"})
+    assert monitoring.log_scan(spark, sf001, options={"security.protocol": "SSL"}).count() > 0
