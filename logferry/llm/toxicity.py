@@ -32,7 +32,7 @@ RUN = 4
 WINDOW_WORDS = 24
 TOXIC_WORDS, ORDINARY_WORDS = 3000, 100
 #: A run of characters tells toxic text if it is this many times as frequent there, in at least so many documents.
-TELLING_RATIO, TELLING_DOCUMENTS = 10, 3
+TELLING_RATIO, TELLING_DOCUMENTS = 10, 8
 TOXIC = 0.7
 
 
