@@ -1,7 +1,8 @@
 """Benchmark items in documents: SimHash of item-sized windows, blocks of bits, exact check.
 
 A leaked item shares a run of five words with the document, so only windows that line up such a
-run with its place in the item are looked at; any other window would fail the final check. Each
+run with its place in the item are looked at; any other window would fail the final check. The
+longest word of a run leads to it, so that most words of a document cost one lookup. Each window
 gets a 64-bit SimHash of its words. Two fingerprints that differ in at most 15 bits agree in one
 of 16 blocks of 4 bits, so an equality join on the blocks finds every item within that radius.
 What it finds is checked exactly: the share of the item's five-word runs that the window holds,
@@ -48,10 +49,16 @@ def blocks(fingerprint: str) -> Column:
 
 
 def prepared_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``item``, ``n`` words, ``print`` and ``runs`` with their weights; items under five words drop out."""
+    """A row for every run of words of each item: ``item``, its ``n`` words and ``print``, the
+    run's ``place``, hash and ``weight``, its longest word ``key`` and where in the run that is.
+
+    Items under five words drop out.
+    """
     items = benchmark.select(F.col(id_col).alias("item"), word_array(F.col(text_col)).alias("words")).where(f"size(words) >= {SHINGLE_WORDS}")
-    items = items.dropDuplicates().withColumn("print", simhash("words")).withColumn("n", F.size("words"))
-    runs = stored(items.select("item", "n", "print", F.posexplode(run_hashes("words")).alias("place", "run")), "item-runs")
+    items = stored(items.dropDuplicates().withColumn("print", simhash("words")).withColumn("n", F.size("words")), "items")
+    runs = items.select("item", "n", "print", "words", F.posexplode(run_hashes("words")).alias("place", "run"))
+    longest = F.expr(f"array_max(transform(slice(words, place + 1, {SHINGLE_WORDS}), (w, i) -> struct(length(w) AS size, w AS key, i AS shift)))")
+    runs = stored(runs.withColumn("longest", longest).select("item", "n", "print", "place", "run", "longest.key", "longest.shift"), "item-runs")
     weights = runs.groupBy("run").agg((1 / F.count_distinct("item")).alias("weight"))
     return stored(runs.join(weights, "run"), "weighted-runs")
 
@@ -64,20 +71,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts hold no item. Items under five words are never found.
     """
     runs = prepared_items(benchmark, "item_id", "text")
-    places = runs.select("run", "place", "n").distinct()
+    places = runs.select("key", "shift", "run", "place", "n").distinct()
     places = F.broadcast(places) if runs.count() <= SENT_RUNS else places
-    cut = docs.select("row", word_array(F.col("text")).alias("words")).where(f"size(words) >= {SHINGLE_WORDS}")
-    hits = cut.select("row", "words", F.posexplode(run_hashes("words")).alias("at", "run")).join(places, "run")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - F.col("n")))
-    windows = hits.select("row", "n", start.alias("start"), F.expr("slice(words, greatest(0, least(at - place, size(words) - n)) + 1, n)").alias("window"))
-    windows = stored(windows.dropDuplicates(["row", "n", "start"]), "windows").withColumn("window_print", simhash("window"))
+    cut = docs.select("row", word_array(F.col("text")).alias("words"))
+    # The outer form keeps Spark from cutting every text once more to test for empty ones.
+    hits = cut.select("row", "words", F.posexplode_outer("words").alias("at", "key")).join(places, "key")
+    hits = hits.where(f"at >= shift AND run = xxhash64(slice(words, at - shift + 1, {SHINGLE_WORDS}))")
+    start = F.expr("greatest(0, least(at - shift - place, size(words) - n))")
+    windows = hits.select("row", "n", "words", start.alias("start")).select("row", "n", "start", F.expr("slice(words, start + 1, n)").alias("window"))
+    windows = stored(windows.dropDuplicates(["row", "n", "start"]).withColumn("window_print", simhash("window")).withColumn("held", run_hashes("window")), "windows")
 
     items = runs.groupBy("item", "n", "print").agg(F.collect_set(F.struct("run", "weight")).alias("runs"))
-    items = stored(items, "items")
-    found = windows.select("row", "n", "start", "window", "window_print", blocks("window_print").alias("block")).join(
+    items = stored(items, "items-with-runs")
+    found = windows.select("row", "n", "start", "held", "window_print", blocks("window_print").alias("block")).join(
         items.select("item", "n", "print", "runs", blocks("print").alias("block")), ["n", "block"]
     )
-    found = found.where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS).withColumn("held", run_hashes("window"))
+    found = found.where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS).dropDuplicates(["row", "n", "start", "item"])
     total = "aggregate(runs, 0D, (s, r) -> s + r.weight)"
     shared = "aggregate(runs, 0D, (s, r) -> s + if(array_contains(held, r.run), r.weight, 0D))"
     found = found.withColumn("similarity", F.expr(f"{shared} / {total}")).where(F.col("similarity") >= SIMILAR)
