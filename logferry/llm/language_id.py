@@ -172,12 +172,10 @@ def detect(rows: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
     is null or has no letter is ``und`` with score 0 and no spans; so is any text if nothing was
     learned. Equal sums go to the first label by name.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
     schema = StructType(rows.schema.fields + StructType.fromDDL("lang_pred string, score double, spans array<struct<lang: string, start: int, words: int>>").fields)
     column = rows.columns.index(text_col)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         kinds = len(model.labels)
         for part in slices(batches, text_col):
             n = part.num_rows

@@ -59,12 +59,12 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     Null and empty texts have 0 bytes and 0 tokens; repeated rows are counted each; a null id
     stays null. A text of any length is counted whole.
     """
-    model = docs.sparkSession.sparkContext.broadcast(plain_model(model_path))
+    model = plain_model(model_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        processor = SentencePieceProcessor(model_proto=model.value)
+        processor = SentencePieceProcessor(model_proto=model)
         for part in slices(batches, "text", max_rows=1 << 20):
             n_bytes = pc.fill_null(pc.binary_length(part["text"]), 0).cast(pa.int64())
             found, starts = pre_tokens(part["text"])

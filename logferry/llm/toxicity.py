@@ -141,12 +141,11 @@ def scale(savings_: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def savings(rows: DataFrame, known: Dictionaries, text_col: str) -> DataFrame:
     """``rows`` with ``saving``, the largest saving of a window of the text."""
-    shared = rows.sparkSession.sparkContext.broadcast(known)
     schema = StructType(rows.schema.fields + StructType.fromDDL("saving double").fields)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col, max_bytes=2 << 20):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text_savings(part[text_col], shared.value))], schema.names)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text_savings(part[text_col], known))], schema.names)
 
     return rows.mapInArrow(measure, schema)
 
