@@ -159,7 +159,8 @@ def segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_c
 
     A text with fewer segmentations gives fewer rows, all with inclusion 1; a null or empty text
     has one, without pieces. Rows that repeat id and text repeat their samples. The seed of a null
-    id is made from the text.
+    id is made from the text. The model reads the character ``▁`` as a space, so a text that holds
+    it does not come back.
     """
     model, lattice = plain_model(model_path), lattice_of(model_path)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.col(text_col))).alias("seed"))
