@@ -22,7 +22,7 @@ from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
 from logferry.streaming.mirror import MirrorSpec, mirror, mirror_records
 from logferry.streaming.replay import stage_backlog
-from logferry.workspace import run_dir
+from logferry.workspace import read_written, run_dir
 
 KEYS = ["topic", "partition"]
 COORD = ["topic", "partition", "offset"]
@@ -137,9 +137,11 @@ def rate_limited_backfill(spark: SparkSession, data_dir: str, *, max_offsets_per
     per micro-batch, the offsets and records it covered."""
     out = run_dir(spark, "rate_limited_backfill")
     _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger)
-    ranges = spark.read.parquet(f"{out}/progress")
-    return ranges.groupBy("epoch").agg(
-        F.sum(F.col("until_offset") - F.col("from_offset")).cast("bigint").alias("offsets"),
+    # The offsets a trigger read; its published ranges also bridge the gaps between triggers.
+    delivered = spark.read.parquet(f"{out}/sink").groupBy("epoch", *KEYS)
+    read = delivered.agg((F.max("offset") + 1 - F.min("offset")).alias("offsets"), F.count(F.lit(1)).alias("n_records"))
+    return read.groupBy("epoch").agg(
+        F.sum("offsets").cast("bigint").alias("offsets"),
         F.sum("n_records").cast("bigint").alias("n_records"),
         F.count(F.lit(1)).alias("n_partitions"),
     )
@@ -156,7 +158,7 @@ class _StopAfterSinkWrite:
             raise RuntimeError(f"stopped after delivering epoch {epoch}, before recording it")
 
 
-def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: int = 1, max_offsets_per_trigger: int = 2000) -> DataFrame:
+def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: int = 0, max_offsets_per_trigger: int = 2000) -> DataFrame:
     """A mirror stopped between delivering a micro-batch and recording it, then restarted from
     the same checkpoint: deliveries per source record (at least 1; 2 for that micro-batch)."""
     out = run_dir(spark, "mirror_restart_recovery")
@@ -176,10 +178,7 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
     out = out or run_dir(spark, "mirror_backfill")
     offsets_table = f"{out}/group_commits"
     commits = read_table(spark, data_dir, "group_commits")
-    try:
-        commits = commits.unionByName(spark.read.schema(commits.schema).parquet(offsets_table))
-    except Exception:
-        pass
+    commits = commits.unionByName(read_written(spark, offsets_table, commits.schema))
     pos = latest_positions(commits, group_id=group_id).select(*KEYS, "committed_offset")
     s = load_settings(spark, data_dir)
     plain = s.uncompressed_enabled()

@@ -13,7 +13,7 @@ from logferry.plans.common import distinct_log, log_table, settings
 from logferry.schemas import LOG
 from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
-from logferry.workspace import run_dir
+from logferry.workspace import cut_lineage, read_written, run_dir
 
 KEYS = ["topic", "partition"]
 MIRROR_GROUP = "mirror-prod"
@@ -99,13 +99,15 @@ def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_offsets_upsert(spark: SparkSession, data_dir: str, *, group_id: str = MIRROR_GROUP, offsets_table: str | None = None) -> DataFrame:
     """Merge the log's delivered ranges into the group's positions, never moving back, and
     append one commit row (with this run's time) per changed position."""
-    commits = read_table(spark, data_dir, "group_commits").where(F.col("group_id") == group_id)
+    out = offsets_table or f"{run_dir(spark, 'commit_offsets_upsert')}/group_commits"
+    commits = read_table(spark, data_dir, "group_commits")
+    commits = commits.unionByName(read_written(spark, out, commits.schema)).where(F.col("group_id") == group_id)
     pos = latest_positions(commits)
     group_topics = commits.select("topic").distinct()
     ranges = offset_ranges(log_table(spark, data_dir)).join(F.broadcast(group_topics), "topic")
     ranges = ranges.select(F.lit(group_id).alias("group_id"), *KEYS, "until_offset")
-    merged = advance_offsets(pos, ranges)
-    out = offsets_table or f"{run_dir(spark, 'commit_offsets_upsert')}/group_commits"
+    # Positions are read from the table that is written below, so they are fixed first.
+    merged = cut_lineage(advance_offsets(pos, ranges))
     merged.where("changed").select(
         "group_id", *KEYS, "committed_offset", F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata")
     ).write.mode("append").parquet(out)

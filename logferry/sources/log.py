@@ -49,6 +49,7 @@ class LogOptions:
             "kafka.bootstrap.servers": self.brokers or "",
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.starting_offsets,
+            "includeHeaders": "true",
         }
         for key, value in self.consumer.items():
             if key in ("auto.offset.reset", "enable.auto.commit", "bootstrap.servers"):
@@ -107,7 +108,7 @@ def validate_options(
 
 def select_pattern(log: DataFrame, pattern: str) -> DataFrame:
     """Keep the records of topics whose whole name matches the regular expression."""
-    return log.where(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return log.where(F.col("topic").rlike(rf"(?s)^(?:{pattern})\z"))
 
 
 def select_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:

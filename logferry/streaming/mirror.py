@@ -26,6 +26,7 @@ from logferry.operators.offsets import offset_ranges
 from logferry.operators.payloads import compress_events
 from logferry.schemas import DEFAULT_MAX_EVENT_BYTES
 from logferry.sinks.table import TableSink
+from logferry.workspace import read_written
 
 SINK_COLUMNS = ["topic", "partition", "offset", "body", "properties"]
 
@@ -62,12 +63,32 @@ def _pack(events: DataFrame, limits) -> DataFrame:
     for topic, limit in limits.items():
         by_limit.setdefault(int(limit), []).append(topic)
     parts = [next_fit_batches(events.where(F.col("topic").isin(ts)), lim) for lim, ts in sorted(by_limit.items())]
+    # Topics without a limit of their own have the default one.
+    others = events.where(~F.col("topic").isin(list(limits)))
+    if not parts or not others.isEmpty():
+        parts.append(next_fit_batches(others, DEFAULT_MAX_EVENT_BYTES))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _joined_ranges(spec: MirrorSpec, records: DataFrame, epoch: int) -> DataFrame:
+    """The micro-batch's offset ranges, each starting where the partition's last one ended, so
+    that offsets missing from the log leave no hole between ranges."""
+    ranges = offset_ranges(records).select(
+        F.lit(epoch).cast("bigint").alias("epoch"), "topic", "partition", "from_offset", "until_offset", "n_records"
+    )
+    earlier = read_written(records.sparkSession, spec.progress_path, ranges.schema).where(F.col("epoch") < epoch)
+    ended = earlier.groupBy("topic", "partition").agg(F.max("until_offset").alias("ended"))
+    start = F.coalesce("ended", "from_offset")
+    # Records that were delivered before and come again do not move a range back.
+    return ranges.join(ended, ["topic", "partition"], "left").select(
+        "epoch", "topic", "partition", start.alias("from_offset"), F.greatest("until_offset", start).alias("until_offset"), "n_records"
+    )
+
+
 def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_write=None) -> None:
     """Deliver one micro-batch (or one backfill run) of log records, then publish its ranges."""
     records = distinct_records(records).persist()
+    cached = [records]
     try:
         keep = ("value",) if spec.carry_raw_bytes else ()
         ev = A.to_events(records, spec.adapter, keep=keep)
@@ -76,7 +97,9 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
         if spec.carry_raw_bytes:
             ev = ev.withColumn("raw_bytes", F.octet_length("value").cast("bigint")).drop("value")
         ev = ev.withColumn("size_bytes", F.octet_length("body").cast("bigint")).persist()
+        cached.append(ev)
         packed = _pack(ev, spec.limits).persist()
+        cached.append(packed)
         extra = ["raw_bytes"] if spec.carry_raw_bytes else []
         if spec.on_oversize == "fail":
             accepted = fail_on_oversize(packed)
@@ -86,15 +109,12 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
                 "epoch", F.lit(epoch).cast("bigint")
             ).write.mode("append").parquet(spec.reject_path)
         spec.sink.write(accepted.select(*SINK_COLUMNS, *extra, "batch_no"), epoch)
-        packed.unpersist()
-        ev.unpersist()
         if after_sink_write is not None:
             after_sink_write(epoch)
-        offset_ranges(records).select(
-            F.lit(epoch).cast("bigint").alias("epoch"), "topic", "partition", "from_offset", "until_offset", "n_records"
-        ).write.mode("append").parquet(spec.progress_path)
+        _joined_ranges(spec, records, epoch).write.mode("append").parquet(spec.progress_path)
     finally:
-        records.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def mirror(
