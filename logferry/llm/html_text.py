@@ -121,7 +121,8 @@ def main_text(html: str | None) -> str:
         for i, value in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
             sums[path, prior][i] += value
     paths = list(sums)
-    ratio = [chars / n / TYPICAL_LENGTH * min(2.0, 0.5 + marks / n) for n, chars, marks in sums.values()]
+    # At most 1 each, so that one long text does not lift the menus beside it.
+    ratio = [min(1.0, chars / n / TYPICAL_LENGTH * min(2.0, 0.5 + marks / n)) for n, chars, marks in sums.values()]
     fused = {}
     for i, path in enumerate(paths):
         near = ratio[max(0, i - 1) : i + 2]

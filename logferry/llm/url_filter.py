@@ -81,7 +81,7 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def judged_templates(pages: DataFrame) -> DataFrame:
-    """``host``, ``template`` and ``bad_share`` from ``pages`` (``host``, ``template``, ``bad``: 1, 0 or null)."""
+    """``host``, ``template``, ``bad_share`` and ``known`` pages from ``pages`` (``host``, ``template``, ``bad``: 1, 0 or null)."""
     counts = stored(pages.groupBy("host", "template").agg(F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "template-counts")
     parent = F.regexp_replace("template", r"[^/*][^/]*((?:/\*)*)$", r"*$1")
     branches = counts.withColumn("parent", parent)
@@ -93,14 +93,14 @@ def judged_templates(pages: DataFrame) -> DataFrame:
     everywhere = counts.agg(F.sum("known").alias("known"), F.sum("bad").alias("bad")).first()
     prior = (everywhere.bad or 0) / max(1, everywhere.known or 0)
     merged = merged.withColumn("bad_share", (F.col("b") + PRIOR_PAGES * prior) / (F.col("n") + PRIOR_PAGES))
-    return branches.select("host", "template", "branch").join(merged.select("host", "branch", "bad_share"), ["host", "branch"]).drop("branch")
+    return branches.select("host", "template", "branch").join(merged.select("host", "branch", "bad_share", F.col("n").alias("known")), ["host", "branch"]).drop("branch")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share`` of every row.
 
     The longest rule that fits decides; its verdicts also are the labels that templates learn
-    from. A template is blocked if more than half of its known pages are, smoothed. A null url
+    from. A template is blocked if it has known pages and more than half of them are, smoothed. A null url
     has an empty host and path and is judged like any other template. Repeated rows stay.
     """
     host, path = host_and_path(F.coalesce(F.col(url_col), F.lit("")))
@@ -108,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     bad = F.when(F.col("fit.verdict").isNotNull(), (F.col("fit.verdict") == "block").cast("int"))
     rows = stored(templates(rows).withColumn("bad", bad), "url-templates")
     shares = stored(judged_templates(rows), "template-shares")
-    learned = F.when(F.col("bad_share") > 0.5, "block").otherwise("allow")
+    learned = F.when((F.col("known") > 0) & (F.col("bad_share") > 0.5), "block").otherwise("allow")
     return rows.join(shares, ["host", "template"], "left").select(
         F.col("page").alias(id_col), "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"), "template", "bad_share"
     )
