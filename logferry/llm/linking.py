@@ -1,8 +1,11 @@
 """From banded signatures to classes of linked texts, without a pair for every two members.
 
-First every text meets the smallest text of each of its bands. That joins nearly all of a group
-at the cost of one pair for each member and band. Then the texts of a band that are still in
-different classes meet each other, so no link between classes is lost.
+First every text meets the smallest text of each of its bands, the band's pivot. That joins nearly
+all of a group at the cost of one pair for each member and band. Texts that met the same pivot but
+are still in different classes may be linked to each other. Most of them only share a passage that
+many texts hold, so each is reduced to its few rarest shingles, as many as a similar text cannot
+all lack, and only texts that share one of these meet. The reduction is exact: two texts of at
+least the wanted similarity always share one.
 """
 
 from __future__ import annotations
@@ -17,9 +20,12 @@ from pyspark.sql import functions as F
 from logferry.llm.bloom import bitmap, bits_for, tester
 from logferry.llm.components import connected_components
 from logferry.llm.tables import stored
-from logferry.llm.text import similarity, slices
+from logferry.llm.text import mix, similarity, slices
 
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POSITIVE = (1 << 63) - 1
+#: Counters of how common shingles are; shingles that fall on the same one are counted together.
+COUNTERS = 1 << 21
 
 
 def filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -41,6 +47,55 @@ def verifier(shingles: Callable, threshold: float) -> Callable:
     return verify
 
 
+def elements(ordered: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Numbers of the shingles of sorted texts, in which each occurrence in a text counts as one of its own."""
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    first = np.maximum.accumulate(np.where(new, np.arange(len(ordered)), 0))
+    return mix(ordered + (np.arange(len(ordered)) - first).astype(np.uint64) * GOLDEN)
+
+
+def commonness(texts: DataFrame, shingles: Callable) -> np.ndarray:
+    """How often the shingles of each counter occur in ``texts``: a table of fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for part in slices(batches, "text"):
+            np.add.at(counts, (elements(*shingles(part["text"])) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), 1 << 16):
+            at = used[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rare_shingles(texts: DataFrame, shingles: Callable, threshold: float) -> DataFrame:
+    """The rarest shingles of every text: ``row``, ``size`` of the text, ``shingle`` and ``place``.
+
+    Two similar texts share at least ``threshold`` of the shingles of either. In any common order,
+    here from rare to common, the first ones of both, one more than each may lack, thus overlap.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(commonness(texts, shingles))
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            ordered, at = shingles(part["text"])
+            sizes = np.diff(at)
+            numbers, owner = elements(ordered, at), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((numbers, shared.value[(numbers % np.uint64(COUNTERS)).astype(np.int64)], owner))
+            place = np.arange(len(order)) - at[owner]
+            first = place <= sizes[owner] - np.ceil(threshold * sizes[owner] - 1e-6)
+            columns = [part["row"].to_numpy()[owner[first]], sizes[owner[first]], numbers[order[first]].view(np.int64), place[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "size", "shingle", "place"])
+
+    return texts.select("row", "text").mapInArrow(reduce, "row long, size long, shingle long, place long")
+
+
 def linked_classes(sketches: DataFrame, texts: DataFrame, shingles: Callable, threshold: float) -> DataFrame:
     """``node`` and ``component``, its smallest node, of all texts that have a link.
 
@@ -66,13 +121,20 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, shingles: Callable, th
     found = links(tried)
     classes = connected_components(found)
 
-    placed = members.join(classes.withColumnRenamed("node", "row"), "row", "left").select("band", "row", F.coalesce("component", "row").alias("class"))
-    placed = stored(placed, "band-classes")
-    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-bands")
-    other = placed.select("band", F.col("row").alias("b"), F.col("class").alias("class_b"))
-    pairs = placed.withColumnRenamed("row", "a").join(other, "band").where("class < class_b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    placed = tried.join(classes.withColumnRenamed("node", "b"), "b", "left").select("a", F.col("b").alias("row"), F.coalesce("component", "b").alias("class"))
+    placed = stored(placed, "pivot-classes")
+    mixed = stored(placed.groupBy("a").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high"), "mixed-pivots")
+    unsettled = stored(placed.join(mixed, "a", "left_semi").select("row", "class").distinct(), "unsettled-texts")
+    rare = rare_shingles(stored(texts.join(unsettled, "row", "left_semi"), "texts-to-reduce"), shingles, threshold)
+    rare = stored(rare.join(unsettled, "row"), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rare = stored(rare.join(shared, "shingle", "left_semi"), "shared-shingles")
+    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("row", "class", "size", "place"))) for x in "ab")
+    # From the first shingle that two texts share, the rest of both must hold all that they need to share.
+    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = rest >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    pairs = one.join(other, "shingle").where((F.col("row_a") < F.col("row_b")) & (F.col("class_a") != F.col("class_b")) & enough)
+    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct()
     more = links(stored(pairs.join(tried, ["a", "b"], "left_anti"), "second-pairs"))
     return classes if more.isEmpty() else connected_components(found.unionByName(more))
 

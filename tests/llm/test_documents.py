@@ -80,6 +80,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(frame).collect()) == sorted(set(parent))
 
 
+def test_links_among_texts_that_share_a_long_passage_are_found(spark):
+    shared, texts = ["again", "and"] * 60 + passage(50, 60), []
+    for i in range(60):  # pairs with the same own words, of which some differ, beside shared ones of any number
+        own = passage(100 + i // 2, 50)
+        texts.append(shared[i // 2 : 180 - i // 3] + own[: 50 - 4 * (i % 2)])
+    frame = spark.createDataFrame([(i, " ".join(t), "r") for i, t in enumerate(texts)], DOCS)
+    hashed, at = shingles(pa.array([" ".join(t) for t in texts]))
+    links = [(a, b) for a in range(60) for b in range(a) if similarity(hashed[at[a] : at[a + 1]], hashed[at[b] : at[b + 1]]) >= 0.8]
+    assert 30 <= len(links) < 300
+    parent = list(range(60))
+    for a, b in links:
+        low, high = sorted((parent[a], parent[b]))
+        parent = [low if p == high else p for p in parent]
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()} == dict(enumerate(parent))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
