@@ -25,7 +25,7 @@ from logferry.llm.text import mix, similarity, slices
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POSITIVE = (1 << 63) - 1
 #: Counters of how common shingles are; shingles that fall on the same one are counted together.
-COUNTERS = 1 << 21
+COUNTERS = 1 << 19
 
 
 def filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -69,7 +69,7 @@ def commonness(texts: DataFrame, shingles: Callable) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["counter", "n"])
 
     found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNTERS, np.int64)
+    out = np.zeros(COUNTERS, np.float32)
     out[found["counter"].to_numpy()] = found["n"].to_numpy()
     return out
 

@@ -18,7 +18,7 @@ BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 SHINGLE_WORDS = 5
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 << 20, max_rows: int = 512) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20, max_rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of bounded text size; a longer single text is a slice of its own."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
