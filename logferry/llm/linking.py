@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logferry.llm.bloom import bitmap, bits_for, tester
@@ -127,14 +127,26 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, shingles: Callable, th
     unsettled = stored(placed.join(mixed, "a", "left_semi").select("row", "class").distinct(), "unsettled-texts")
     rare = rare_shingles(stored(texts.join(unsettled, "row", "left_semi"), "texts-to-reduce"), shingles, threshold)
     rare = stored(rare.join(unsettled, "row"), "rare-shingles")
-    shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rare = stored(rare.join(shared, "shingle", "left_semi"), "shared-shingles")
-    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("row", "class", "size", "place"))) for x in "ab")
-    # From the first shingle that two texts share, the rest of both must hold all that they need to share.
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    enough = rest >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    pairs = one.join(other, "shingle").where((F.col("row_a") < F.col("row_b")) & (F.col("class_a") != F.col("class_b")) & enough)
-    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct()
+
+    def enough(a: str, b: str) -> Column:
+        # From the first shingle that two texts share, the rest of both must hold all that they need to share.
+        rest = F.least(F.expr(f"{a}.size - {a}.place"), F.expr(f"{b}.size - {b}.place"))
+        return rest >= threshold / (1 + threshold) * F.expr(f"{a}.size + {b}.size") - 1e-6
+
+    # The texts of a rare shingle meet its smallest text first, as those of a band do.
+    rare = rare.select("shingle", "class", F.struct("row", "size", "place").alias("one"))
+    shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("one").alias("other")).where("low < high")
+    rare = stored(rare.join(shared.select("shingle", "other"), "shingle"), "shared-shingles")
+    again = rare.where((F.col("one.row") > F.col("other.row")) & enough("one", "other")).select(F.col("other.row").alias("a"), F.col("one.row").alias("b"))
+    again = stored(again.distinct().join(tried, ["a", "b"], "left_anti"), "rare-pairs")
+    tried, found = tried.unionByName(again), found.unionByName(links(again))
+    classes = connected_components(found)
+
+    rare = rare.select("shingle", "one", F.col("one.row").alias("node")).join(classes, "node", "left")
+    rare = stored(rare.select("shingle", "one", F.coalesce("component", "node").alias("class")), "shingle-classes")
+    other = rare.select("shingle", F.col("one").alias("other"), F.col("class").alias("other_class"))
+    pairs = rare.join(other, "shingle").where((F.col("one.row") < F.col("other.row")) & (F.col("class") != F.col("other_class")) & enough("one", "other"))
+    pairs = pairs.select(F.col("one.row").alias("a"), F.col("other.row").alias("b")).distinct()
     more = links(stored(pairs.join(tried, ["a", "b"], "left_anti"), "second-pairs"))
     return classes if more.isEmpty() else connected_components(found.unionByName(more))
 
