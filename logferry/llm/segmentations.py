@@ -1,8 +1,11 @@
 """Several different SentencePiece segmentations of each text, sampled without replacement.
 
-A text's lattice holds, at every piece of the model's own encoding, that piece and each way to cut
-it into two pieces of the vocabulary. Rarer pieces weigh less, so a path has a probability. The
-Gumbel top-k method adds Gumbel noise to the log probability of every path and takes the best ones,
+A text's lattice holds every piece of the vocabulary that matches at any of its characters, and
+single bytes for a character without a piece of its own. Rarer pieces weigh less; a path's
+probability is the product of its weights over the sum of those of all paths, which is summed from
+the end of each pre-token. No piece crosses pre-tokens, so each distinct one has its lattice built once.
+
+The Gumbel top-k method adds Gumbel noise to the log probability of every path and takes the best ones,
 which is sampling without replacement. An A* search finds them without listing paths: a set of
 paths that share a beginning has one noisy maximum, which can be drawn for the set as a whole, so
 only the best set is opened each time. The noise is seeded by the row's key; any run gives the same.
@@ -15,17 +18,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logferry.llm.tables import table
-from logferry.llm.text import raw, slices
+from logferry.llm.text import mix, raw, slices
 from logferry.llm.token_counts import plain_model, pre_tokens
 
 SAMPLES = 2
@@ -34,42 +37,125 @@ EVENNESS = 0.5
 
 
 @dataclass
-class Lattice:
-    """For each piece: its UTF-8 bytes, the chance to stay whole, and its cuts in two.
+class Vocabulary:
+    """For each piece its UTF-8 bytes and log weight, and the tree of all pieces' bytes.
 
-    The cuts of piece i are those from ``first[i]`` to ``first[i + 1]``; ``summed`` grows from i
-    by the chances of being whole or cut so far, so that one search finds a cut.
+    ``steps`` has 256 times a state of the tree plus the byte that leads on to the state in
+    ``following``, in ascending order. ``ends`` is the piece that ends in a state, or -1.
+    ``single`` is the piece of each byte value.
     """
 
     data: np.ndarray
     offsets: np.ndarray
-    whole: np.ndarray
+    weight: np.ndarray
+    steps: np.ndarray
+    following: np.ndarray
+    ends: np.ndarray
+    single: np.ndarray
+
+
+@dataclass
+class Lattice:
+    """All segmentations of some texts. A node is a place in a text, an edge a piece from one to another.
+
+    ``begin`` is the first node of each text. Edges of a node are neighbours and form a group:
+    ``group`` is that of each node (-1 at the end of a text), ``owner`` that of each edge, and
+    ``first`` where each starts. An edge has its ``piece``, the node it leads to, the log chance to
+    be taken from its node, the log chance of all others there, and the sum of the chances up to it.
+    """
+
+    begin: np.ndarray
+    group: np.ndarray
     first: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    chance: np.ndarray
+    owner: np.ndarray
+    piece: np.ndarray
+    target: np.ndarray
+    log_chance: np.ndarray
+    log_others: np.ndarray
     summed: np.ndarray
 
 
-def lattice_of(model_path: str) -> Lattice:
+def vocabulary_of(model_path: str) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
-    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)) for i in range(len(names))]
-    number = {name: i for i, name in enumerate(names) if plain[i]}
+    size = model.get_piece_size()
+    names = [model.id_to_piece(i) for i in range(size)]
+    plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)) for i in range(size)]
     texts = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() * plain[i] for i, n in enumerate(names)]
-    weight = (2.0 + np.arange(len(names))) ** -EVENNESS  # pieces are ordered from frequent to rare
-    cuts = [[(number[n[:k]], number[n[k:]]) for k in range(1, len(n)) if n[:k] in number and n[k:] in number] if plain[i] else [] for i, n in enumerate(names)]
-    first = np.concatenate([[0], np.cumsum([len(c) for c in cuts])])
-    left, right = (np.array(list(x), np.int32) for x in zip(*chain.from_iterable(cuts)))
-    chance = weight[left] * weight[right]
-    owner = np.repeat(np.arange(len(names)), np.diff(first))
-    total = weight + np.bincount(owner, chance, len(names))
-    chance, whole = chance / total[owner], weight / total
-    before = np.concatenate([[0], np.cumsum(chance)])
-    summed = owner + np.minimum(whole[owner] + before[1:] - before[first[owner]], 1.0)
-    return Lattice(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), whole, first, left, right, chance, summed)
+    rank = np.where(plain, np.arange(size), size)  # pieces are ordered from frequent to rare; bytes have no rank
+    tree: dict[int, int] = {}
+    ends = {}
+    for i in np.flatnonzero(plain).tolist():
+        state = 0
+        for byte in texts[i]:
+            state = tree.setdefault(state << 8 | byte, len(tree) + 1)
+        ends[state] = i
+    steps = np.array(sorted(tree), np.int32)
+    single = np.full(256, model.unk_id())
+    for i in range(size):
+        if model.is_byte(i):
+            single[texts[i][0]] = i
+    return Vocabulary(
+        np.frombuffer(b"".join(texts), np.uint8),
+        np.concatenate([[0], np.cumsum([len(t) for t in texts])]),
+        -EVENNESS * np.log(2.0 + rank),
+        steps,
+        np.array([tree[x] for x in steps.tolist()], np.int32),
+        np.array([ends.get(x, -1) for x in range(len(tree) + 1)]),
+        single,
+    )
+
+
+def lattice_of(texts: pa.Array, vocabulary: Vocabulary) -> Lattice:
+    """The lattice of each text. A line break ends it, as no piece holds one."""
+    data, offsets = raw(pc.binary_join_element_wise(pc.replace_substring(texts.cast(pa.string()), "▁", " "), "", "\n"))
+    last = np.repeat(offsets[1:] - 1, np.diff(offsets))
+    place = np.arange(len(data))
+    head = (data & 0xC0) != 0x80
+    heads = np.flatnonzero(head)
+    width = np.diff(np.append(heads, len(data)))
+    inside = heads < last[heads]
+    at, wide, state, length = heads[inside], width[inside], np.zeros(inside.sum(), np.int32), 0
+    own = np.zeros(len(data), bool)
+    found = []
+    while len(at):
+        step = state << 8 | data[at + length]
+        where = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+        on = vocabulary.steps[where] == step
+        at, wide, state = at[on], wide[on], vocabulary.following[where[on]]
+        length += 1
+        piece = vocabulary.ends[state]
+        own[at[(piece >= 0) & (wide == length)]] = True
+        found.append((at[piece >= 0], at[piece >= 0] + length, piece[piece >= 0]))
+    bare = np.flatnonzero(~np.repeat(own[heads], width) & (place < last))
+    found.append((bare, bare + 1, vocabulary.single[data[bare]]))
+    source, target, piece = (np.concatenate(x) for x in zip(*found))
+
+    # Nearest to the end first, so that the sums behind an edge are known before it is used.
+    left = last[source] - source
+    order = np.argsort(left * len(data) + source)
+    source, target, piece, left = source[order], target[order], piece[order], left[order]
+    new = np.ones(len(source), bool)
+    new[1:] = source[1:] != source[:-1]
+    first = np.append(np.flatnonzero(new), len(source))
+    owner = np.cumsum(new) - 1
+    weight = vocabulary.weight[piece]
+    behind = np.zeros(len(data))
+    levels = np.append(np.flatnonzero(np.diff(left[first[:-1]], prepend=-1)), len(first) - 1).tolist()
+    for a, b in zip(levels, levels[1:]):
+        low, high = first[a], first[b]
+        behind[source[first[a:b]]] = np.logaddexp.reduceat(weight[low:high] + behind[target[low:high]], first[a:b] - low)
+    log_chance = weight + behind[target] - behind[source]
+    chance = np.exp(log_chance)
+    # Of an edge that is nearly certain, the others are summed, as 1 less its chance would be inexact.
+    likely = chance > 0.5
+    others = np.where(likely, np.bincount(owner, np.where(likely, 0, chance), len(first) - 1)[owner], 1 - chance)
+    before = np.cumsum(chance) - chance
+    group = np.full(len(data), -1)
+    group[source[first[:-1]]] = np.arange(len(first) - 1)
+    with np.errstate(divide="ignore"):
+        return Lattice(offsets[:-1], group, first, owner, piece, target, log_chance, np.log(others), owner + before + chance - before[first[:-1]][owner])
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -77,80 +163,90 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def decode(ids: np.ndarray, lattice: Lattice) -> bytes:
+def decode(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
     """The UTF-8 text of a segmentation."""
-    at = lattice.offsets[ids]
-    return lattice.data[gather(at, lattice.offsets[ids + 1] - at)].tobytes()[1:]
-
-
-def draw(ids: np.ndarray, lattice: Lattice, rng: np.random.Generator) -> np.ndarray:
-    """For each piece -1 to keep it, or one of its cuts, by their chances."""
-    dice = rng.random(len(ids))
-    choice = np.full(len(ids), -1)
-    cut = np.flatnonzero(dice >= lattice.whole[ids])
-    found = np.searchsorted(lattice.summed, ids[cut] + dice[cut], side="right")
-    last = lattice.first[ids[cut] + 1] - 1
-    choice[cut] = np.where(last < lattice.first[ids[cut]], -1, np.minimum(found, last))
-    return choice
-
-
-def chances(ids: np.ndarray, choice: np.ndarray, lattice: Lattice) -> np.ndarray:
-    return np.where(choice < 0, lattice.whole[ids], lattice.chance[choice])
-
-
-def sampled_paths(ids: np.ndarray, lattice: Lattice, rng: np.random.Generator, samples: int) -> tuple[list[tuple[np.ndarray, float, float]], float]:
-    """Up to ``samples`` different paths as choices, log probability and noisy value, best first,
-    and the noisy value of the next one (minus infinity if there is none)."""
-
-    def opened(choice, begin, before, top, excluded):
-        """The path's sets of siblings from piece ``begin`` on: their noisy maxima, none above ``top``."""
-        p = chances(ids[begin:], choice[begin:], lattice)
-        spent = np.log(p)
-        rest = 1 - p
-        if len(rest):
-            rest[0] -= excluded
-        with np.errstate(divide="ignore"):
-            place = before + np.cumsum(spent) - spent + np.log(np.where(rest > 1e-12, rest, 0))
-        values = place - np.log(rng.standard_exponential(len(place)) + np.exp(place - top))
-        return values, before + np.cumsum(spent)
-
-    choice = draw(ids, lattice, rng)
+    at = vocabulary.offsets[ids]
+    return vocabulary.data[gather(at, vocabulary.offsets[ids + 1] - at)].tobytes()[1:]
+
+
+def taken(lattice: Lattice, group: np.ndarray, dice: np.ndarray) -> np.ndarray:
+    """An edge of each group by their chances, for ``dice`` from 0 to 1."""
+    return np.clip(np.searchsorted(lattice.summed, group + dice, side="right"), lattice.first[group], lattice.first[group + 1] - 1)
+
+
+def draw(lattice: Lattice, texts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A path through each of ``texts``, drawn by its chance: the edges of all, and where each path starts."""
+    owner, group, steps = np.arange(len(texts)), lattice.group[lattice.begin[texts]], []
+    sizes = np.zeros(len(texts), np.int64)
+    while True:
+        on = group >= 0
+        owner, group, seeds = owner[on], group[on], seeds[on] + np.uint64(0x9E3779B97F4A7C15)
+        if not len(owner):
+            break
+        edges = taken(lattice, group, (mix(seeds) >> np.uint64(11)) * 2.0**-53)
+        steps.append((owner, edges))
+        sizes[owner] += 1
+        group = lattice.group[lattice.target[edges]]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    path = np.empty(bounds[-1], np.int64)
+    for n, (owner, edges) in enumerate(steps):
+        path[bounds[owner] + n] = edges
+    return path, bounds
+
+
+def sampled_paths(
+    lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], start: int, stop: int, rng: np.random.Generator
+) -> tuple[list[tuple[np.ndarray, float]], float]:
+    """Different paths through the pre-tokens from ``start`` to ``stop`` as edges and log probability,
+    best noisy value first, and the noisy value of the next one (minus infinity if there is none).
+
+    There are as many as ``draws``, each of which is used for one path, or as many as exist.
+    """
+
+    def opened(path, begin, before, top, others=None):
+        """The path's sets of siblings from edge ``begin`` on: their noisy maxima, none above ``top``."""
+        edges = path[begin:]
+        reached = np.concatenate([[before], before + np.cumsum(lattice.log_chance[edges])])
+        place = lattice.log_others[edges]
+        if others is not None:
+            place[0] = others
+        place += reached[:-1]
+        return place - np.log(rng.standard_exponential(len(place)) + np.exp(place - top)), reached
+
+    edges, bounds = draws[0]
+    path, begins = edges[bounds[start] : bounds[stop]], bounds[start:stop] - bounds[start]
     top = -np.log(rng.standard_exponential())
-    values, reached = opened(choice, 0, 0.0, top, 0.0)
-    paths = [(choice, float(reached[-1]) if len(reached) else 0.0, top)]
-    nodes = [(choice, 0, values, reached, {})]  # path, first piece of its own sets, their maxima, log probabilities, chances taken at a piece
+    values, reached = opened(path, 0, 0.0, top)
+    paths = [(path, float(reached[-1]))]
+    # Path, where its pre-tokens begin, first edge of its own sets, their maxima, log probabilities, edges taken before at the first
+    nodes = [(path, begins, 0, values, reached, [])]
     while True:
-        best = max(range(len(nodes)), key=lambda i: nodes[i][2].max(initial=-np.inf))
-        choice, begin, values, reached, taken = nodes[best]
+        path, begins, begin, values, reached, before = max(nodes, key=lambda x: x[3].max(initial=-np.inf))
         at = int(values.argmax()) if len(values) else 0
         top = float(values[at]) if len(values) else -np.inf
-        if len(paths) == samples or top == -np.inf:
+        if len(paths) == len(draws) or top == -np.inf:
             return paths, top
         values[at] = -np.inf
+        spent = float(reached[at])
+        used = [*(before if at == 0 else []), int(path[begin + at])]
         at += begin
-        piece = ids[at]
-        options = np.concatenate([[-1], np.arange(lattice.first[piece], lattice.first[piece + 1])])
-        weights = np.concatenate([[lattice.whole[piece]], lattice.chance[options[1:]]])
-        used = taken.get(at, []) + [int(choice[at])]
-        weights[np.isin(options, used)] = 0
-        following = choice.copy()
-        following[at + 1 :] = draw(ids[at + 1 :], lattice, rng)
-        following[at] = options[np.searchsorted(np.cumsum(weights), rng.random() * weights.sum(), side="right")]
-        before = float(reached[at - begin - 1]) if at > begin else (float(np.log(chances(ids[:at], choice[:at], lattice)).sum()) if at else 0.0)
-        excluded = float(sum(chances(piece, np.array(c), lattice) for c in used))
-        values, reached = opened(following, at, before, top, excluded)
-        paths.append((following, float(reached[-1]), top))
-        nodes.append((following, at, values, reached, {at: used}))
-
-
-def segmentation(ids: np.ndarray, choice: np.ndarray, lattice: Lattice) -> np.ndarray:
-    """The pieces of a path: each kept one, or the two that it is cut into."""
-    cut = choice >= 0
-    where = np.arange(len(ids)) + np.cumsum(cut) - cut
-    out = np.empty(len(ids) + int(cut.sum()), np.int32)
-    out[where] = np.where(cut, lattice.left[choice], ids)
-    out[where[cut] + 1] = lattice.right[choice[cut]]
-    return out
+        group = lattice.owner[path[at]]
+        options = np.setdiff1d(np.arange(lattice.first[group], lattice.first[group + 1]), used)
+        chance = np.exp(lattice.log_chance[options])
+        summed = np.cumsum(chance)
+        choice = min(int(np.searchsorted(summed, rng.random() * summed[-1], side="right")), len(options) - 1)
+        rest = float(np.delete(chance, choice).sum())
+        tail = [int(options[choice])]
+        while (group := lattice.group[lattice.target[tail[-1]]]) >= 0:
+            tail.append(int(taken(lattice, group, rng.random())))
+        edges, bounds = draws[len(paths)]
+        word = int(np.searchsorted(begins, at, side="right"))
+        later = bounds[start + word : stop + 1]
+        begins = np.concatenate([begins[:word], later[:-1] - later[0] + at + len(tail)])
+        path = np.concatenate([path[:at], tail, edges[later[0] : later[-1]]])
+        values, reached = opened(path, at, spent, top, np.log(rest) if rest else -np.inf)
+        paths.append((path, float(reached[-1])))
+        nodes.append((path, begins, at, values, reached, used))
 
 
 def segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,33 +258,31 @@ def segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_c
     id is made from the text. The model reads the character ``▁`` as a space, so a text that holds
     it does not come back.
     """
-    model, lattice = plain_model(model_path), lattice_of(model_path)
+    plain_model(model_path)  # refuses a model whose pieces cross pre-tokens
+    vocabulary = vocabulary_of(model_path)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.col(text_col))).alias("seed"))
     schema = StructType([rows.schema["id"], *StructType.fromDDL("sample int, ids array<int>, log_prob double, inclusion double, round_trip boolean").fields])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_proto=model)
         for part in slices(batches, "text"):
             found, starts = pre_tokens(part["text"])
-            encoded = processor.encode(found.dictionary.to_pylist(), num_threads=1)
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())
+            lattice = lattice_of(found.dictionary, vocabulary)
             index = found.indices.to_numpy()
-            ids = flat[gather((np.cumsum(sizes) - sizes)[index], sizes[index])]
-            ends = np.concatenate([[0], np.cumsum(sizes[index])])[np.append(starts, len(index))]
+            ends = np.append(starts, len(index))
+            seeds = pc.fill_null(part["seed"], 0).to_numpy().view(np.uint64)
+            word = mix(np.repeat(seeds, np.diff(ends)) + np.arange(len(index), dtype=np.uint64) - np.repeat(starts, np.diff(ends)).astype(np.uint64))
+            draws = [draw(lattice, index, mix(word + np.uint64(n))) for n in range(samples)]
             data, offsets = raw(part["text"])
             owner, number, lists, logs, scores, same = [], [], [], [], [], []
-            for i, seed in enumerate(part["seed"].to_pylist()):
+            for i, seed in enumerate(seeds.tolist()):
                 text = data[offsets[i] : offsets[i + 1]].tobytes()
-                own = ids[ends[i] : ends[i + 1]] if text else ids[:0]
-                paths, left_out = sampled_paths(own, lattice, np.random.Generator(np.random.SFC64(seed & (1 << 63) - 1)), samples)
-                for n, (choice, log_prob, _) in enumerate(paths):
-                    pieces_ = segmentation(own, choice, lattice)
-                    owner.append(i), number.append(n + 1), lists.append(pieces_), logs.append(log_prob)
+                rng = np.random.Generator(np.random.SFC64(seed))
+                paths, left_out = sampled_paths(lattice, draws, ends[i], ends[i + 1] if text else ends[i], rng)
+                for n, (path, log_prob) in enumerate(paths):
+                    ids = lattice.piece[path].astype(np.int32)
+                    owner.append(i), number.append(n + 1), lists.append(ids), logs.append(log_prob)
                     scores.append(-np.expm1(-np.exp(min(log_prob - left_out, 700.0))))
-                    same.append(decode(pieces_, lattice) == text)
+                    same.append(decode(ids, vocabulary) == text)
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             arrays = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(lists)))
             columns = [part["id"].take(pa.array(owner)), pa.array(number, pa.int32()), arrays, pa.array(logs), pa.array(scores), pa.array(same)]

@@ -14,7 +14,7 @@ from logferry.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from logferry.llm.language_id import detect, document_languages, keep_known_languages, learn
 from logferry.llm.line_dedup import drop_repeated_lines
 from logferry.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from logferry.llm.segmentations import default_model, draw, lattice_of, sampled_paths, segmentations
+from logferry.llm.segmentations import default_model, draw, lattice_of, sampled_paths, segmentations, vocabulary_of
 from logferry.llm.text import shingles, similarity
 from logferry.llm.token_counts import token_counts
 from logferry.llm.toxicity import document_toxicity, toxicity
@@ -129,15 +129,33 @@ def test_segmentations_differ_and_decode(odd):
     assert [r.ids for r in rows if r.doc_id == 0] == [[]]
 
 
+def test_every_segmentation_of_a_text_can_be_sampled(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=default_model())
+    number = {model.id_to_piece(i): i for i in range(model.get_piece_size())}
+
+    def ways(text):
+        return [[number[text[:k]], *rest] for k in range(1, len(text) + 1) if text[:k] in number for rest in ways(text[k:])] if text else [[]]
+
+    expected = {tuple(a + b) for a in ways("▁there") for b in ways("▁is")}
+    assert max(map(len, expected)) == 9
+    rows = segmentations(spark.createDataFrame([(1, "there is")], "doc_id long, text string"), default_model(), 1000).collect()
+    assert len(rows) == len(expected) and {tuple(r.ids) for r in rows} == expected
+    assert abs(sum(np.exp(r.log_prob) for r in rows) - 1) < 1e-9
+    assert all(r.inclusion == 1 for r in rows)
+
+
 def test_inclusion_scores_weigh_samples_back_to_one():
-    lattice = lattice_of(default_model())
-    ids = np.array([616, 297])
+    lattice = lattice_of(pa.array([" the", " cat"]), vocabulary_of(default_model()))
     total, runs = 0.0, 3000
     for seed in range(runs):
-        paths, left_out = sampled_paths(ids, lattice, np.random.default_rng(seed), 2)
-        total += sum(np.exp(p) / -np.expm1(-np.exp(p - left_out)) for _, p, _ in paths)
+        rng = np.random.default_rng(seed)
+        draws = [draw(lattice, np.arange(2), rng.integers(0, 1 << 63, 2).astype(np.uint64)) for _ in range(2)]
+        paths, left_out = sampled_paths(lattice, draws, 0, 2, rng)
+        total += sum(np.exp(p) / -np.expm1(-np.exp(p - left_out)) for _, p in paths)
     assert abs(total / runs - 1) < 0.03
-    assert (draw(np.zeros(0, np.int64), lattice, np.random.default_rng(0))).size == 0
+    assert draw(lattice, np.zeros(0, np.int64), np.zeros(0, np.uint64))[0].size == 0
 
 
 def test_languages_of_held_out_documents(spark, sf001):
