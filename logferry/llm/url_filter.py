@@ -2,8 +2,9 @@
 
 The paths of a host form a tree of segments. A segment value that is rare at its depth is
 replaced by a wildcard, which leaves a few templates a host. A branch whose share of known bad
-pages does not differ from that of all its siblings is merged with them. Each template is then
-judged by its share of bad pages among the known ones, smoothed towards that of the whole table.
+pages does not differ from that of all its siblings is merged with them, if it has enough known
+pages to tell; any other stays apart. Each template is then judged by its share of bad pages among
+the known ones, smoothed towards that of the whole table.
 
 Everything is DataFrame operations: counts are aggregated before they are joined, so one host may
 hold most of the pages.
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from logferry.llm.tables import stored, table
 
-#: Segments that a template keeps; deeper ones are one wildcard.
-DEPTH = 4
 #: A segment is no wildcard if at least this share of a host's pages, and two pages, have it at its depth.
 COMMON = 0.02
 #: Deviation from the siblings' share of bad pages, in standard deviations, that keeps a branch apart.
@@ -68,16 +67,26 @@ def fitting_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (``host``, ``path``) with ``template``, the path's segments with rare ones as ``*``."""
-    segments = F.slice(F.split("path", "/"), 2, DEPTH)
-    counted = pages.select("host", F.posexplode(segments).alias("depth", "segment")).groupBy("host", "depth", "segment").count()
+def with_common(pages: DataFrame, parts: Column, name: str) -> DataFrame:
+    """``pages`` with ``common``, those of the array ``parts`` that enough pages of the host have."""
+    counted = pages.select("host", F.explode(parts).alias("part")).groupBy("host", "part").count()
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     common = counted.where("count > 1").join(totals, "host").where(F.col("count") >= COMMON * F.col("pages"))
     # At most fifty values a depth are common, so the list of a host is short.
-    known = stored(common.groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("common")), "common-segments")
-    named = F.transform(segments, lambda s, i: F.when(F.array_contains("common", F.concat_ws("/", i, s)), s).otherwise("*"))
-    return pages.join(known, "host", "left").withColumn("template", F.concat_ws("/", F.coalesce(named, F.array()))).drop("common")
+    return pages.join(stored(common.groupBy("host").agg(F.collect_set("part").alias("common")), name), "host", "left")
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``pages`` (``host``, ``path``) with ``template``, the path's segments with rare ones as ``*``.
+
+    A segment is rare if few pages have it at its depth, or few of those with the same template before it.
+    """
+    pages = pages.withColumn("segments", F.expr("slice(split(path, '/'), 2, greatest(size(split(path, '/')) - 1, 0))"))
+    pages = with_common(pages, F.expr("transform(segments, (s, i) -> concat_ws('/', i, s))"), "common-segments")
+    pages = pages.withColumn("segments", F.expr("transform(segments, (s, i) -> if(array_contains(common, concat_ws('/', i, s)), s, '*'))")).drop("common")
+    pages = with_common(pages, F.expr("transform(segments, (s, i) -> concat_ws('/', slice(segments, 1, i + 1)))"), "common-branches")
+    kept = F.expr("transform(segments, (s, i) -> if(array_contains(common, concat_ws('/', slice(segments, 1, i + 1))), s, '*'))")
+    return pages.withColumn("template", F.concat_ws("/", kept)).drop("common", "segments")
 
 
 def judged_templates(pages: DataFrame) -> DataFrame:
@@ -87,8 +96,14 @@ def judged_templates(pages: DataFrame) -> DataFrame:
     branches = counts.withColumn("parent", parent)
     pooled = stored(branches.groupBy("host", "parent").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad")), "sibling-counts")
     share = F.col("all_bad") / F.greatest("all_known", F.lit(1))
-    deviation = F.abs(F.col("bad") - F.col("known") * share) / F.sqrt(F.col("known") * share * (1 - share) + 0.25)
-    branches = branches.join(pooled, ["host", "parent"]).withColumn("branch", F.when(deviation < DISTINCT, F.col("parent")).otherwise(F.col("template")))
+    spread = F.sqrt(F.col("known") * share * (1 - share) + 0.25)
+    deviation = F.abs(F.col("bad") - F.col("known") * share) / spread
+    # Known pages are enough if they would stand out were they all bad or all good.
+    enough = F.col("known") * F.greatest(share, 1 - share) / spread >= DISTINCT
+    alike = enough & (deviation < DISTINCT)
+    # A template of wildcards may have the name of its siblings' parent without being merged into it.
+    branch = F.struct(alike.alias("merged"), F.when(alike, F.col("parent")).otherwise(F.col("template")).alias("name"))
+    branches = branches.join(pooled, ["host", "parent"]).withColumn("branch", branch)
     merged = branches.groupBy("host", "branch").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
     everywhere = counts.agg(F.sum("known").alias("known"), F.sum("bad").alias("bad")).first()
     prior = (everywhere.bad or 0) / max(1, everywhere.known or 0)

@@ -51,3 +51,17 @@ def test_templates_of_known_bad_pages_are_blocked(spark):
     verdicts = {(r.template.split("/")[0], r.verdict) for r in found.collect()}
     assert verdicts == {("shop", "block"), ("news", "allow")}
     assert len(RULES) == 5
+
+
+def test_branches_without_known_pages_do_not_take_over_their_siblings_share(spark):
+    urls = [f"http://a.net/{lang}/{i}" for lang in ("de", "en", "es") for i in range(40)] + [f"http://a.net/{i}/x" for i in range(3)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [Rule("block", "a.net", "/de/1")])
+    verdicts = {(r.path.split("/")[1], r.verdict) for r in found.where("rule IS NULL").collect()}
+    assert verdicts == {("de", "block"), *((x, "allow") for x in ("en", "es", "0", "1", "2"))}
+
+
+def test_templates_tell_deep_paths_apart(spark):
+    urls = [f"http://a.net/a/b/c/d/{kind}/{i}" for kind in ("shop", "news") for i in range(40)]
+    rules = [Rule("block", "a.net", "/a/b/c/d/shop/1"), Rule("allow", "a.net", "/a/b/c/d/news/1")]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule IS NULL")
+    assert {(r.path.split("/")[5], r.verdict) for r in found.collect()} == {("shop", "block"), ("news", "allow")}
