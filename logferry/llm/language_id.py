@@ -165,14 +165,15 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float = SWITCH_P
 
 
 def detect(rows: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``rows`` with ``lang_pred``, ``score`` and ``spans``.
+    """``rows`` with ``lang_pred``, ``score``, ``certainty`` and ``spans``.
 
     ``score`` is the share of letter-bearing text in spans of ``lang_pred``, lowered by how close
-    another language came. ``spans`` lists language, first word and number of words. A text that
-    is null or has no letter is ``und`` with score 0 and no spans; so is any text if nothing was
+    another language came. ``certainty`` is the mean chance, by letters, that a span is in its language,
+    whichever that is. ``spans`` lists language, first word and number of words. A text that
+    is null or has no letter is ``und`` with score and certainty 0 and no spans; so is any text if nothing was
     learned. Equal sums go to the first label by name.
     """
-    schema = StructType(rows.schema.fields + StructType.fromDDL("lang_pred string, score double, spans array<struct<lang: string, start: int, words: int>>").fields)
+    schema = StructType(rows.schema.fields + StructType.fromDDL("lang_pred string, score double, certainty double, spans array<struct<lang: string, start: int, words: int>>").fields)
     column = rows.columns.index(text_col)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,18 +192,31 @@ def detect(rows: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
             sums = np.stack([np.bincount(owner, scores[codes, k], n) for k in range(scores.shape[1])], axis=1)
             margin = np.sort(sums, axis=1)[:, -1] - (np.sort(sums, axis=1)[:, -2] if kinds > 1 else 0)
             score = np.where(found > 0, weight.max(axis=1) / np.maximum(found, 1), 0) / (1 + np.exp(-np.clip(margin, 0, 50)))
+            certainty = np.zeros(n)
+            if len(path):
+                at = np.flatnonzero(changes(path, starts))
+                each = np.add.reduceat(scores[codes].astype(np.float64), at, axis=0)
+                own = each[np.arange(len(at)), path[at]]
+                chance = 1 / np.exp(np.clip(each - own[:, None], -700, 700)).sum(axis=1)
+                certainty = np.bincount(owner[at], chance * np.add.reduceat(letters, at), n) / np.maximum(found, 1)
             names = pa.array([*model.labels, UNDETERMINED], pa.string())
             predicted = names.take(pa.array(np.where(found > 0, best, kinds)))
-            yield pa.RecordBatch.from_arrays([*part.columns, predicted, pa.array(score), spans(path, starts, names, found > 0)], schema.names)
+            yield pa.RecordBatch.from_arrays([*part.columns, predicted, pa.array(score), pa.array(certainty), spans(path, starts, names, found > 0)], schema.names)
 
     return rows.mapInArrow(label, schema)
 
 
-def spans(path: np.ndarray, starts: np.ndarray, names: pa.Array, known: np.ndarray) -> pa.Array:
-    """Runs of one language within each text that is ``known``."""
+def changes(path: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each word begins a text or has another language than the one before."""
     new = np.ones(len(path), bool)
     new[1:] = path[1:] != path[:-1]
     new[starts[:-1][np.diff(starts) > 0]] = True
+    return new
+
+
+def spans(path: np.ndarray, starts: np.ndarray, names: pa.Array, known: np.ndarray) -> pa.Array:
+    """Runs of one language within each text that is ``known``."""
+    new = changes(path, starts)
     new &= np.repeat(known, np.diff(starts))
     at = np.flatnonzero(new)
     owner = np.searchsorted(starts, at, side="right") - 1
@@ -226,10 +240,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least: float = 0.4) -> DataFrame:
-    """``docs`` without texts in no certain language: those ``und`` or scored below ``least``."""
+    """``docs`` without texts in no certain language: those ``und`` or of a certainty below ``least``.
+
+    A text in several languages stays if each of them is sure.
+    """
     names = [f"c{i}" for i in range(len(docs.columns))]
     plain = docs.toDF(*names)
     id_name, text, lang = (names[docs.columns.index(c)] for c in (id_col, text_col, lang_col))
     model = learn(plain.where(fold(id_name, 5) != 0), text, lang)
-    kept = detect(plain, model, text).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    kept = detect(plain, model, text).where((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= least))
     return kept.select(*names).toDF(*docs.columns)

@@ -174,6 +174,17 @@ def test_mixed_and_letterless_texts(spark, odd):
     assert keep_known_languages(odd.selectExpr("*", "'en' AS lang")).count() < odd.count()
 
 
+def test_texts_in_three_languages_are_kept(spark):
+    parts = {
+        "en": "the quick brown fox and the lazy dog with that thing ",
+        "de": "der schnelle fuchs und die katze nicht mit dem hund ",
+        "fr": "le renard rapide et les chiens paresseux dans une maison ",
+    }
+    rows = [(f"{i}", text * 3, lang) for lang, text in parts.items() for i in range(9)] + [("mixed", "".join(x * 3 for x in parts.values()), None)]
+    frame = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    assert "mixed" in {r.doc_id for r in keep_known_languages(frame).collect()}
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     scores = document_toxicity(spark, sf001).where("held_out")
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).where("toxic IS NOT NULL")
