@@ -3,9 +3,10 @@
 Every piece of text belongs to the path of tags from the root to it. Long, punctuated texts under
 one path speak for an article, short ones between many tags for navigation. For each path of a page
 the mean text length and the punctuation are measured, smoothed over neighbouring paths in page
-order and fused into one ratio; paths above a threshold are content. What tags and class names say
-about a part of the page (an article, a menu, an advert) is fused in as a prior, which decides
-where a page is too short for statistics.
+order and fused into one ratio; paths above a threshold are content. A tag that marks an article
+raises the ratio by a limited bonus, so that text outside it can be content too; what tags and class
+names mark as beside the article (a menu, an advert) is none. Short texts between content of the same
+container, and headings before it, belong to it.
 """
 
 from __future__ import annotations
@@ -46,17 +47,21 @@ BESIDE = re.compile(
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 #: Mean text length of a path, in characters, that gives it a ratio of about 1, and the ratio that content needs.
 TYPICAL_LENGTH, THRESHOLD = 80.0, 0.5
+#: What an article's tag adds to the ratio.
+ARTICLE_BONUS = 0.3
+HEADING = re.compile(r"(?:^|/)h[1-6]$")
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, str]]:
-    """Text blocks of a page in order: tag path, prior (1 article, -1 beside it, 0 unknown), text.
+def blocks(html: str) -> Iterator[tuple[str, int, tuple[int, ...], str]]:
+    """Text blocks of a page in order: tag path, prior (1 article, -1 beside it, 0 unknown), the
+    numbers of the path's elements, text.
 
     Tags need not be closed or nested well: an end tag closes everything since its start tag, an
     end tag without a start is ignored, and a paragraph ends at the next block.
     """
-    stack: list[tuple[str, int]] = []  # tag and prior of what it holds; -2 is never text
+    stack: list[tuple[str, int, int]] = []  # tag, prior of what it holds (-2 is never text), where it starts
     held: list[str] = []
-    where, at = ("", 0), 0
+    where, at = ("", 0, ()), 0
     length = len(html)
 
     def close():
@@ -70,7 +75,8 @@ def blocks(html: str) -> Iterator[tuple[str, int, str]]:
         prior = stack[-1][1] if stack else 0
         if text and prior != -2:
             if not held:
-                where = ("/".join(tag for tag, _ in stack if tag not in INLINE), prior)
+                around = [(tag, begin) for tag, _, begin in stack if tag not in INLINE]
+                where = ("/".join(tag for tag, _ in around), prior, tuple(begin for _, begin in around))
             held.append(text)
         if match is None:
             break
@@ -93,9 +99,9 @@ def blocks(html: str) -> Iterator[tuple[str, int, str]]:
             continue
         if name in VOID:
             continue
-        if block and stack and "p" in (tag for tag, _ in stack):
+        if block and stack and "p" in (tag for tag, *_ in stack):
             # A block inside a paragraph means that the paragraph was left open.
-            del stack[next(i for i, (tag, _) in enumerate(stack) if tag == "p") :]
+            del stack[next(i for i, (tag, *_) in enumerate(stack) if tag == "p") :]
         outer = stack[-1][1] if stack else 0
         named = " ".join(a or b or c for a, b, c in NAMED.findall(match[3]))
         if outer == -2 or name in SILENT or re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", match[3]):
@@ -108,7 +114,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, str]]:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else length
             continue
-        stack.append((name, prior))
+        stack.append((name, prior, match.start()))
     if held and (done := close()):
         yield *where, done
 
@@ -117,7 +123,7 @@ def main_text(html: str | None) -> str:
     """Content blocks of a page joined by line breaks."""
     found = list(blocks(html or ""))
     sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, prior, text in found:
+    for path, prior, _, text in found:
         for i, value in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
             sums[path, prior][i] += value
     paths = list(sums)
@@ -126,11 +132,21 @@ def main_text(html: str | None) -> str:
     fused = {}
     for i, path in enumerate(paths):
         near = ratio[max(0, i - 1) : i + 2]
-        fused[path] = min(0.99, 0.5 * ratio[i] + 0.5 * sum(near) / len(near)) + path[1]
-    # A page that marks its article needs no guess outside it; of one without long texts the best path counts.
-    best = max(fused.values(), default=0.0)
-    least = 1.0 if best >= 1 else max(0.0, min(THRESHOLD, best))
-    return "\n".join(text for path, prior, text in found if fused[path, prior] >= least)
+        fused[path] = 0.5 * ratio[i] + 0.5 * sum(near) / len(near) + ARTICLE_BONUS * path[1] if path[1] >= 0 else -1.0
+    # Of a page without long texts the best path counts.
+    least = max(0.0, min(THRESHOLD, max(fused.values(), default=0.0)))
+    content = [fused[path, prior] >= least for path, prior, _, _ in found]
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for i, (_, _, elements, _) in enumerate(found):
+        if content[i] and len(elements) > 1:
+            first.setdefault(elements[-2], i)
+            last[elements[-2]] = i
+    for i, (path, prior, elements, _) in enumerate(found):
+        if not content[i] and prior >= 0:
+            heading = HEADING.search(path)
+            content[i] = any(i < last[x] and (heading or i > first[x]) for x in elements if x in last)
+    return "\n".join(text for (*_, text), kept in zip(found, content) if kept)
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

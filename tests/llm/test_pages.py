@@ -20,6 +20,19 @@ def test_page_without_article_uses_ratios():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_text_outside_a_teaser_article_is_kept():
+    text = "A sentence of some length, with commas, that reads like the text of an article. " * 3
+    found = main_text(f"<article><p>Read this.</p></article><div><p>{text}</p><p>{text}</p></div><ul><li>a</li><li>b</li></ul>")
+    assert found.count(text.strip()) == 2 and not found.endswith("b")
+
+
+def test_short_texts_of_an_unmarked_article_are_kept():
+    text = "A sentence of some length, with commas, that reads like the text of an article. " * 3
+    menu = "<ul><li><a href='/'>Home</a></li><li>News</li></ul>"
+    found = main_text(f"{menu}<div><h2>A heading of a text</h2><p>{text}</p><ul><li>one</li><li>two</li></ul><h3>More</h3><p>{text}</p></div>{menu}")
+    assert found.split("\n") == ["A heading of a text", text.strip(), "one", "two", "More", text.strip()]
+
+
 def test_null_pages_have_empty_text(spark):
     frame = spark.createDataFrame([(1, None), (2, PAGE)], "page_id long, html string")
     assert [(r.page_id, r.n_chars) for r in with_main_text(frame).orderBy("page_id").collect()] == [(1, 0), (2, len(main_text(PAGE)))]
