@@ -1,12 +1,11 @@
-"""Benchmark items in documents: SimHash of item-sized windows, blocks of bits, exact check.
+"""Benchmark items in documents: item-sized windows that share runs of five words with an item.
 
 A leaked item shares a run of five words with the document, so only windows that line up such a
 run with its place in the item are looked at; any other window would fail the final check. The
-longest word of a run leads to it, so that most words of a document cost one lookup. Each window
-gets a 64-bit SimHash of its words. Two fingerprints that differ in at most 15 bits agree in one
-of 16 blocks of 4 bits, so an equality join on the blocks finds every item within that radius.
-What it finds is checked exactly: the share of the item's five-word runs that the window holds,
-each weighted by how few items have it.
+longest word of a run leads to it, so that most words of a document cost one lookup. The runs of
+each window are joined to those of all items of its length, which gives exactly what is asked for:
+the share of the item's runs that the window holds, each weighted by how few items have it. No
+fingerprint stands between, as none of a fixed radius keeps every similar pair.
 
 All of it is DataFrame expressions; no Python runs on the executors.
 """
@@ -21,8 +20,6 @@ from logferry.llm.tables import stored, table
 from logferry.llm.text import BETWEEN_WORDS, SHINGLE_WORDS
 
 SIMILAR = 0.8
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
 #: Runs of words in the benchmark up to which they are sent to all executors (about 50 MB).
 SENT_RUNS = 1_000_000
 
@@ -36,29 +33,17 @@ def run_hashes(words: str) -> Column:
     return F.expr(f"transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), i -> xxhash64(slice({words}, i, {SHINGLE_WORDS})))")
 
 
-def simhash(words: str) -> Column:
-    """Each bit is the majority of that bit in the hashes of the words."""
-    bits = f"""aggregate(sequence(0, 63), 0L, (found, bit) -> found | shiftleft(
-        cast(2 * aggregate(hashes, 0L, (n, h) -> n + (shiftright(h, bit) & 1)) > size(hashes) AS bigint), bit))"""
-    return F.expr(f"aggregate(array(transform({words}, w -> xxhash64(w))), 0L, (x, hashes) -> {bits})")
-
-
-def blocks(fingerprint: str) -> Column:
-    """The number and value of each block of bits."""
-    return F.explode(F.expr(f"transform(sequence(0, {RADIUS}), b -> struct(b, shiftright({fingerprint}, b * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}))"))
-
-
 def prepared_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A row for every run of words of each item: ``item``, its ``n`` words and ``print``, the
-    run's ``place``, hash and ``weight``, its longest word ``key`` and where in the run that is.
+    """A row for every run of words of each item: ``item``, its ``n`` words, the run's
+    ``place``, hash and ``weight``, its longest word ``key`` and where in the run that is.
 
     Items under five words drop out.
     """
     items = benchmark.select(F.col(id_col).alias("item"), word_array(F.col(text_col)).alias("words")).where(f"size(words) >= {SHINGLE_WORDS}")
-    items = stored(items.dropDuplicates().withColumn("print", simhash("words")).withColumn("n", F.size("words")), "items")
-    runs = items.select("item", "n", "print", "words", F.posexplode(run_hashes("words")).alias("place", "run"))
+    items = stored(items.dropDuplicates().withColumn("n", F.size("words")), "items")
+    runs = items.select("item", "n", "words", F.posexplode(run_hashes("words")).alias("place", "run"))
     longest = F.expr(f"array_max(transform(slice(words, place + 1, {SHINGLE_WORDS}), (w, i) -> struct(length(w) AS size, w AS key, i AS shift)))")
-    runs = stored(runs.withColumn("longest", longest).select("item", "n", "print", "place", "run", "longest.key", "longest.shift"), "item-runs")
+    runs = stored(runs.withColumn("longest", longest).select("item", "n", "place", "run", "longest.key", "longest.shift"), "item-runs")
     weights = runs.groupBy("run").agg((1 / F.count_distinct("item")).alias("weight"))
     return stored(runs.join(weights, "run"), "weighted-runs")
 
@@ -72,24 +57,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     runs = prepared_items(benchmark, "item_id", "text")
     places = runs.select("key", "shift", "run", "place", "n").distinct()
-    places = F.broadcast(places) if runs.count() <= SENT_RUNS else places
+    few = runs.count() <= SENT_RUNS
+    places = F.broadcast(places) if few else places
     cut = docs.select("row", word_array(F.col("text")).alias("words"))
     # The outer form keeps Spark from cutting every text once more to test for empty ones.
     hits = cut.select("row", "words", F.posexplode_outer("words").alias("at", "key")).join(places, "key")
     hits = hits.where(f"at >= shift AND run = xxhash64(slice(words, at - shift + 1, {SHINGLE_WORDS}))")
     start = F.expr("greatest(0, least(at - shift - place, size(words) - n))")
     windows = hits.select("row", "n", "words", start.alias("start")).select("row", "n", "start", F.expr("slice(words, start + 1, n)").alias("window"))
-    windows = stored(windows.dropDuplicates(["row", "n", "start"]).withColumn("window_print", simhash("window")).withColumn("held", run_hashes("window")), "windows")
-
-    items = runs.groupBy("item", "n", "print").agg(F.collect_set(F.struct("run", "weight")).alias("runs"))
-    items = stored(items, "items-with-runs")
-    found = windows.select("row", "n", "start", "held", "window_print", blocks("window_print").alias("block")).join(
-        items.select("item", "n", "print", "runs", blocks("print").alias("block")), ["n", "block"]
-    )
-    found = found.where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS).dropDuplicates(["row", "n", "start", "item"])
-    total = "aggregate(runs, 0D, (s, r) -> s + r.weight)"
-    shared = "aggregate(runs, 0D, (s, r) -> s + if(array_contains(held, r.run), r.weight, 0D))"
-    found = found.withColumn("similarity", F.expr(f"{shared} / {total}")).where(F.col("similarity") >= SIMILAR)
+    windows = stored(windows.dropDuplicates(["row", "n", "start"]).select("row", "n", "start", F.array_distinct(run_hashes("window")).alias("held")), "windows")
+
+    owned = runs.select("item", "n", "run", "weight").distinct()
+    totals = owned.groupBy("item").agg(F.sum("weight").alias("total"))
+    owned = stored(owned.join(totals, "item"), "items-with-runs")
+    owned = F.broadcast(owned) if few else owned
+    found = windows.select("row", "n", "start", F.explode("held").alias("run")).join(owned, ["n", "run"])
+    found = found.groupBy("row", "n", "start", "item").agg(F.sum("weight").alias("shared"), F.first("total").alias("total"))
+    # Rounded, as sums differ in their last digits by the order of the runs.
+    found = found.withColumn("similarity", F.round(F.col("shared") / F.col("total"), 12)).where(F.col("similarity") >= SIMILAR)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n")).alias("best")
     found = found.groupBy("row", "item").agg(best)
     return found.select("row", F.col("item").alias("item_id"), "best.similarity", (-F.col("best.before")).alias("start"), F.col("best.n").alias("n_words"))

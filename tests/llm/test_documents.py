@@ -120,6 +120,15 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert sorted(r.doc_id for r in without_leaks(frame, bench).collect()) == [3, 4, 5, 90]
 
 
+def test_benchmark_items_with_replaced_ends_are_found(spark):
+    items = [passage(1000 + i, 40) for i in range(300)]
+    # 29 of 36 runs of five words are left, which is just above 0.8.
+    docs = [passage(5000 + i, 20) + item[:33] + passage(9000 + i, 27) for i, item in enumerate(items)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "row long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert sorted((r.row, r.item_id, r.start) for r in leaks(frame, bench).collect()) == [(i, i, 20) for i in range(300)]
+
+
 def test_segmentations_differ_and_decode(odd):
     rows = segmentations(odd.distinct(), default_model(), 3).collect()
     # The model reads the mark in text 6 as a space, so that text alone cannot come back.
