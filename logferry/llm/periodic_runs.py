@@ -19,10 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logferry.llm.text import pieces, raw, slices
+from logferry.llm.text import slices, spaced_words
 
 MIN_WORDS = 12
-IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -192,22 +191,9 @@ def runs(text: np.ndarray, starts: np.ndarray, min_words: int = MIN_WORDS) -> tu
     return low[order], high[order], period[order]
 
 
-def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words between ASCII white space of all texts, and where each text starts among them."""
-    data, offsets = raw(texts)
-    solid = ~IS_SPACE[data]
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1]
-    texts_at = offsets[:-1][np.diff(offsets) > 0]
-    begins[texts_at] = solid[texts_at]
-    at = np.flatnonzero(begins)
-    count = np.concatenate([[0], np.cumsum(solid)])
-    return pieces(data[solid], np.concatenate([count[at], count[-1:]])), np.searchsorted(at, offsets)
-
-
 def find_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", max_rows=1 << 14):
-        words, offsets = words_of(part["text"])
+        words, offsets = spaced_words(part["text"])
         codes, n = words.indices.to_numpy(), part.num_rows
         ends = len(words.dictionary) + np.arange(n)
         text = np.insert(codes.astype(np.int64), offsets[1:], ends)

@@ -16,6 +16,7 @@ import xxhash
 #: Everything between words: runs of characters that are no letter, mark or number.
 BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 SHINGLE_WORDS = 5
+IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20, max_rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -66,6 +67,19 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, codes, before[np.searchsorted(ends, offsets, side="right")]
 
 
+def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts, and where each text starts among them."""
+    data, offsets = raw(texts)
+    solid = ~IS_SPACE[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    texts_at = offsets[:-1][np.diff(offsets) > 0]
+    begins[texts_at] = solid[texts_at]
+    at = np.flatnonzero(begins)
+    count = np.concatenate([[0], np.cumsum(solid)])
+    return pieces(data[solid], np.concatenate([count[at], count[-1:]])), np.searchsorted(at, offsets)
+
+
 def hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same on every machine."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_pylist()), np.uint64, len(strings))

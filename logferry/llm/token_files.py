@@ -3,7 +3,7 @@
 Documents are ordered by id over the whole table, and each range of ids becomes one shard: an
 Arrow file of sequences and one that says where its documents lie. The ids of a shard's documents
 follow each other without gaps, cut into rows of ``sequence_length`` ids (fixed-size lists) with a
-mask that is 0 only behind the last document. All batches but the last hold the same number of
+mask that is false only behind the last document. All batches but the last hold the same number of
 rows, so the place of any token is known without a search, and a memory-mapped file gives its ids
 and masks without copying them.
 """
@@ -19,21 +19,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logferry.files import open_path, qualified
 from logferry.llm.tables import stored, table
-from logferry.llm.text import pieces, raw, slices
+from logferry.llm.text import slices, spaced_words
 from logferry.workspace import run_dir
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 KNOWN_IDS = 8_000_000
 SHARD = "shard int, tokens string, documents string, n_documents long, n_tokens long"
-IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+MARK = "\x01"
 
 
 class Encoder:
@@ -48,40 +47,44 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer, self.end_id = Tokenizer.from_str(model), end_id
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.ids, self.bounds = {None: 0}, array("I", [self.end_id]), array("q", [0, 1])
 
-    def _places(self, words: list[str]) -> np.ndarray:
-        """Where each word is among the known ones, after learning the others."""
-        if len(self.ids) > KNOWN_IDS:
-            self._forget()
-        unknown = list({w for w in words if w not in self.known})
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.known[word] = len(self.known)
-            self.ids.extend(found.ids)
-            self.bounds.append(len(self.ids))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def _learn(self, words: list[str]) -> None:
+        """Encode words many at a time, with a mark between them that none of them holds."""
+        together = [w for w in words if MARK not in w]
+        groups = [f" {MARK} ".join([*together[i : i + 500], ""]) for i in range(0, len(together), 500)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
+        marks = ids == self.mark
+        self._add(together, ids[~marks], np.flatnonzero(marks) - np.arange(len(together)))
+        for word in set(words).difference(together):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self._add([word], np.array(ids, np.uint32), np.array([len(ids)]))
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.bounds.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids start."""
-        data, offsets = raw(texts)
-        space = IS_SPACE[data]
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = space[:-1] & ~space[1:]
-        cut[offsets] = True
-        at = np.flatnonzero(cut)
-        words = pieces(data, at)
-        places = self._places(pc.ascii_trim_whitespace(words.dictionary).to_pylist())[words.indices.to_numpy()]
+        words, starts = spaced_words(texts)
+        distinct = words.dictionary.to_pylist()
+        if len(self.ids) > KNOWN_IDS:
+            self._forget()
+        self._learn([w for w in distinct if w not in self.known])
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         # The end of a text counts as one more word behind its last; it is the first known one.
-        ends = np.searchsorted(at, offsets[1:])
-        places = np.insert(places, ends, 0)
+        places = np.insert(places, starts[1:], 0)
         bounds = np.array(self.bounds)
         lengths = np.diff(bounds)[places]
         total = np.concatenate([[0], np.cumsum(lengths)])
         picked = np.repeat(bounds[places] - total[:-1], lengths) + np.arange(total[-1])
-        return np.array(self.ids)[picked], np.concatenate([[0], total[ends + np.arange(1, len(ends) + 1)]])
+        return np.array(self.ids)[picked], total[starts + np.arange(len(starts))]
 
 
 class SequenceWriter:
@@ -89,7 +92,7 @@ class SequenceWriter:
 
     def __init__(self, sink, id_type: pa.DataType, length: int):
         self.length, self.id_type, self.pending, self.waiting = length, id_type, [], 0
-        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.out = pa.ipc.new_file(sink, self.schema)
 
     def write(self, ids: np.ndarray) -> None:
@@ -106,7 +109,7 @@ class SequenceWriter:
     def _batch(self, ids: np.ndarray, size: int) -> None:
         padded = np.zeros(size, self.id_type.to_pandas_dtype())
         padded[: len(ids)] = ids
-        mask = (np.arange(size) < len(ids)).astype(np.uint8)
+        mask = np.arange(size) < len(ids)
         rows = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
         self.out.write_batch(pa.RecordBatch.from_arrays(rows, schema=self.schema))
 
@@ -124,12 +127,11 @@ class TokenFile:
         self.file = pa.ipc.open_file(files.open_input_file(name))
         self.length = self.file.schema.field("ids").type.list_size
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of one row; views of the file's memory when it is a local file."""
         batch, row = divmod(number, SEQUENCES_PER_BATCH)
         rows = self.file.get_batch(batch)
-        here = slice(row * self.length, (row + 1) * self.length)
-        return tuple(rows.column(c).flatten().to_numpy()[here] for c in ("ids", "mask"))
+        return tuple(rows.column(c).flatten().slice(row * self.length, self.length) for c in ("ids", "mask"))
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop`` of the shard."""
