@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from logferry.functions.decode import decode_long, utf8_text
 from logferry.schemas import PROPERTIES
 
-NULL_POLICIES = ("fail", "skip", "empty")
+#: Fail the job, leave the record out, send an empty body, or give it to the reject table.
+NULL_POLICIES = ("fail", "skip", "empty", "route")
 
 
 def empty_properties() -> Column:
@@ -118,15 +119,16 @@ def long_records():
     return adapter
 
 
-def to_events(log: DataFrame, adapter=None, *, keep: tuple[str, ...] = ()) -> DataFrame:
+def to_events(log: DataFrame, adapter=None, *, keep: tuple[str, ...] = (), keep_nulls: bool = False) -> DataFrame:
     """Apply an adapter to every record: ``EVENT`` rows, one per input row.
 
     ``adapter`` returns ``(body, properties)`` column expressions for a log DataFrame; the
     default is :func:`value_only`. With ``on_null="skip"`` records whose value is null are
-    dropped before the adapter runs. ``keep`` names extra input columns to carry along.
+    dropped before the adapter runs, and with ``"route"`` the caller takes them apart; with
+    ``keep_nulls`` both stay, with a null body. ``keep`` names extra input columns to carry along.
     """
     adapter = adapter or value_only()
-    if getattr(adapter, "on_null", None) == "skip":
+    if not keep_nulls and getattr(adapter, "on_null", None) in ("skip", "route"):
         log = log.where(F.col("value").isNotNull())
     for condition, message in getattr(adapter, "guards", []):
         log = log.where(_required(condition, message))
@@ -156,6 +158,8 @@ def python_adapter(fn, columns=("key", "value", "topic", "partition", "offset"))
         bodies, props = list(bodies), [list((p or {}).items()) for p in props]
         if len(bodies) != len(batch) or len(props) != len(batch):
             raise ValueError("an adapter must return exactly one event per record")
+        if any(b is None for b in bodies):
+            raise ValueError("an adapter returned an event without a body")
         return pa.StructArray.from_arrays(
             [pa.array(bodies, type=pa.binary()), pa.array(props, type=pa.map_(pa.string(), pa.string()))],
             fields=list(arrow_type),

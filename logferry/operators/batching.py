@@ -316,6 +316,44 @@ def _seeded_pack(
     return ordered.mapInArrow(_pack_stream(limit, size_col, out_names, with_position), out_schema)
 
 
+def _pack_ordered(batches, size_col: str, limit_col: str):
+    """Next-fit over rows that come by log partition and offset, with one limit per partition."""
+    last, used, opened, carry = None, K.NO_BATCH, 0, (-2, 0)
+    for rb in batches:
+        topics, parts = rb.column("topic").dictionary_encode(), rb.column("partition").to_numpy(zero_copy_only=False)
+        codes = topics.indices.to_numpy(zero_copy_only=False)
+        sizes = rb.column(size_col).to_numpy(zero_copy_only=False).astype(np.int64)
+        limits = rb.column(limit_col).to_numpy(zero_copy_only=False)
+        numbers, places = np.zeros(rb.num_rows, np.int64), np.zeros(rb.num_rows, np.int32)
+        edges = np.flatnonzero((np.diff(codes) != 0) | (np.diff(parts) != 0)) + 1
+        for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), rb.num_rows]):
+            if start == stop:
+                continue
+            key = topics.dictionary[codes[start]].as_py(), int(parts[start])
+            if key != last:
+                last, used, opened, carry = key, K.NO_BATCH, 0, (-2, 0)
+            numbers[start:stop], used, opened = K.assign(sizes[start:stop], used, opened, int(limits[start]))
+            places[start:stop], *carry = _positions(numbers[start:stop], *carry)
+        added = [pa.array(numbers), pa.array(sizes > limits), pa.array(places)]
+        yield pa.RecordBatch.from_arrays([*rb.columns, *added], names=[*rb.schema.names, "batch_no", "oversize", "position"])
+
+
+def pack_in_place(events: DataFrame, *, size_col: str = "size_bytes", limit_col: str = "limit_bytes") -> DataFrame:
+    """Next-fit batches of events that already lie in order, without a shuffle.
+
+    Each log partition must be whole inside one task and sorted by offset, as a broker read
+    delivers it. Adds ``batch_no``, ``oversize`` and ``position`` (the 0-based place in the
+    batch). The limit is a column, equal for all events of a log partition.
+    """
+    added = [T.StructField("batch_no", T.LongType()), T.StructField("oversize", T.BooleanType()), T.StructField("position", T.IntegerType())]
+    return events.mapInArrow(lambda batches: _pack_ordered(batches, size_col, limit_col), T.StructType(events.schema.fields + added))
+
+
+def in_offset_order(events: DataFrame) -> DataFrame:
+    """Bring each log partition into one task, by offset: the layout of a broker read."""
+    return events.repartition(*_KEYS).sortWithinPartitions(*_KEYS, "offset")
+
+
 def next_fit_batches(
     events: DataFrame,
     limit: int = DEFAULT_MAX_EVENT_BYTES,

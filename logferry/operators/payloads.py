@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from logferry.functions.gzip import gunzip, gzip_compress, normalize_codec
 
 
-def compress_events(events: DataFrame, codec: str | None = "gzip", *, topics=None) -> DataFrame:
+def compress_events(events: DataFrame, codec: str | None = "gzip", *, topics=None, keep_nulls: bool = False) -> DataFrame:
     """Compress each body on its own (properties unchanged, no marker added).
 
     ``codec=None`` leaves the events as they are; unsupported codecs are rejected when the
     plan is built. With ``topics``, only events of those topics are compressed. A null body
-    fails the query: every event must have a body.
+    fails the query, as every event must have a body, unless ``keep_nulls`` leaves it null.
     """
     if normalize_codec(codec) is None:
         return events
     body = F.col("body")
-    guarded = F.when(body.isNull(), F.raise_error(F.lit("an event has a null body")).cast("binary")).otherwise(body)
+    guarded = body if keep_nulls else F.when(body.isNull(), F.raise_error(F.lit("an event has a null body")).cast("binary")).otherwise(body)
     if topics is None:
         return events.withColumn("body", gzip_compress(guarded))
     return events.withColumn(

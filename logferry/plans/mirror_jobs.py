@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logferry.functions.decode import is_long_bytes
 from logferry.operators import adapters as A
@@ -14,13 +15,15 @@ from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
 from logferry.plans.batching_jobs import next_fit_sql
 from logferry.plans.common import distinct_log, load_settings, log_table
+from logferry.schemas import EVENT
 from logferry.sinks.broker import to_broker_records
 from logferry.sinks.deliver import deliver
-from logferry.sinks.sender import FileBatchSender, SenderSink
+from logferry.sinks.sender import file_sink
 from logferry.sinks.table import TableSink
 from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
 from logferry.streaming.mirror import MirrorSpec, mirror, mirror_records
+from logferry.streaming.progress import ProgressTable
 from logferry.streaming.replay import stage_backlog
 from logferry.workspace import read_written, run_dir
 
@@ -29,12 +32,12 @@ COORD = ["topic", "partition", "offset"]
 MIRROR_GROUP = "mirror-prod"
 
 
-def _stream_log(spark, data_dir, topics, source: str | None = None, files_per_trigger: int | None = None):
+def stream_log(spark, data_dir, topics, source: str | None = None, files_per_trigger: int | None = None):
     path = source or table_path(data_dir, "log_records")
     return read_log(spark, topics=topics, path=path, streaming=True, max_files_per_trigger=files_per_trigger)
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -53,7 +56,7 @@ def run_mirror_stream(spark: SparkSession, data_dir: str, *, out: str | None = N
     """Drain the stored log through the streaming mirror of the enabled uncompressed topics."""
     out = out or run_dir(spark, "mirror_stream")
     topics, spec = _uncompressed_spec(spark, data_dir, out)
-    _drain(mirror(_stream_log(spark, data_dir, topics), spec, checkpoint=f"{out}/checkpoint", available_now=True))
+    drain(mirror(stream_log(spark, data_dir, topics), spec, checkpoint=f"{out}/checkpoint", available_now=True))
     return out
 
 
@@ -73,7 +76,7 @@ def mirror_stream_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
         sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
         codec="gzip", limits=s.limits(topics), on_oversize="route", carry_raw_bytes=True,
     )
-    _drain(mirror(_stream_log(spark, data_dir, topics), spec, checkpoint=f"{out}/checkpoint", available_now=True))
+    drain(mirror(stream_log(spark, data_dir, topics), spec, checkpoint=f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties", "raw_bytes", "epoch", "batch_no")
 
 
@@ -86,7 +89,7 @@ def _staged_mirror(spark, data_dir, out, *, max_offsets_per_trigger, interval=No
 
     def start(hook):
         return mirror(
-            _stream_log(spark, data_dir, topics, source=backlog, files_per_trigger=1),
+            stream_log(spark, data_dir, topics, source=backlog, files_per_trigger=1),
             spec,
             checkpoint=f"{out}/checkpoint",
             interval=interval,
@@ -96,10 +99,10 @@ def _staged_mirror(spark, data_dir, out, *, max_offsets_per_trigger, interval=No
 
     if restart:
         try:
-            _drain(start(after_sink_write))
+            drain(start(after_sink_write))
         except StreamingQueryException:
             pass
-        _drain(start(None))
+        drain(start(None))
     elif interval is not None:
         q = start(after_sink_write)
         try:
@@ -107,7 +110,7 @@ def _staged_mirror(spark, data_dir, out, *, max_offsets_per_trigger, interval=No
         finally:
             q.stop()
     else:
-        _drain(start(after_sink_write))
+        drain(start(after_sink_write))
     return n_slices
 
 
@@ -120,8 +123,9 @@ def publish_offset_ranges(spark: SparkSession, data_dir: str, *, max_offsets_per
 
 def commit_after_delivery(spark: SparkSession, data_dir: str, *, max_offsets_per_trigger: int = 2000) -> DataFrame:
     """Final recorded progress per partition, recorded only after each micro-batch's delivery."""
-    ranges = publish_offset_ranges(spark, data_dir, max_offsets_per_trigger=max_offsets_per_trigger)
-    return ranges.groupBy(*KEYS).agg(F.max("until_offset").alias("until_offset"), F.max("epoch").alias("epoch"))
+    out = run_dir(spark, "commit_after_delivery")
+    _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger)
+    return ProgressTable(f"{out}/progress").positions(spark)
 
 
 def micro_batches(spark: SparkSession, data_dir: str, *, interval: timedelta = timedelta(milliseconds=500), max_offsets_per_trigger: int = 2000) -> DataFrame:
@@ -191,7 +195,7 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
                 codec="gzip" if gz else None, compressed_topics=tuple(gz), limits=s.limits(plain + gz),
                 on_oversize="route",
             )
-            mirror_records(spec, taken, epoch=0)
+            mirror_records(spec, taken, epoch=spec.progress.next_epoch(spark))
         ranges = taken.groupBy(*KEYS).agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("n_records"),
@@ -211,21 +215,19 @@ def _value_events(spark, data_dir, topics):
 
 
 def deliver_batches(spark: SparkSession, data_dir: str, *, topics=("clickstream", "audit_log"), limit: int = 262144) -> DataFrame:
-    """Packed batches delivered partition-parallel to a table sink, each batch written whole by
-    one task in batch order; the sink read back."""
+    """Packed batches delivered partition-parallel to a table, one write per batch in batch order,
+    with retries of transient errors; the table read back."""
     out = run_dir(spark, "deliver_batches")
-    sink = TableSink(f"{out}/sink")
-    deliver(_value_events(spark, data_dir, topics), sink, limit=limit)
-    return sink.read(spark).select(*COORD, "batch_no", "position", "body")
+    deliver(_value_events(spark, data_dir, topics), file_sink(spark, f"{out}/sink", f"{out}/receipts"), limit=limit)
+    sent = T.StructType([*EVENT.fields[:4], T.StructField("batch_no", T.LongType()), T.StructField("position", T.IntegerType())])
+    return read_written(spark, f"{out}/sink", sent).select(*COORD, "batch_no", "position", "body")
 
 
 def sender_retry_delivery(spark: SparkSession, data_dir: str, *, topics=("clickstream", "audit_log"), limit: int = 262144) -> DataFrame:
     """Batches delivered through a user sender opened on each executor (here one Parquet file
     per batch), with transient errors retried up to 30 times; one receipt per batch."""
     out = run_dir(spark, "sender_retry_delivery")
-    folder = f"{out}/sent"
-    sink = SenderSink(lambda: FileBatchSender(folder), f"{out}/receipts")
-    return deliver(_value_events(spark, data_dir, topics), sink, limit=limit)
+    return deliver(_value_events(spark, data_dir, topics), file_sink(spark, f"{out}/sent", f"{out}/receipts"), limit=limit)
 
 
 def deliver_broker_records(spark: SparkSession, data_dir: str, *, topics=("clickstream", "payments.v2"), target: str = "mirror.all") -> DataFrame:
@@ -324,7 +326,7 @@ def drop_redeliveries_stream(spark: SparkSession, data_dir: str, *, horizon: str
         .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
         .trigger(availableNow=True).start()
     )
-    _drain(q)
+    drain(q)
     return spark.read.schema(HUB_EVENT).parquet(f"{out}/kept")
 
 
@@ -341,7 +343,7 @@ def throughput_with_watermark(spark: SparkSession, data_dir: str, *, delay: str
         .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
         .trigger(availableNow=True).start()
     )
-    _drain(q)
+    drain(q)
     return spark.read.parquet(f"{out}/windows")
 
 

@@ -2,7 +2,7 @@
 
 from logferry.sinks.broker import BrokerSink, broker_writer_options, to_broker_records, write_to_broker
 from logferry.sinks.deliver import deliver
-from logferry.sinks.sender import FileBatchSender, SenderSink, TransientSendError, deliver_with_sender
+from logferry.sinks.sender import FileBatchSender, SenderSink, TransientSendError, deliver_with_sender, file_sink
 from logferry.sinks.table import TableSink
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "broker_writer_options",
     "deliver",
     "deliver_with_sender",
+    "file_sink",
     "to_broker_records",
     "write_to_broker",
 ]

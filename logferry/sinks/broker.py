@@ -17,6 +17,9 @@ class BrokerSink:
     topic: str
     options: Mapping[str, str] | None = None
 
+    def write(self, events: DataFrame, epoch: int | None = None) -> None:
+        write_to_broker(to_broker_records(events, self.topic), self.brokers, self.options)
+
 
 def to_broker_records(events: DataFrame, target_topic: str) -> DataFrame:
     """Broker records for ``events``: the body as value, no key, each property as a header

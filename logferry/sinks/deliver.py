@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logferry.operators.batching import fail_on_oversize, send_groups, split_oversize
+from logferry.operators.batching import event_size, fail_on_oversize, send_groups, split_oversize
 from logferry.schemas import DEFAULT_MAX_EVENT_BYTES
-from logferry.sinks.broker import BrokerSink, to_broker_records, write_to_broker
-from logferry.sinks.sender import SenderSink, deliver_with_sender
-from logferry.sinks.table import TableSink
-
-COORD = ["topic", "partition", "offset"]
+from logferry.sinks.broker import BrokerSink
 
 
 def deliver(
@@ -22,22 +17,21 @@ def deliver(
     on_oversize: str = "fail",
     reject_path: str | None = None,
     epoch: int | None = None,
+    event_overhead: int = 0,
 ):
     """Pack ``events`` (``EVENT`` rows, one per coordinate) and deliver them to ``sink``.
 
-    Events are sized by their body, packed next-fit per source partition and laid out so that
-    every batch is sent whole by one task, in offset order. An event larger than ``limit`` fails
-    the delivery (``on_oversize="fail"``) or goes to ``reject_path`` (``"route"``). A broker
-    sink gets the events as records; its writer forms its own batches. Returns the receipts of
-    a sender sink, otherwise ``None``.
+    An event weighs its body, its properties and ``event_overhead``. Events are packed next-fit
+    per source partition and laid out so that every batch is sent whole by one task, in offset
+    order. An event larger than ``limit`` fails the delivery (``on_oversize="fail"``) or goes to
+    ``reject_path`` (``"route"``). A broker sink gets the events as records; its writer forms its
+    own batches. Returns the receipts of a sender sink, otherwise ``None``.
     """
     if isinstance(sink, BrokerSink):
-        write_to_broker(to_broker_records(events, sink.topic), sink.brokers, sink.options)
-        return None
+        return sink.write(events)
     if on_oversize not in ("fail", "route"):
         raise ValueError("on_oversize must be 'fail' or 'route'")
-    sized = events.withColumn("size_bytes", F.octet_length("body").cast("bigint"))
-    laid_out = send_groups(sized, limit)
+    laid_out = send_groups(events.withColumn("size_bytes", event_size(event_overhead=event_overhead)), limit)
     if on_oversize == "fail":
         accepted = fail_on_oversize(laid_out)
     else:
@@ -45,10 +39,4 @@ def deliver(
             raise ValueError("routing oversize events needs a reject table")
         accepted, rejected = split_oversize(laid_out)
         rejected.write.mode("append").parquet(reject_path)
-    columns = [*COORD, "batch_no", "position", "body", "properties", "size_bytes"]
-    if isinstance(sink, TableSink):
-        sink.write(accepted.select(*columns), epoch)
-        return None
-    if isinstance(sink, SenderSink):
-        return deliver_with_sender(accepted, sink.open_sender, sink.receipts_path, columns=columns, max_retries=sink.max_retries)
-    raise TypeError(f"unknown sink {sink!r}")
+    return sink.write(accepted.drop("oversize"), epoch)

@@ -9,18 +9,22 @@ is a table of receipts, one row per batch.
 
 from __future__ import annotations
 
-import os
 import random
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logferry.files import open_path, qualified
+
 DEFAULT_MAX_RETRIES = 30
 
 
@@ -65,64 +69,46 @@ def send_with_retry(send: Callable[[pa.Table], None], batch: pa.Table, *, max_re
             time.sleep(delay * (0.5 + random.random() / 2))
 
 
+def whole_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a task's rows into its send batches: each begins at ``position`` 0."""
+    pending = []
+    for rb in batches:
+        edges = np.flatnonzero(rb.column("position").to_numpy() == 0).tolist()
+        before = edges[0] if edges else rb.num_rows
+        if before:
+            pending.append(rb.slice(0, before))
+        for start, stop in zip(edges, [*edges[1:], rb.num_rows]):
+            if pending:
+                yield pa.Table.from_batches(pending)
+            pending = [rb.slice(start, stop - start)]
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _send_partition(open_sender, max_retries, base_delay, max_delay, columns):
-    def fn(batches):
+    def send(batches):
         sender = None
-        pending: list[pa.RecordBatch] = []
-        key = None
-        receipts = []
-
-        def flush():
-            nonlocal sender
-            if not pending:
-                return
-            table = pa.Table.from_batches(pending).select(columns)
-            if sender is None:
-                sender = open_sender()
-            attempts = send_with_retry(sender.send, table, max_retries=max_retries, base_delay=base_delay, max_delay=max_delay)
-            offs = table.column("offset").to_pylist()
-            receipts.append({
-                "topic": key[0], "partition": key[1], "batch_no": key[2],
-                "first_offset": offs[0], "last_offset": offs[-1], "n_events": table.num_rows,
-                "bytes": int(sum(table.column("size_bytes").to_pylist())), "attempts": attempts,
-            })
-            pending.clear()
-
         try:
-            for rb in batches:
-                topics = rb.column("topic").to_pylist()
-                parts = rb.column("partition").to_pylist()
-                nums = rb.column("batch_no").to_pylist()
-                start = 0
-                for i in range(rb.num_rows + 1):
-                    k = (topics[i], parts[i], nums[i]) if i < rb.num_rows else None
-                    if i == rb.num_rows or k != key:
-                        if i > start:
-                            pending.append(rb.slice(start, i - start))
-                        if i < rb.num_rows:
-                            if key is not None:
-                                flush()
-                            key = k
-                        start = i
-                if receipts:
-                    yield pa.RecordBatch.from_pylist(receipts, schema=_receipt_arrow())
-                    receipts.clear()
-            flush()
-            if receipts:
-                yield pa.RecordBatch.from_pylist(receipts, schema=_receipt_arrow())
+            for batch in whole_batches(batches):
+                sender = sender or open_sender()
+                attempts = send_with_retry(
+                    sender.send, batch.select(columns), max_retries=max_retries, base_delay=base_delay, max_delay=max_delay
+                )
+                first = batch.slice(0, 1).to_pydict()
+                offsets = batch.column("offset")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(first["topic"], pa.string()), pa.array(first["partition"], pa.int32()), pa.array(first["batch_no"], pa.int64()),
+                        pa.array([offsets[0].as_py()], pa.int64()), pa.array([offsets[-1].as_py()], pa.int64()), pa.array([len(batch)], pa.int64()),
+                        pa.array([pc.sum(batch.column("size_bytes")).as_py()], pa.int64()), pa.array([attempts], pa.int32()),
+                    ],
+                    names=RECEIPT.names,
+                )
         finally:
             if sender is not None and hasattr(sender, "close"):
                 sender.close()
 
-    return fn
-
-
-def _receipt_arrow() -> pa.Schema:
-    return pa.schema([
-        ("topic", pa.string()), ("partition", pa.int32()), ("batch_no", pa.int64()),
-        ("first_offset", pa.int64()), ("last_offset", pa.int64()), ("n_events", pa.int64()),
-        ("bytes", pa.int64()), ("attempts", pa.int32()),
-    ])
+    return send
 
 
 def deliver_with_sender(
@@ -135,8 +121,12 @@ def deliver_with_sender(
     base_delay: float = 0.05,
     max_delay: float = 5.0,
 ) -> DataFrame:
-    """Send every batch of ``laid_out`` (rows from :func:`logferry.operators.batching.send_groups`)
-    and write one receipt per batch to ``receipts_path``; returns the receipts."""
+    """Send every batch of ``laid_out`` and write one receipt per batch to ``receipts_path``;
+    returns the receipts.
+
+    Batches must be whole inside tasks, by offset, with their ``position``: the layout of
+    :func:`logferry.operators.batching.send_groups` and ``pack_in_place``.
+    """
     cols = columns or [c for c in laid_out.columns]
     receipts = laid_out.mapInArrow(_send_partition(open_sender, max_retries, base_delay, max_delay, cols), RECEIPT)
     receipts.write.mode("append").parquet(receipts_path)
@@ -151,6 +141,15 @@ class SenderSink:
     open_sender: Callable[[], object]
     receipts_path: str
     max_retries: int = DEFAULT_MAX_RETRIES
+    base_delay: float = 0.05
+    max_delay: float = 5.0
+
+    def write(self, laid_out: DataFrame, epoch: int | None = None) -> DataFrame:
+        """Send all batches; returns when every task has reported success, else fails."""
+        df = laid_out if epoch is None else laid_out.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        return deliver_with_sender(
+            df, self.open_sender, self.receipts_path, max_retries=self.max_retries, base_delay=self.base_delay, max_delay=self.max_delay
+        )
 
 
 class FileBatchSender:
@@ -163,25 +162,13 @@ class FileBatchSender:
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._fs = None
-        self._root = None
-
-    def _open(self):
-        if self._fs is None:
-            from pyarrow import fs
-
-            folder = self.folder
-            if folder.startswith("file:"):
-                folder = "/" + folder[len("file:"):].lstrip("/")
-            if "://" in folder:
-                self._fs, self._root = fs.FileSystem.from_uri(folder)
-            else:
-                self._fs, self._root = fs.LocalFileSystem(), os.path.abspath(folder)
-            self._fs.create_dir(self._root, recursive=True)
-        return self._fs, self._root
+        self._open = None
 
     def send(self, table: pa.Table) -> None:
-        filesystem, root = self._open()
+        if self._open is None:
+            self._open = open_path(self.folder)
+            self._open[0].create_dir(self._open[1], recursive=True)
+        filesystem, root = self._open
         name = f"batch-{uuid.uuid4().hex}.parquet"
         tmp = f"{root}/.{name}.tmp"
         pq.write_table(table, tmp, filesystem=filesystem)
@@ -189,3 +176,9 @@ class FileBatchSender:
 
     def close(self) -> None:
         pass
+
+
+def file_sink(spark, folder: str, receipts_path: str) -> SenderSink:
+    """Batches as files below ``folder``, in the file system that Spark uses for that path."""
+    target = qualified(spark, folder)
+    return SenderSink(lambda: FileBatchSender(target), receipts_path)

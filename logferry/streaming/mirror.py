@@ -13,20 +13,20 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logferry.functions.gzip import normalize_codec
 from logferry.operators import adapters as A
-from logferry.operators.batching import fail_on_oversize, next_fit_batches, split_oversize
+from logferry.operators.batching import DEFAULT_CHUNK_OFFSETS, event_size, in_offset_order, pack_in_place, send_groups
 from logferry.operators.dedup import distinct_records
-from logferry.operators.offsets import offset_ranges
+from logferry.operators.offsets import KEYS
 from logferry.operators.payloads import compress_events
 from logferry.schemas import DEFAULT_MAX_EVENT_BYTES
-from logferry.sinks.table import TableSink
-from logferry.workspace import read_written
+from logferry.streaming.progress import ProgressTable
 
 SINK_COLUMNS = ["topic", "partition", "offset", "body", "properties"]
 
@@ -35,86 +35,98 @@ SINK_COLUMNS = ["topic", "partition", "offset", "body", "properties"]
 class MirrorSpec:
     """What a mirror does with each micro-batch.
 
-    ``codec`` compresses every topic's bodies, or only those of ``compressed_topics``.
+    ``sink`` is a table, sender or broker sink. ``codec`` compresses every topic's bodies, or only
+    those of ``compressed_topics``. An event weighs its body, its properties and
+    ``event_overhead``; ``limits`` gives the most that a topic's events and batches may weigh.
+    With ``on_oversize="route"`` larger events go to the reject table, like the null values of
+    an adapter with the policy ``"route"``. A rejected event ends the batch before it, as if the
+    sink had refused it, unless ``rejects_close_batches`` is off. ``ordered_input`` says that each
+    log partition comes whole, in order and without repeats in one task, as brokers are read;
+    then nothing is shuffled.
     """
 
-    sink: TableSink
+    sink: object
     progress_path: str
     reject_path: str | None = None
     adapter: Callable = field(default_factory=lambda: A.value_only("fail"))
     codec: str | None = None
     compressed_topics: tuple[str, ...] | None = None
     limits: Mapping[str, int] | int = DEFAULT_MAX_EVENT_BYTES
+    event_overhead: int = 0
     on_oversize: str = "fail"
+    rejects_close_batches: bool = True
     carry_raw_bytes: bool = False
+    ordered_input: bool = False
 
     def __post_init__(self):
         self.codec = normalize_codec(self.codec)
+        self.progress = ProgressTable(self.progress_path)
         if self.on_oversize not in ("fail", "route"):
             raise ValueError("on_oversize must be 'fail' or 'route'")
-        if self.on_oversize == "route" and not self.reject_path:
-            raise ValueError("routing oversize events needs a reject table")
-
-
-def _pack(events: DataFrame, limits) -> DataFrame:
-    if isinstance(limits, int):
-        return next_fit_batches(events, limits)
-    by_limit: dict[int, list[str]] = {}
-    for topic, limit in limits.items():
-        by_limit.setdefault(int(limit), []).append(topic)
-    parts = [next_fit_batches(events.where(F.col("topic").isin(ts)), lim) for lim, ts in sorted(by_limit.items())]
-    # Topics without a limit of their own have the default one.
-    others = events.where(~F.col("topic").isin(list(limits)))
-    if not parts or not others.isEmpty():
-        parts.append(next_fit_batches(others, DEFAULT_MAX_EVENT_BYTES))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _joined_ranges(spec: MirrorSpec, records: DataFrame, epoch: int) -> DataFrame:
-    """The micro-batch's offset ranges, each starting where the partition's last one ended, so
-    that offsets missing from the log leave no hole between ranges."""
-    ranges = offset_ranges(records).select(
-        F.lit(epoch).cast("bigint").alias("epoch"), "topic", "partition", "from_offset", "until_offset", "n_records"
-    )
-    earlier = read_written(records.sparkSession, spec.progress_path, ranges.schema).where(F.col("epoch") < epoch)
-    ended = earlier.groupBy("topic", "partition").agg(F.max("until_offset").alias("ended"))
-    start = F.coalesce("ended", "from_offset")
-    # Records that were delivered before and come again do not move a range back.
-    return ranges.join(ended, ["topic", "partition"], "left").select(
-        "epoch", "topic", "partition", start.alias("from_offset"), F.greatest("until_offset", start).alias("until_offset"), "n_records"
-    )
+        routes = self.on_oversize == "route" or getattr(self.adapter, "on_null", None) == "route"
+        if routes and not self.reject_path:
+            raise ValueError("routing events needs a reject table")
+
+
+def _limit(limits: Mapping[str, int] | int) -> Column:
+    """The limit of each event's topic; topics without one of their own have the default."""
+    default = F.lit(limits if isinstance(limits, int) else DEFAULT_MAX_EVENT_BYTES).cast("bigint")
+    if isinstance(limits, int) or not limits:
+        return default
+    by_topic = F.create_map(*map(F.lit, chain.from_iterable(limits.items())))
+    return F.coalesce(by_topic[F.col("topic")].cast("bigint"), default)
+
+
+def _events(spec: MirrorSpec, records: DataFrame) -> DataFrame:
+    """One row per record: its event with size and limit, and the reason why it must not be sent."""
+    extra = ["raw_bytes"] if spec.carry_raw_bytes else []
+    if extra:
+        records = records.withColumn("raw_bytes", F.octet_length("value").cast("bigint"))
+    events = A.to_events(records, spec.adapter, keep=tuple(extra), keep_nulls=True)
+    if spec.codec:
+        events = compress_events(events, spec.codec, topics=spec.compressed_topics, keep_nulls=True)
+    sized = events.withColumns({"size_bytes": event_size(event_overhead=spec.event_overhead), "limit_bytes": _limit(spec.limits)})
+    oversize = F.col("size_bytes") > F.col("limit_bytes")
+    refused_null = F.col("body").isNull() & F.lit(getattr(spec.adapter, "on_null", None) != "skip")
+    return sized.withColumn("reason", F.when(refused_null, "null_value").when(oversize, "oversize"))
+
+
+def _packed(spec: MirrorSpec, events: DataFrame, widest: int) -> DataFrame:
+    """Whole batches inside tasks; only partitions that are too wide for one task are cut."""
+    if spec.ordered_input:
+        return pack_in_place(events)
+    if widest <= DEFAULT_CHUNK_OFFSETS:
+        return pack_in_place(in_offset_order(events))
+    limits = [r.limit_bytes for r in events.select("limit_bytes").distinct().collect()]  # as many as settings
+    return reduce(DataFrame.unionByName, [send_groups(events.where(F.col("limit_bytes") == n), n) for n in limits])
 
 
 def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_write=None) -> None:
     """Deliver one micro-batch (or one backfill run) of log records, then publish its ranges."""
-    records = distinct_records(records).persist()
-    cached = [records]
+    spark = records.sparkSession
+    events = _events(spec, records if spec.ordered_input else distinct_records(records)).persist()
     try:
-        keep = ("value",) if spec.carry_raw_bytes else ()
-        ev = A.to_events(records, spec.adapter, keep=keep)
-        if spec.codec:
-            ev = compress_events(ev, spec.codec, topics=spec.compressed_topics)
-        if spec.carry_raw_bytes:
-            ev = ev.withColumn("raw_bytes", F.octet_length("value").cast("bigint")).drop("value")
-        ev = ev.withColumn("size_bytes", F.octet_length("body").cast("bigint")).persist()
-        cached.append(ev)
-        packed = _pack(ev, spec.limits).persist()
-        cached.append(packed)
+        ranges = events.groupBy(*KEYS).agg(
+            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+            F.count("*").alias("n_records"), F.count_if(F.col("reason") == "oversize").alias("n_oversize"),
+            F.count("reason").alias("n_refused"),
+        ).collect()
+        if not ranges:
+            return
+        if spec.on_oversize == "fail" and any(r.n_oversize for r in ranges):
+            raise ValueError("an event exceeds the sink's size limit")
         extra = ["raw_bytes"] if spec.carry_raw_bytes else []
-        if spec.on_oversize == "fail":
-            accepted = fail_on_oversize(packed)
-        else:
-            accepted, rejected = split_oversize(packed)
-            rejected.select(*SINK_COLUMNS, *extra, "size_bytes").withColumn(
-                "epoch", F.lit(epoch).cast("bigint")
-            ).write.mode("append").parquet(spec.reject_path)
-        spec.sink.write(accepted.select(*SINK_COLUMNS, *extra, "batch_no"), epoch)
+        if any(r.n_refused for r in ranges):
+            rejected = events.where("reason is not null").withColumn("epoch", F.lit(epoch).cast("bigint"))
+            rejected.select(*SINK_COLUMNS, *extra, "size_bytes", "reason", "epoch").write.mode("append").parquet(spec.reject_path)
+        tried = events.where("body is not null" if spec.rejects_close_batches else "body is not null and reason is null")
+        packed = _packed(spec, tried.drop("reason"), max(r.until_offset - r.from_offset for r in ranges)).where("not oversize")
+        spec.sink.write(packed.select(*SINK_COLUMNS, *extra, "size_bytes", "batch_no", "position"), epoch)
         if after_sink_write is not None:
             after_sink_write(epoch)
-        _joined_ranges(spec, records, epoch).write.mode("append").parquet(spec.progress_path)
+        spec.progress.record(spark, ranges, epoch)
     finally:
-        for df in cached:
-            df.unpersist()
+        events.unpersist()
 
 
 def mirror(
