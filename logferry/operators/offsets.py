@@ -76,3 +76,35 @@ def advance_offsets(positions: DataFrame, ranges: DataFrame) -> DataFrame:
         new.alias("committed_offset"),
         (F.col("_old").isNull() | (new != F.col("_old"))).alias("changed"),
     )
+
+
+def takeover_starts(bounds: DataFrame, positions: DataFrame, progress: DataFrame | None = None) -> DataFrame:
+    """Where a new mirror must start in every partition to go on after a consumer group.
+
+    ``bounds`` are the stored offsets (:func:`log_bounds`), ``positions`` the group's
+    ``committed_offset`` per partition. ``origin`` says why: ``committed`` for a position from the
+    first offset to one past the last, ``out_of_range`` for another one (expired, or of an older
+    log) and ``no_commit`` both start at the first offset. Where the mirror has recorded
+    ``progress`` of its own (``until_offset``), that comes first, as ``progress``, even if a reset
+    moved the group since; progress that has expired starts at the first offset, too.
+    """
+    found = bounds.join(positions.select(*KEYS, "committed_offset"), KEYS, "left")
+    own = F.lit(None).cast("bigint")
+    if progress is not None:
+        found, own = found.join(progress.select(*KEYS, F.col("until_offset").alias("own")), KEYS, "left"), F.col("own")
+    usable = F.col("committed_offset").between(F.col("log_start"), F.col("log_end"))
+    start = F.when(own.isNotNull(), F.greatest(own, "log_start")).when(usable, F.col("committed_offset")).otherwise(F.col("log_start"))
+    origin = (
+        F.when(own.isNotNull(), "progress").when(usable, "committed")
+        .when(F.col("committed_offset").isNotNull(), "out_of_range").otherwise("no_commit")
+    )
+    return found.select(*KEYS, start.alias("start_offset"), origin.alias("origin"))
+
+
+def start_map(starts: DataFrame) -> dict[str, dict[int, int]]:
+    """``{topic: {partition: start_offset}}`` for the broker reader, which takes it as one option.
+    There is one row per partition."""
+    found: dict[str, dict[int, int]] = {}
+    for r in starts.select(*KEYS, "start_offset").collect():
+        found.setdefault(r.topic, {})[r.partition] = r.start_offset
+    return found

@@ -6,6 +6,7 @@ explicit arguments; the last layer wins. They are checked before anything is rea
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -38,9 +39,12 @@ class LogOptions:
     brokers: str | None = None
     path: str | None = None
     consumer: Mapping[str, str] = field(default_factory=dict)
+    starts: Mapping[str, Mapping[int, int]] | None = None
 
     @property
     def starting_offsets(self) -> str:
+        if self.starts is not None:
+            return json.dumps({t: {str(p): o for p, o in sorted(ps.items())} for t, ps in sorted(self.starts.items())})
         return str(self.consumer.get("auto.offset.reset", "earliest")).lower()
 
     def kafka_reader_options(self) -> dict[str, str]:
@@ -73,12 +77,14 @@ def validate_options(
     brokers: str | None = None,
     path: str | None = None,
     options: Mapping[str, object] | None = None,
+    starts: Mapping[str, Mapping[int, int]] | None = None,
 ) -> LogOptions:
     """Layer and check the options of a log read; raise :class:`OptionError` when unusable.
 
     Rejected: no broker and no stored path; an empty topic list; auto-commit switched on,
     whether given as a boolean or as the text ``true`` in any case; the deserializer keys,
-    since decoding is a column job (see :mod:`logferry.functions.decode`).
+    since decoding is a column job (see :mod:`logferry.functions.decode`); ``starts`` that lack
+    a topic, as the broker reader needs the start of every partition.
     """
     merged: dict[str, object] = dict(DEFAULT_OPTIONS)
     merged.update(options or {})
@@ -97,12 +103,15 @@ def validate_options(
     for key in UNSETTABLE_KEYS:
         if key in merged:
             raise OptionError(f"{key} cannot be set; decode keys and values with column functions")
+    if starts is not None and (missing := [t for t in topic_list if not starts.get(t)]):
+        raise OptionError(f"no start offsets for {missing}")
     consumer = {k: str(v) for k, v in merged.items()}
     return LogOptions(
         topics=topic_list,
         brokers=str(resolved_brokers) if resolved_brokers else None,
         path=path,
         consumer=consumer,
+        starts={t: starts[t] for t in topic_list} if starts is not None else None,
     )
 
 
@@ -141,13 +150,18 @@ def read_log(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starts: Mapping[str, Mapping[int, int]] | None = None,
 ) -> DataFrame:
     """Read the log of ``topics`` with the log record schema.
 
     With ``path`` the log is a stored Parquet table (or a folder that a file stream watches);
     otherwise it is read from the brokers with Spark's ``kafka`` source. The schema is always
-    given, never inferred.
+    given, never inferred. ``starts`` gives the first offset of every partition
+    (:func:`logferry.operators.offsets.start_map`); a stream that has a checkpoint continues from
+    that instead, as Spark does.
     """
+    if starts is not None and (path or topic_pattern is not None):
+        raise OptionError("start offsets are for named topics of a broker")
     if topic_pattern is not None:
         if topics is not None:
             raise OptionError("give either topics or a topic pattern, not both")
@@ -155,7 +169,7 @@ def read_log(
             raise OptionError("the topic pattern is empty")
         opts = validate_options([topic_pattern], brokers=brokers, path=path, options=options)
     else:
-        opts = validate_options(topics, brokers=brokers, path=path, options=options)
+        opts = validate_options(topics, brokers=brokers, path=path, options=options, starts=starts)
 
     def choose(df):
         return select_pattern(df, topic_pattern) if topic_pattern is not None else select_topics(df, opts.topics)
