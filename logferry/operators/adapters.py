@@ -83,6 +83,19 @@ def with_headers(on_null: str = "fail"):
     return adapter
 
 
+def with_key(on_null: str = "fail"):
+    """Forward the value, with the record's key as base64 text in the property ``key`` (no
+    property when the key is null), so that any key survives."""
+
+    def adapter(log: DataFrame):
+        key = F.create_map(F.lit("key"), F.base64("key"))
+        return _null_guarded_value(on_null), F.when(F.col("key").isNull(), empty_properties()).otherwise(key).cast(PROPERTIES)
+
+    adapter.on_null = on_null
+    adapter.guards = _null_guards(on_null)
+    return adapter
+
+
 def json_envelope():
     """Key and value, decoded as UTF-8, in one JSON object ``{"key": ..., "value": ...}``.
 

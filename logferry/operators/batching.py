@@ -382,6 +382,17 @@ def next_fit_batches(
     return _seeded_pack(ev, states, "_chunk", limit, size_col)
 
 
+def next_fit_within(events: DataFrame, within: str, limit: int = DEFAULT_MAX_EVENT_BYTES, **options) -> DataFrame:
+    """Next-fit that starts afresh wherever the column ``within`` changes its value.
+
+    Each log partition's values must form stretches of neighbouring offsets. A stretch of any
+    length is packed in parallel like a log partition of its own, and batch numbers start at 0.
+    """
+    stretch = F.concat(F.col(within).cast("string"), F.lit(" "), F.col("topic"))
+    packed = next_fit_batches(events.withColumns({"_topic": F.col("topic"), "topic": stretch}), limit, **options)
+    return packed.withColumn("topic", F.col("_topic")).drop("_topic")
+
+
 def send_groups(
     events: DataFrame,
     limit: int = DEFAULT_MAX_EVENT_BYTES,

@@ -64,3 +64,33 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
     cannot be matched and are all kept. Columns are unchanged."""
     foreign = events.where(~has_coordinate(events))
     return first_copies(events).unionByName(foreign)
+
+
+def last_states(log: DataFrame) -> DataFrame:
+    """Of a compacted log, the records that are in force: per partition and key the one with the
+    greatest offset, unless its value is null, which deletes the key. Records without a key
+    replace nothing; each with a value stays.
+
+    Only keys and offsets are aggregated; values are fetched for what is left.
+    """
+    last = log.where("key is not null").groupBy("topic", "partition", "key").agg(
+        F.max(F.struct("offset", F.col("value").isNotNull().alias("live"))).alias("last")
+    )
+    kept = last.where("last.live").select("topic", "partition", F.col("last.offset").alias("offset"))
+    unkeyed = log.where("key is null and value is not null").select(*COORD)
+    return distinct_records(log.join(kept.unionByName(unkeyed).distinct(), COORD))
+
+
+def needing_repair(records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Records whose value the sink does not hold: their coordinate and a ``reason``, ``missing`` if
+    no event has the coordinate, else ``damaged``.
+
+    Both sides have the coordinate and a ``digest`` of the value, null where there is none or it
+    cannot be read. Any number of copies is merged before the shuffle.
+    """
+    logged = records.select(*COORD, "digest", F.lit(True).alias("logged"), F.lit(False).alias("sunk"))
+    both = logged.unionByName(delivered.select(*COORD, "digest", F.lit(False).alias("logged"), F.lit(True).alias("sunk")))
+    values = both.groupBy(*COORD, "digest").agg(F.bool_or("logged").alias("logged"), F.bool_or("sunk").alias("sunk"))
+    held = F.col("logged") & F.col("sunk") & F.col("digest").isNotNull()
+    found = values.groupBy(*COORD).agg(F.bool_or("logged").alias("logged"), F.bool_or(held).alias("held"), F.bool_or("sunk").alias("seen"))
+    return found.where("logged and not held").select(*COORD, F.when(F.col("seen"), "damaged").otherwise("missing").alias("reason"))

@@ -35,7 +35,8 @@ SINK_COLUMNS = ["topic", "partition", "offset", "body", "properties"]
 class MirrorSpec:
     """What a mirror does with each micro-batch.
 
-    ``sink`` is a table, sender or broker sink. ``codec`` compresses every topic's bodies, or only
+    ``sink`` is a table, sender or broker sink. Without ``progress_path`` no progress is recorded,
+    as for repairs. ``codec`` compresses every topic's bodies, or only
     those of ``compressed_topics``. An event weighs its body, its properties and
     ``event_overhead``; ``limits`` gives the most that a topic's events and batches may weigh.
     With ``on_oversize="route"`` larger events go to the reject table, like the null values of
@@ -46,7 +47,7 @@ class MirrorSpec:
     """
 
     sink: object
-    progress_path: str
+    progress_path: str | None = None
     reject_path: str | None = None
     adapter: Callable = field(default_factory=lambda: A.value_only("fail"))
     codec: str | None = None
@@ -60,7 +61,7 @@ class MirrorSpec:
 
     def __post_init__(self):
         self.codec = normalize_codec(self.codec)
-        self.progress = ProgressTable(self.progress_path)
+        self.progress = ProgressTable(self.progress_path) if self.progress_path else None
         if self.on_oversize not in ("fail", "route"):
             raise ValueError("on_oversize must be 'fail' or 'route'")
         routes = self.on_oversize == "route" or getattr(self.adapter, "on_null", None) == "route"
@@ -124,7 +125,8 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
         spec.sink.write(packed.select(*SINK_COLUMNS, *extra, "size_bytes", "batch_no", "position"), epoch)
         if after_sink_write is not None:
             after_sink_write(epoch)
-        spec.progress.record(spark, ranges, epoch)
+        if spec.progress is not None:
+            spec.progress.record(spark, ranges, epoch)
     finally:
         events.unpersist()
 
