@@ -24,7 +24,6 @@ from logferry.sources.log import read_log
 from logferry.sources.tables import read_table, table_path
 from logferry.streaming.mirror import MirrorSpec, mirror, mirror_records
 from logferry.streaming.progress import ProgressTable
-from logferry.streaming.replay import stage_backlog
 from logferry.workspace import read_written, run_dir
 
 KEYS = ["topic", "partition"]
@@ -80,67 +79,71 @@ def mirror_stream_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties", "raw_bytes", "epoch", "batch_no")
 
 
-def _staged_mirror(spark, data_dir, out, *, max_offsets_per_trigger, interval=None, after_sink_write=None, restart=False):
-    """Stage the backlog of the enabled uncompressed topics in offset-capped slices and mirror
-    it one slice per trigger."""
+class PlannedStop(RuntimeError):
+    """Stops a mirror on purpose, after a sink write and before its progress is recorded."""
+
+
+def _limited_mirror(spark, data_dir, out, *, log_path=None, files_per_trigger=1, interval=None, stop_epoch=None) -> None:
+    """Mirror the enabled uncompressed topics in micro-batches that Spark limits to a few files of
+    the stored log each. With ``stop_epoch`` the mirror is stopped once in that micro-batch, then
+    restarted from the same checkpoint."""
     topics, spec = _uncompressed_spec(spark, data_dir, out)
-    backlog = f"{out}/backlog"
-    n_slices = stage_backlog(log_table(spark, data_dir, topics), backlog, max_offsets_per_trigger)
-
-    def start(hook):
-        return mirror(
-            stream_log(spark, data_dir, topics, source=backlog, files_per_trigger=1),
-            spec,
-            checkpoint=f"{out}/checkpoint",
-            interval=interval,
-            available_now=interval is None,
-            after_sink_write=hook,
-        )
-
-    if restart:
-        try:
-            drain(start(after_sink_write))
-        except StreamingQueryException:
-            pass
-        drain(start(None))
-    elif interval is not None:
-        q = start(after_sink_write)
+
+    def stop(epoch: int) -> None:
+        if epoch == stop_epoch:
+            raise PlannedStop(f"PlannedStop after delivering epoch {epoch}, before recording it")
+
+    def start(hook=None):
+        stream = stream_log(spark, data_dir, topics, source=log_path, files_per_trigger=files_per_trigger)
+        return mirror(stream, spec, checkpoint=f"{out}/checkpoint", interval=interval, available_now=interval is None, after_sink_write=hook)
+
+    if stop_epoch is not None:
         try:
-            q.processAllAvailable()
-        finally:
-            q.stop()
-    else:
-        drain(start(after_sink_write))
-    return n_slices
+            drain(start(stop))
+        except StreamingQueryException as e:
+            if "PlannedStop" not in str(e):
+                raise
+    if interval is None:
+        drain(start())
+        return
+    query = start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
 
+def publish_offset_ranges(spark: SparkSession, data_dir: str, *, log_path: str | None = None) -> DataFrame:
+    """The offset ranges published per delivered micro-batch, for group-lag monitors.
 
-def publish_offset_ranges(spark: SparkSession, data_dir: str, *, max_offsets_per_trigger: int = 2000) -> DataFrame:
-    """The offset ranges published per delivered micro-batch, for group-lag monitors."""
+    Here and below, ``log_path`` is a folder with the log in several files, oldest first, if that
+    is not the stored log of ``data_dir``; a micro-batch takes one file.
+    """
     out = run_dir(spark, "publish_offset_ranges")
-    _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger)
-    return spark.read.parquet(f"{out}/progress")
+    _limited_mirror(spark, data_dir, out, log_path=log_path)
+    return ProgressTable(f"{out}/progress").read(spark)
 
 
-def commit_after_delivery(spark: SparkSession, data_dir: str, *, max_offsets_per_trigger: int = 2000) -> DataFrame:
+def commit_after_delivery(spark: SparkSession, data_dir: str, *, log_path: str | None = None) -> DataFrame:
     """Final recorded progress per partition, recorded only after each micro-batch's delivery."""
     out = run_dir(spark, "commit_after_delivery")
-    _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger)
+    _limited_mirror(spark, data_dir, out, log_path=log_path)
     return ProgressTable(f"{out}/progress").positions(spark)
 
 
-def micro_batches(spark: SparkSession, data_dir: str, *, interval: timedelta = timedelta(milliseconds=500), max_offsets_per_trigger: int = 2000) -> DataFrame:
+def micro_batches(spark: SparkSession, data_dir: str, *, interval: timedelta = timedelta(milliseconds=500), log_path: str | None = None) -> DataFrame:
     """The mirror on a processing-time trigger: one micro-batch per trigger; the ranges each
     micro-batch delivered."""
     out = run_dir(spark, "micro_batches")
-    _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger, interval=interval)
-    return spark.read.parquet(f"{out}/progress")
+    _limited_mirror(spark, data_dir, out, log_path=log_path, interval=interval)
+    return ProgressTable(f"{out}/progress").read(spark)
 
 
-def rate_limited_backfill(spark: SparkSession, data_dir: str, *, max_offsets_per_trigger: int = 1000) -> DataFrame:
-    """A backlog drained in micro-batches of at most about ``max_offsets_per_trigger`` offsets;
-    per micro-batch, the offsets and records it covered."""
+def rate_limited_backfill(spark: SparkSession, data_dir: str, *, log_path: str | None = None) -> DataFrame:
+    """A backlog drained one file of the log at a time instead of all at once; per micro-batch, the
+    offsets and records it covered. (From a broker, ``max_offsets_per_trigger`` sets the limit.)"""
     out = run_dir(spark, "rate_limited_backfill")
-    _staged_mirror(spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger)
+    _limited_mirror(spark, data_dir, out, log_path=log_path)
     # The offsets a trigger read; its published ranges also bridge the gaps between triggers.
     delivered = spark.read.parquet(f"{out}/sink").groupBy("epoch", *KEYS)
     read = delivered.agg((F.max("offset") + 1 - F.min("offset")).alias("offsets"), F.count(F.lit(1)).alias("n_records"))
@@ -151,25 +154,11 @@ def rate_limited_backfill(spark: SparkSession, data_dir: str, *, max_offsets_per
     )
 
 
-class _StopAfterSinkWrite:
-    """Stops the mirror once, after the sink write of one epoch and before its progress."""
-
-    def __init__(self, epoch: int):
-        self.epoch = epoch
-
-    def __call__(self, epoch: int):
-        if epoch == self.epoch:
-            raise RuntimeError(f"stopped after delivering epoch {epoch}, before recording it")
-
-
-def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: int = 0, max_offsets_per_trigger: int = 2000) -> DataFrame:
+def mirror_restart_recovery(spark: SparkSession, data_dir: str, *, stop_epoch: int = 0, log_path: str | None = None) -> DataFrame:
     """A mirror stopped between delivering a micro-batch and recording it, then restarted from
     the same checkpoint: deliveries per source record (at least 1; 2 for that micro-batch)."""
     out = run_dir(spark, "mirror_restart_recovery")
-    _staged_mirror(
-        spark, data_dir, out, max_offsets_per_trigger=max_offsets_per_trigger,
-        after_sink_write=_StopAfterSinkWrite(stop_epoch), restart=True,
-    )
+    _limited_mirror(spark, data_dir, out, log_path=log_path, stop_epoch=stop_epoch)
     topics = load_settings(spark, data_dir).uncompressed_enabled()
     coords = distinct_log(spark, data_dir, topics, columns=[])
     sink = spark.read.parquet(f"{out}/sink").groupBy(*COORD).agg(F.count(F.lit(1)).alias("deliveries"))

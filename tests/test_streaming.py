@@ -3,21 +3,36 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logferry.plans import mirror_jobs
+from logferry.plans.common import load_settings, log_table
 
 
-def test_restart_repeats_only_the_interrupted_micro_batch(spark, sf0001):
-    out = mirror_jobs.mirror_restart_recovery(spark, sf0001, stop_epoch=1, max_offsets_per_trigger=100)
+@pytest.fixture(scope="module")
+def sliced(spark, sf0001):
+    """The log in files that follow each other by offset, as a stored log grows."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    log = log_table(spark, sf0001, load_settings(spark, sf0001).uncompressed_enabled())
+    rank = F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    parts = log.withColumn("part", F.least(F.lit(3), F.floor(rank * 4))).cache()
+    for part in range(4):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_restart_repeats_only_the_interrupted_micro_batch(spark, sf0001, sliced):
+    out = mirror_jobs.mirror_restart_recovery(spark, sf0001, stop_epoch=1, log_path=sliced)
     rows = out.collect()
     assert rows and all(r.deliveries >= 1 for r in rows)
     repeated = [r for r in rows if r.deliveries > 1]
     assert repeated and all(r.deliveries == 2 for r in repeated)
 
 
-def test_progress_ranges_tile_each_partition(spark, sf0001):
-    ranges = mirror_jobs.publish_offset_ranges(spark, sf0001, max_offsets_per_trigger=100)
+def test_progress_ranges_tile_each_partition(spark, sf0001, sliced):
+    ranges = mirror_jobs.publish_offset_ranges(spark, sf0001, log_path=sliced)
     per = {}
     for r in ranges.collect():
         per.setdefault((r.topic, r.partition), []).append((r.from_offset, r.until_offset, r.epoch))
@@ -54,14 +69,11 @@ def test_stream_dedup_laws(spark, sf0001):
         assert all((b - a).total_seconds() > 3600 for a, b in zip(times, times[1:]))
 
 
-def test_restart_then_dedup_gives_back_the_source_exactly(spark, sf0001):
+def test_restart_then_dedup_gives_back_the_source_exactly(spark, sf0001, sliced):
     from logferry.operators.dedup import distinct_records
-    from logferry.plans.common import load_settings, log_table
 
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "m")
-    mirror_jobs._staged_mirror(
-        spark, sf0001, out, max_offsets_per_trigger=100, after_sink_write=mirror_jobs._StopAfterSinkWrite(1), restart=True
-    )
+    mirror_jobs._limited_mirror(spark, sf0001, out, log_path=sliced, stop_epoch=1)
     sink = spark.read.parquet(f"{out}/sink")
     assert sink.count() > sink.select("topic", "partition", "offset").distinct().count()
     topics = load_settings(spark, sf0001).uncompressed_enabled()
@@ -120,20 +132,19 @@ def test_watermarked_throughput_emits_each_window_once(spark, sf0001):
     assert all(r.n_records <= batch[(r.topic, r.window_start)] for r in streamed)
 
 
-def test_processing_time_micro_batches_tile_the_log(spark, sf0001):
-    from logferry.plans.common import distinct_log, load_settings
+def test_processing_time_micro_batches_tile_the_log(spark, sf0001, sliced):
+    from logferry.plans.common import distinct_log
 
-    ranges = mirror_jobs.micro_batches(spark, sf0001, max_offsets_per_trigger=100).collect()
+    ranges = mirror_jobs.micro_batches(spark, sf0001, log_path=sliced).collect()
     assert len({r.epoch for r in ranges}) > 1
     topics = load_settings(spark, sf0001).uncompressed_enabled()
     assert sum(r.n_records for r in ranges) == distinct_log(spark, sf0001, topics, columns=[]).count()
 
 
-def test_backfill_respects_the_offsets_per_trigger_cap(spark, sf0001):
-    cap = 60
-    per_epoch = mirror_jobs.rate_limited_backfill(spark, sf0001, max_offsets_per_trigger=cap).collect()
-    assert len(per_epoch) > 1
-    assert all(r.offsets <= cap + r.n_partitions for r in per_epoch)
+def test_backfill_takes_one_file_per_micro_batch(spark, sf0001, sliced):
+    per_epoch = mirror_jobs.rate_limited_backfill(spark, sf0001, log_path=sliced).collect()
+    assert len(per_epoch) == 4
+    assert max(r.n_records for r in per_epoch) < 0.5 * sum(r.n_records for r in per_epoch)
 
 
 def test_stream_dedup_state_carries_across_micro_batches(spark):
