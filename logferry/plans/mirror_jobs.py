@@ -297,7 +297,7 @@ SELECT topic, "partition", "offset", encode(v::VARCHAR) AS body,
 FROM d"""
 
 
-def drop_redeliveries_stream(spark: SparkSession, data_dir: str, *, horizon: str = "1 hour") -> DataFrame:
+def drop_redeliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink's events read as a stream with redeliveries dropped under a one-hour horizon
     of delivery time; the deduplicated stream is written to a table and read back."""
     from logferry.schemas import HUB_EVENT
@@ -310,7 +310,7 @@ def drop_redeliveries_stream(spark: SparkSession, data_dir: str, *, horizon: str
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     q = (
-        dedup(reader.parquet(folder), horizon=horizon)
+        dedup(reader.parquet(folder))
         .writeStream.format("parquet").option("path", f"{out}/kept")
         .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
         .trigger(availableNow=True).start()

@@ -22,18 +22,18 @@ _STATE = T.StructType([
     T.StructField("last_kept_us", T.ArrayType(T.LongType())),
 ])
 
-# Hash buckets per shuffle partition of the stateful step: enough that one bucket's share of a
-# horizon of traffic stays small, few enough that each call handles many coordinates.
-BUCKETS_PER_PARTITION = 64
+#: Hash buckets of coordinates in the stateful step. A bucket's share of one horizon of traffic must
+#: fit in memory. The number belongs to a stream's checkpoint: another one would not find its state.
+BUCKETS = 512
 
 
 def _dedup_fn(horizon_us: int):
     """Per hash bucket of coordinates: keep an event unless a kept copy of its coordinate was
-    enqueued less than the horizon before it.
+    enqueued less than the horizon from it.
 
-    The bucket's state maps each recently kept coordinate to its last kept delivery time;
-    entries the watermark has passed by more than the horizon can never suppress a future
-    copy and are dropped, so the state is bounded by the horizon's traffic.
+    The bucket's state maps each kept coordinate to its last kept delivery time. Each entry
+    expires on its own, one horizon behind the newest kept event, so the state is bounded by the
+    horizon's traffic. No watermark is used, as it would discard late events unseen.
     """
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -41,9 +41,6 @@ def _dedup_fn(horizon_us: int):
         if state.exists:
             topics, parts, offs, times = state.get
             last = {(t, int(p), int(o)): int(u) for t, p, o, u in zip(topics, parts, offs, times)}
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = [b for b in batches if len(b)]
         if frames:
             pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0].reset_index(drop=True)
@@ -59,51 +56,36 @@ def _dedup_fn(horizon_us: int):
             for i in order:
                 k = (topics[i], int(parts[i]), int(offs[i]))
                 prev = last.get(k)
-                if prev is None or us[i] - prev >= horizon_us:
+                if prev is None or abs(us[i] - prev) >= horizon_us:
                     keep[i] = True
-                    last[k] = int(us[i])
+                    last[k] = int(us[i]) if prev is None else max(prev, int(us[i]))
             kept = pdf[keep].drop(columns=["_us", "_bucket"])
             if len(kept):
                 yield kept
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        last = {k: u for k, u in last.items() if u + horizon_us > watermark_us}
-        if not last:
-            if state.exists:
-                state.remove()
-            return
-        keys = list(last)
-        state.update((
-            [k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], [last[k] for k in keys],
-        ))
-        state.setTimeoutTimestamp(max(last.values()) // 1000 + horizon_us // 1000)
+        newest = max(last.values(), default=0)
+        last = {k: u for k, u in last.items() if u + horizon_us > newest}
+        if last:
+            keys = list(last)
+            state.update(([k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], [last[k] for k in keys]))
 
     return fn
 
 
-def drop_redeliveries_stream(
-    events: DataFrame, horizon: str = "1 hour", horizon_us: int = 3_600_000_000, buckets: int | None = None
-) -> DataFrame:
-    """Streaming removal of redeliveries with state bounded by ``horizon`` of delivery time.
+def drop_redeliveries_stream(events: DataFrame, horizon_us: int = 3_600_000_000, buckets: int = BUCKETS) -> DataFrame:
+    """Streaming removal of redeliveries with state bounded by a horizon of delivery time.
 
-    Events without a source coordinate pass through. Deduplication is keyed by coordinate,
-    grouped into ``buckets`` hash buckets so that one call handles many coordinates, and
-    watermarked on ``enqueued_time`` (never the record's own time, which a backfill would make
-    arbitrarily old). ``buckets`` defaults to 64 per shuffle partition; raise it when a
-    bucket's share of one horizon of traffic grows large.
+    Events without a source coordinate pass through. Of the copies of a coordinate, one enqueued a
+    horizon or more from the last kept one is kept again; the record's own time plays no part. A
+    late event is kept if no copy of it is known, however late it is: nothing gets lost, but a copy
+    that comes after its coordinate has expired is a repeat.
     """
-    if buckets is None:
-        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = BUCKETS_PER_PARTITION * partitions
     foreign = events.where(~has_coordinate(events))
     keyed = (
         events.where(has_coordinate(events))
         .withColumn("_us", F.unix_micros("enqueued_time"))
         .withColumn("_bucket", F.pmod(F.xxhash64(*COORD), F.lit(buckets)))
-        .withWatermark("enqueued_time", horizon)
-    )
-    kept = keyed.groupBy("_bucket").applyInPandasWithState(
-        _dedup_fn(horizon_us), HUB_EVENT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    kept = keyed.groupBy("_bucket").applyInPandasWithState(_dedup_fn(horizon_us), HUB_EVENT, _STATE, "append", GroupStateTimeout.NoTimeout)
     return kept.unionByName(foreign)
 
 

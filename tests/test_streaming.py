@@ -177,3 +177,28 @@ def test_stream_dedup_state_carries_across_micro_batches(spark):
     assert kept_minutes == [0, 90, 200]
     assert sum(1 for r in out if r.topic is None) == 3
     assert sorted(r.offset for r in out if r.offset and r.offset >= 100) == [100, 101, 102]
+
+
+def test_late_copies_survive_and_a_restart_finds_its_state(spark):
+    import datetime as dt
+
+    from logferry.schemas import HUB_EVENT
+    from logferry.streaming.receiving import drop_redeliveries_stream
+
+    scratch = tempfile.mkdtemp(prefix="run-")
+    t0 = dt.datetime(2026, 3, 2, 10, 0)
+    # (offset, minute of delivery) per micro-batch; offsets 7, 8 and 9 arrive hours late, once each.
+    batches = [[(1, 0)], [(2, 600)], [(7, 5), (2, 610)], [(3, 900), (8, 10)], [(3, 905), (9, 20)]]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for number, batch in enumerate(batches):
+            rows = [(0, number * 10 + i, t0 + dt.timedelta(minutes=m), "t", 0, o, b"made up", {}) for i, (o, m) in enumerate(batch)]
+            spark.createDataFrame(rows, HUB_EVENT).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            spark.conf.set("spark.sql.shuffle.partitions", str(3 + number))
+            source = spark.readStream.schema(HUB_EVENT).parquet(f"{scratch}/in")
+            drop_redeliveries_stream(source, buckets=8).writeStream.format("parquet").option("path", f"{scratch}/out").option(
+                "checkpointLocation", f"{scratch}/ckpt"
+            ).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 7, 8, 9]
