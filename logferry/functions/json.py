@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -14,8 +15,50 @@ def _reject_constant(name):
 
 
 def strict_decoder() -> json.JSONDecoder:
-    """A decoder that rejects ``NaN``/``Infinity`` and control characters in strings."""
-    return json.JSONDecoder(parse_constant=_reject_constant, strict=True)
+    """A decoder that rejects ``NaN``/``Infinity`` and control characters in strings.
+
+    Numbers stay text, as Python refuses to convert very long ones."""
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str, strict=True)
+
+
+_TOKEN = re.compile(
+    r'''[ \t\r\n]*(?:([\[\]{},:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'''
+    r'''|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)'''
+)
+
+
+def is_deep_json(text: str) -> bool:
+    """True when ``text`` is one JSON value, nested to any depth (the decoder recurses)."""
+    at, open_, before = 0, [], ""  # the containers around this place, and what came last in it
+    while match := _TOKEN.match(text, at):
+        at = match.end()
+        mark, string = match[1], match[2]
+        inside = open_[-1] if open_ else ""
+        if mark in ("]", "}"):
+            if inside != ("[" if mark == "]" else "{") or before not in ("value", "open"):
+                return False
+            open_.pop()
+            before = "value"
+        elif mark == ",":
+            if not inside or before != "value":
+                return False
+            before = ","
+        elif mark == ":":
+            if before != "key":
+                return False
+            before = ":"
+        elif inside == "{" and before in ("open", ","):
+            if not string:
+                return False
+            before = "key"
+        elif before not in ("", "open", ",", ":"):
+            return False
+        elif mark:
+            open_.append(mark)
+            before = "open"
+        else:
+            before = "value"
+    return before == "value" and not open_ and at == len(text)
 
 
 def is_json(data: bytes, decoder: json.JSONDecoder | None = None) -> bool:
@@ -35,7 +78,9 @@ def is_json(data: bytes, decoder: json.JSONDecoder | None = None) -> bool:
         return False
     try:
         _, end = (decoder or strict_decoder()).raw_decode(stripped)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        return is_deep_json(stripped)
+    except ValueError:
         return False
     return end == len(stripped)
 

@@ -226,13 +226,13 @@ def deliver_broker_records(spark: SparkSession, data_dir: str, *, topics=("click
 
 
 def mirror_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enabled uncompressed topics mirrored with key and value in one JSON body."""
+    """The enabled uncompressed topics mirrored with key and value in one JSON body; a body above
+    the topic's limit fails the job."""
     out = run_dir(spark, "mirror_json_envelope")
     s = load_settings(spark, data_dir)
     topics = s.uncompressed_enabled()
     spec = MirrorSpec(
-        sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", adapter=A.json_envelope(),
-        limits=s.limits(topics), on_oversize="route", reject_path=f"{out}/reject",
+        sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", adapter=A.json_envelope(), limits=s.limits(topics)
     )
     mirror_records(spec, log_table(spark, data_dir, topics), epoch=0)
     return spark.read.parquet(f"{out}/sink").select(*COORD, "body", "properties")

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logferry.functions.gzip import gzip_size
 from logferry.operators.failover import sink_positions
-from logferry.operators.offsets import latest_positions, log_bounds, start_map, takeover_starts
+from logferry.operators.joins import join_small
+from logferry.operators.offsets import latest_positions, log_bounds, resume_from, start_map, takeover_starts
 from logferry.plans.common import load_settings, log_table
-from logferry.plans.mirror_jobs import MIRROR_GROUP
+from logferry.plans.mirror_jobs import COORD, KEYS, MIRROR_GROUP
+from logferry.plans.payload_jobs import gzip_bound
 from logferry.sources.log import read_log
 from logferry.sources.tables import read_table
+from logferry.streaming.mirror import topic_limit
 from logferry.streaming.progress import ProgressTable
+from logferry.workspace import cut_lineage
 
 
 def takeover_start_positions(spark: SparkSession, data_dir: str, *, group_id: str = MIRROR_GROUP, progress_path: str | None = None) -> DataFrame:
@@ -38,6 +43,31 @@ def consumer_failover_positions(spark: SparkSession, data_dir: str) -> DataFrame
     return sink_positions(read_table(spark, data_dir, "hub_events"), latest_positions(read_table(spark, data_dir, "group_commits")))
 
 
+def mirror_blockers(spark: SparkSession, data_dir: str, *, group_id: str = MIRROR_GROUP) -> DataFrame:
+    """Per partition the first record that the mirror cannot send from where its group stands, and
+    how many records wait before and behind it.
+
+    Only values that could exceed the limit once compressed are compressed at all.
+    """
+    settings = load_settings(spark, data_dir)
+    zipped = settings.gzip_enabled()
+    topics = settings.uncompressed_enabled() + zipped
+    positions = latest_positions(read_table(spark, data_dir, "group_commits"), group_id=group_id)
+    pending = resume_from(log_table(spark, data_dir).where(F.col("topic").isin(topics)), positions)
+    sized = pending.withColumns({"value_bytes": F.octet_length("value").cast("bigint"), "limit_bytes": topic_limit(settings.limits(topics))})
+    is_zipped = F.col("topic").isin(zipped)
+    suspect = sized.where(F.col("value").isNull() | (F.when(is_zipped, gzip_bound(F.col("value_bytes"))).otherwise(F.col("value_bytes")) > F.col("limit_bytes")))
+    sent_bytes = F.when(is_zipped, gzip_size("value")).otherwise(F.col("value_bytes"))
+    reason = F.when(F.col("value").isNull(), "null_value").when(sent_bytes > F.col("limit_bytes"), "too_large")
+    blocking = suspect.select(*COORD, "value_bytes", reason.alias("reason")).where("reason is not null").distinct()
+    first = cut_lineage(blocking.groupBy(*KEYS).agg(F.min(F.struct("offset", "reason", "value_bytes")).alias("first"), F.count("*").alias("n_blocking")))
+    first = first.select(*KEYS, F.col("first.offset").alias("blocked_offset"), "first.reason", "first.value_bytes", "n_blocking")
+    waiting = join_small(pending.select(*COORD).distinct(), first.select(*KEYS, "blocked_offset"), KEYS).groupBy(*KEYS).agg(
+        F.count_if(F.col("offset") < F.col("blocked_offset")).alias("n_before"), F.count_if(F.col("offset") > F.col("blocked_offset")).alias("n_behind")
+    )
+    return first.join(waiting, KEYS)
+
+
 TAKEOVER_START_POSITIONS_SQL = """WITH s AS (SELECT topic, arg_max(mirror_enabled, updated_at) AS enabled FROM topic_configs GROUP BY topic),
 b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM log_records JOIN s USING (topic) WHERE enabled GROUP BY ALL),
 p AS (SELECT topic, "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS pos

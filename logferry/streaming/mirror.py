@@ -40,7 +40,9 @@ class MirrorSpec:
     those of ``compressed_topics``. An event weighs its body, its properties and
     ``event_overhead``; ``limits`` gives the most that a topic's events and batches may weigh.
     With ``on_oversize="route"`` larger events go to the reject table, like the null values of
-    an adapter with the policy ``"route"``. A rejected event ends the batch before it, as if the
+    an adapter with the policy ``"route"``. With ``"split"`` they are sent in parts, which consumers
+    join again by the properties ``topic``, ``partition``, ``offset``, ``part_no`` and ``n_parts``; there
+    the limits are for bodies alone. ``keep`` names record columns to hand to the sink. A rejected event ends the batch before it, as if the
     sink had refused it, unless ``rejects_close_batches`` is off. ``ordered_input`` says that each
     log partition comes whole, in order and without repeats in one task, as brokers are read;
     then nothing is shuffled.
@@ -57,19 +59,20 @@ class MirrorSpec:
     on_oversize: str = "fail"
     rejects_close_batches: bool = True
     carry_raw_bytes: bool = False
+    keep: tuple[str, ...] = ()
     ordered_input: bool = False
 
     def __post_init__(self):
         self.codec = normalize_codec(self.codec)
         self.progress = ProgressTable(self.progress_path) if self.progress_path else None
-        if self.on_oversize not in ("fail", "route"):
-            raise ValueError("on_oversize must be 'fail' or 'route'")
+        if self.on_oversize not in ("fail", "route", "split"):
+            raise ValueError("on_oversize must be 'fail', 'route' or 'split'")
         routes = self.on_oversize == "route" or getattr(self.adapter, "on_null", None) == "route"
         if routes and not self.reject_path:
             raise ValueError("routing events needs a reject table")
 
 
-def _limit(limits: Mapping[str, int] | int) -> Column:
+def topic_limit(limits: Mapping[str, int] | int) -> Column:
     """The limit of each event's topic; topics without one of their own have the default."""
     default = F.lit(limits if isinstance(limits, int) else DEFAULT_MAX_EVENT_BYTES).cast("bigint")
     if isinstance(limits, int) or not limits:
@@ -78,28 +81,59 @@ def _limit(limits: Mapping[str, int] | int) -> Column:
     return F.coalesce(by_topic[F.col("topic")].cast("bigint"), default)
 
 
+def in_parts(events: DataFrame) -> DataFrame:
+    """Each event as the fewest parts of at most ``limit_bytes``, in byte order; most have one."""
+    n_parts = F.greatest(F.lit(1), F.ceil(F.octet_length("body") / F.col("limit_bytes"))).cast("int")
+    parts = events.withColumn("n_parts", F.coalesce(n_parts, F.lit(1))).withColumn("part_no", F.explode(F.expr("sequence(0, n_parts - 1)")))
+    cut = F.when(F.col("n_parts") == 1, F.col("body")).otherwise(
+        F.substring("body", (F.col("part_no") * F.col("limit_bytes") + 1).cast("int"), F.col("limit_bytes").cast("int"))
+    )
+    names = ("topic", "partition", "offset", "part_no", "n_parts")
+    place = F.create_map(*chain.from_iterable((F.lit(c), F.col(c).cast("string")) for c in names))
+    own = F.map_filter("properties", lambda key, _: ~key.isin(*names))
+    return parts.withColumns({"body": cut, "properties": F.map_concat(own, place)})
+
+
 def _events(spec: MirrorSpec, records: DataFrame) -> DataFrame:
     """One row per record: its event with size and limit, and the reason why it must not be sent."""
-    extra = ["raw_bytes"] if spec.carry_raw_bytes else []
-    if extra:
+    extra = _carried(spec)
+    if spec.carry_raw_bytes:
         records = records.withColumn("raw_bytes", F.octet_length("value").cast("bigint"))
     events = A.to_events(records, spec.adapter, keep=tuple(extra), keep_nulls=True)
     if spec.codec:
         events = compress_events(events, spec.codec, topics=spec.compressed_topics, keep_nulls=True)
-    sized = events.withColumns({"size_bytes": event_size(event_overhead=spec.event_overhead), "limit_bytes": _limit(spec.limits)})
+    events = events.withColumn("limit_bytes", topic_limit(spec.limits))
+    if spec.on_oversize == "split":
+        sized = in_parts(events).withColumn("size_bytes", F.octet_length("body").cast("bigint"))
+    else:
+        sized = events.withColumn("size_bytes", event_size(event_overhead=spec.event_overhead))
     oversize = F.col("size_bytes") > F.col("limit_bytes")
     refused_null = F.col("body").isNull() & F.lit(getattr(spec.adapter, "on_null", None) != "skip")
     return sized.withColumn("reason", F.when(refused_null, "null_value").when(oversize, "oversize"))
 
 
+def _carried(spec: MirrorSpec) -> list[str]:
+    return [*spec.keep, *(["raw_bytes"] if spec.carry_raw_bytes else [])]
+
+
+#: Places for the parts of one record between its offset and the next, where parts are packed as events.
+PART_BITS = 20
+
+
 def _packed(spec: MirrorSpec, events: DataFrame, widest: int) -> DataFrame:
     """Whole batches inside tasks; only partitions that are too wide for one task are cut."""
     if spec.ordered_input:
         return pack_in_place(events)
+    bits = PART_BITS if spec.on_oversize == "split" else 0
+    if bits:
+        events = events.withColumn("offset", F.shiftleft("offset", bits) + F.col("part_no"))
     if widest <= DEFAULT_CHUNK_OFFSETS:
-        return pack_in_place(in_offset_order(events))
-    limits = [r.limit_bytes for r in events.select("limit_bytes").distinct().collect()]  # as many as settings
-    return reduce(DataFrame.unionByName, [send_groups(events.where(F.col("limit_bytes") == n), n) for n in limits])
+        packed = pack_in_place(in_offset_order(events))
+    else:
+        limits = [r.limit_bytes for r in events.select("limit_bytes").distinct().collect()]  # as many as settings
+        parts = [send_groups(events.where(F.col("limit_bytes") == n), n, chunk_offsets=DEFAULT_CHUNK_OFFSETS << bits) for n in limits]
+        packed = reduce(DataFrame.unionByName, parts)
+    return packed.withColumn("offset", F.shiftright("offset", bits)) if bits else packed
 
 
 def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_write=None) -> None:
@@ -109,14 +143,15 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
     try:
         ranges = events.groupBy(*KEYS).agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-            F.count("*").alias("n_records"), F.count_if(F.col("reason") == "oversize").alias("n_oversize"),
+            F.count_if(F.col("part_no") == 0 if spec.on_oversize == "split" else F.lit(True)).alias("n_records"),
+            F.count_if(F.col("reason") == "oversize").alias("n_oversize"),
             F.count("reason").alias("n_refused"),
         ).collect()
         if not ranges:
             return
         if spec.on_oversize == "fail" and any(r.n_oversize for r in ranges):
             raise ValueError("an event exceeds the sink's size limit")
-        extra = ["raw_bytes"] if spec.carry_raw_bytes else []
+        extra = _carried(spec)
         if any(r.n_refused for r in ranges):
             rejected = events.where("reason is not null").withColumn("epoch", F.lit(epoch).cast("bigint"))
             rejected.select(*SINK_COLUMNS, *extra, "size_bytes", "reason", "epoch").write.mode("append").parquet(spec.reject_path)
