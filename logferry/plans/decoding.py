@@ -75,7 +75,7 @@ def invalid_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     log = distinct_log(spark, data_dir, text_topics).where(F.col("value").isNotNull())
     utf8_ok = valid_utf8("value")
     is_json_topic = F.col("topic").isin(json_topics)
-    problem = F.when(~utf8_ok, "bad_utf8").when(is_json_topic & ~is_json_text("value"), "bad_json")
+    problem = F.when(~utf8_ok, "bad_utf8").when(is_json_topic & ~is_json_text(F.when(is_json_topic, F.col("value"))), "bad_json")
     return (
         log.select("topic", "partition", "offset", F.octet_length("value").alias("value_bytes"), problem.alias("problem"))
         .where(F.col("problem").isNotNull())

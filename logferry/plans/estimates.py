@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logferry.functions.gzip import gzip_size
-from logferry.plans.common import distinct_log
+from logferry.operators.dedup import distinct_records
+from logferry.plans.common import distinct_log, log_table
 
 # Below this estimate, a (topic, day) is recounted exactly: sketches are least reliable
 # for small sets, and small sets are cheap to count.
@@ -35,7 +36,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str, *, exact_below: int
         F.count(F.lit(1)).alias("n_records"),
     )
     small = est.where(F.col("approx_keys") < exact_below).select("topic", "day")
-    exact = keyed.join(F.broadcast(small), ["topic", "day"]).groupBy("topic", "day").agg(
+    exact = keyed.join(small, ["topic", "day"]).groupBy("topic", "day").agg(
         F.count_distinct("key").alias("exact_keys")
     )
     return est.join(exact, ["topic", "day"], "left").select(
@@ -73,10 +74,9 @@ def approx_compression_ratio(
 ) -> DataFrame:
     """Per topic: gzip ratio estimated from a sample of records (all records of small topics);
     only sampled values are compressed."""
-    log = distinct_log(spark, data_dir).where(F.col("value").isNotNull())
-    counts = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    j = log.join(F.broadcast(counts), "topic")
-    picked = j.where((F.col("_n") < take_all_below) | sample_flag(fraction))
+    counts = distinct_log(spark, data_dir, columns=[F.col("value").isNotNull().alias("valued")]).where("valued").groupBy("topic").agg(F.count("*").alias("_n"))
+    j = log_table(spark, data_dir).where(F.col("value").isNotNull()).join(counts, "topic")
+    picked = distinct_records(j.where((F.col("_n") < take_all_below) | sample_flag(fraction)))
     sized = picked.select("topic", F.octet_length("value").cast("bigint").alias("raw"), gzip_size("value").alias("gz"))
     agg = sized.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_sampled"), F.sum("raw").alias("raw"), F.sum("gz").alias("gz")
@@ -93,6 +93,6 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01
     log = distinct_log(spark, data_dir, columns=["key"]).where(F.col("key").isNotNull())
     per_key = log.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"))
     totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_t"))
-    return per_key.join(F.broadcast(totals), "topic").where(F.col("est_records") >= F.lit(share) * F.col("_t")).select(
+    return per_key.join(totals, "topic").where(F.col("est_records") >= F.lit(share) * F.col("_t")).select(
         "topic", "key", "est_records"
     )

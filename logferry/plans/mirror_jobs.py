@@ -15,7 +15,7 @@ from logferry.operators.dedup import distinct_records
 from logferry.operators.offsets import latest_positions, resume_from
 from logferry.plans.batching_jobs import next_fit_sql
 from logferry.plans.common import distinct_log, load_settings, log_table
-from logferry.schemas import EVENT
+from logferry.schemas import EVENT, RANGE
 from logferry.sinks.broker import to_broker_records
 from logferry.sinks.deliver import deliver
 from logferry.sinks.sender import file_sink
@@ -176,27 +176,22 @@ def mirror_backfill(spark: SparkSession, data_dir: str, *, group_id: str = MIRRO
     s = load_settings(spark, data_dir)
     plain = s.uncompressed_enabled()
     gz = s.gzip_enabled()
-    taken = resume_from(distinct_log(spark, data_dir, plain + gz), pos, default="earliest").persist()
-    try:
-        if plain or gz:
-            spec = MirrorSpec(
-                sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
-                codec="gzip" if gz else None, compressed_topics=tuple(gz), limits=s.limits(plain + gz),
-                on_oversize="route",
-            )
-            mirror_records(spec, taken, epoch=spec.progress.next_epoch(spark))
-        ranges = taken.groupBy(*KEYS).agg(
-            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-            F.count(F.lit(1)).alias("n_records"),
-        ).select(F.lit(group_id).alias("group_id"), *KEYS, "from_offset", "until_offset", "n_records")
-        ranges = ranges.persist()
-        ranges.select(
-            "group_id", *KEYS, F.col("until_offset").alias("committed_offset"),
-            F.current_timestamp().alias("commit_time"), F.lit("mirror backfill").alias("metadata"),
-        ).write.mode("append").parquet(offsets_table)
-        return ranges
-    finally:
-        taken.unpersist()
+    taken = []
+    if plain or gz:
+        spec = MirrorSpec(
+            sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress", reject_path=f"{out}/reject",
+            codec="gzip" if gz else None, compressed_topics=tuple(gz), limits=s.limits(plain + gz),
+            on_oversize="route",
+        )
+        waiting = resume_from(log_table(spark, data_dir, plain + gz), pos, default="earliest")
+        taken = mirror_records(spec, waiting, epoch=spec.progress.next_epoch(spark))
+    rows = [tuple(r[c] for c in RANGE.names) for r in taken]
+    ranges = spark.createDataFrame(rows, RANGE).select(F.lit(group_id).alias("group_id"), *RANGE.names)
+    ranges.select(
+        "group_id", *KEYS, F.col("until_offset").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"), F.lit("mirror backfill").alias("metadata"),
+    ).coalesce(1).write.mode("append").parquet(offsets_table)
+    return ranges
 
 
 def _value_events(spark, data_dir, topics):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logferry.operators.dedup import copy_report, distinct_records
-from logferry.operators.joins import join_small
+from logferry.operators.failover import with_range_start
 from logferry.operators.offsets import advance_offsets, latest_positions, log_bounds, offset_ranges, resume_from
 from logferry.operators.scans import with_previous, with_prior_max
 from logferry.plans.common import distinct_log, log_table, settings
@@ -49,15 +49,16 @@ def offset_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_byte_summary(spark: SparkSession, data_dir: str, *, topics=("clickstream", "payments.v2")) -> DataFrame:
     """What would arrive per partition of two mirrored topics, and where to resume."""
-    return arrival_summary(distinct_log(spark, data_dir, list(topics), columns=["value"]))
+    sized = distinct_log(spark, data_dir, list(topics), columns=[F.octet_length("value").alias("value_bytes")])
+    return arrival_summary(sized, F.col("value_bytes"))
 
 
-def arrival_summary(log: DataFrame) -> DataFrame:
+def arrival_summary(log: DataFrame, value_bytes: Column | None = None) -> DataFrame:
     """Per partition of a log: value-only events, body bytes (null values count 0 bytes),
     and the half-open offset range, i.e. where a mirror would resume."""
     return log.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("body_bytes"),
+        F.coalesce(F.sum(F.octet_length("value") if value_bytes is None else value_bytes), F.lit(0)).cast("bigint").alias("body_bytes"),
         F.min("offset").alias("from_offset"),
         (F.max("offset") + 1).alias("until_offset"),
     )
@@ -70,7 +71,7 @@ def _positions(spark, data_dir, group_id=None):
 def resume_from_offsets(spark: SparkSession, data_dir: str, *, group_id: str = MIRROR_GROUP, default: str = "earliest") -> DataFrame:
     """Records from the group's committed positions on (earliest where it has none)."""
     pos = _positions(spark, data_dir, group_id).select(*KEYS, "committed_offset")
-    out = resume_from(distinct_log(spark, data_dir), pos, default=default)
+    out = distinct_records(resume_from(log_table(spark, data_dir), pos, default=default))
     return out.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -104,7 +105,7 @@ def commit_offsets_upsert(spark: SparkSession, data_dir: str, *, group_id: str =
     commits = commits.unionByName(read_written(spark, out, commits.schema)).where(F.col("group_id") == group_id)
     pos = latest_positions(commits)
     group_topics = commits.select("topic").distinct()
-    ranges = offset_ranges(log_table(spark, data_dir)).join(F.broadcast(group_topics), "topic")
+    ranges = offset_ranges(log_table(spark, data_dir)).join(group_topics, "topic")
     ranges = ranges.select(F.lit(group_id).alias("group_id"), *KEYS, "until_offset")
     # Positions are read from the table that is written below, so they are fixed first.
     merged = cut_lineage(advance_offsets(pos, ranges))
@@ -123,12 +124,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = latest_positions(commits).select("group_id", *KEYS, "committed_offset")
     rows = rows.join(pos, ["group_id", *KEYS], "left")
     small = rows.select("group_id", *KEYS, "committed_offset")
-    per_record = join_small(log, small, KEYS)
-    behind = per_record.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    lag = behind.groupBy("group_id", *KEYS).agg(
-        F.count(F.lit(1)).alias("lag_records"),
-        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("lag_bytes"),
+    # Records are counted between neighbouring positions, and only the counts meet the groups.
+    cuts = pos.where("committed_offset is not null").select(*KEYS, F.col("committed_offset").alias("cut"))
+    between = with_range_start(log, cuts, KEYS, "offset", "range").groupBy(*KEYS, "range").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value_bytes"), F.lit(0)).alias("bytes")
     )
+    behind = between.join(small, KEYS).where(F.col("committed_offset").isNull() | (F.col("range") >= F.col("committed_offset")))
+    lag = behind.groupBy("group_id", *KEYS).agg(F.sum("n").alias("lag_records"), F.sum("bytes").alias("lag_bytes"))
     out = rows.join(lag, ["group_id", *KEYS], "left")
     start = F.greatest(F.coalesce(F.col("committed_offset"), F.col("log_start")), F.col("log_start"))
     return out.select(
@@ -181,15 +183,15 @@ def late_records(spark: SparkSession, data_dir: str, *, tolerance_ms: int = 60_0
 
 def throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and payload bytes per topic and UTC minute of record time."""
-    log = distinct_log(spark, data_dir, columns=["timestamp", "value"]).where(_set_time())
+    log = distinct_log(spark, data_dir, columns=["timestamp", F.octet_length("value").alias("value_bytes")]).where(_set_time())
     return minute_counts(log)
 
 
 def minute_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", _micros_floor(F.col("timestamp"), 60_000_000).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.sum(F.col("value").isNull().cast("bigint")).alias("n_null_values"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.sum(F.col("value_bytes").isNull().cast("bigint")).alias("n_null_values"),
     )
 
 

@@ -136,8 +136,9 @@ def _packed(spec: MirrorSpec, events: DataFrame, widest: int) -> DataFrame:
     return packed.withColumn("offset", F.shiftright("offset", bits)) if bits else packed
 
 
-def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_write=None) -> None:
-    """Deliver one micro-batch (or one backfill run) of log records, then publish its ranges."""
+def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_write=None) -> list:
+    """Deliver one micro-batch (or one backfill run) of log records, then publish its ranges, which
+    are also returned: one row per log partition."""
     spark = records.sparkSession
     events = _events(spec, records if spec.ordered_input else distinct_records(records)).persist()
     try:
@@ -148,7 +149,7 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
             F.count("reason").alias("n_refused"),
         ).collect()
         if not ranges:
-            return
+            return []
         if spec.on_oversize == "fail" and any(r.n_oversize for r in ranges):
             raise ValueError("an event exceeds the sink's size limit")
         extra = _carried(spec)
@@ -162,6 +163,7 @@ def mirror_records(spec: MirrorSpec, records: DataFrame, epoch: int, after_sink_
             after_sink_write(epoch)
         if spec.progress is not None:
             spec.progress.record(spark, ranges, epoch)
+        return ranges
     finally:
         events.unpersist()
 
