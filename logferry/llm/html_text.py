@@ -5,7 +5,7 @@ one path speak for an article, short ones between many tags for navigation. For
 the mean text length and the punctuation are measured, smoothed over neighbouring paths in page
 order and fused into one ratio; paths above a threshold are content. A tag that marks an article
 raises the ratio by a limited bonus, so that text outside it can be content too; what tags and class
-names mark as beside the article (a menu, an advert) is none. Short texts between content of the same
+names mark as beside the article (a menu, an advert) is none, unless it is most of the page. Short texts between content of the same
 container, and headings before it, belong to it.
 """
 
@@ -25,11 +25,14 @@ from pyspark.sql.types import StructType
 from logferry.llm.tables import table
 from logferry.llm.text import slices
 
-#: A comment, a declaration, or a tag with its name and attributes; quoted values may hold ">".
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+#: A comment, a declaration, or a tag with its name and attributes. Quotes count only where a value
+#: begins, and no alternative reaches past the next "<" outside them, so a page is read once.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>="']|=\s*(?:"[^"]*"|'[^']*')?+|["'])*+)>""", re.DOTALL
+)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Tags whose content is not text of the page.
-SILENT = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title"}
+SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "input", "label", "fieldset"}
 ARTICLE = {"article", "main"}
@@ -38,12 +41,22 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in class, id and role values that name parts beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|login|menu|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Class, id and role values that name parts beside the article: one of these words, alone or
+#: joined with each other and with words that only say what kind of part or where it is.
+COMMENTS = {"comment", "comments", "disqus", "replies", "reply"}
+BESIDE = COMMENTS | {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "contentinfo", "cookie", "cookies",
+    "footer", "header", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
+    "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
+}
+PART = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "global", "inner", "item", "items", "left", "links",
+    "list", "main", "outer", "page", "posts", "primary", "right", "secondary", "section", "signup", "site", "top", "wrap", "wrapper",
+}
+#: The number of the page itself as a container.
+PAGE = -1
+#: Browsers nest elements no deeper than this; further ones become siblings.
+MAX_DEPTH = 512
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 #: Mean text length of a path, in characters, that gives it a ratio of about 1, and the ratio that content needs.
 TYPICAL_LENGTH, THRESHOLD = 80.0, 0.5
@@ -52,16 +65,32 @@ ARTICLE_BONUS = 0.3
 HEADING = re.compile(r"(?:^|/)h[1-6]$")
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, tuple[int, ...], str]]:
-    """Text blocks of a page in order: tag path, prior (1 article, -1 beside it, 0 unknown), the
-    numbers of the path's elements, text.
+def beside(names: str) -> set[str]:
+    """The words by which class, id and role values name a part beside the article."""
+    found = set()
+    for name in names.lower().split():
+        words = set(re.split(r"[-_]+", name)) - {""}
+        if words <= BESIDE | PART:
+            found |= words & BESIDE
+    return found
+
+
+#: What an element says about its text: it is never shown, beside the article (an article's own header
+#: apart, as its headings belong to the text), of unknown kind, or part of the article.
+NEVER, OWN_HEADER, OUTSIDE, UNKNOWN, INSIDE = -3, -2, -1, 0, 1
+
+
+def blocks(html: str, void: frozenset[int] = frozenset()) -> Iterator[tuple[str, int, tuple[int, ...], int | None, str]]:
+    """Text blocks of a page in order: tag path, what is said about it, the numbers of the path's
+    elements, the element whose mark puts it beside the article, text.
 
     Tags need not be closed or nested well: an end tag closes everything since its start tag, an
-    end tag without a start is ignored, and a paragraph ends at the next block.
+    end tag without a start is ignored, and a paragraph ends at the next block. A head needs no
+    end, as what it may hold is skipped anyway. Marks of the elements in ``void`` do not count.
     """
-    stack: list[tuple[str, int, int]] = []  # tag, prior of what it holds (-2 is never text), where it starts
+    stack: list[tuple[str, int, int, int | None]] = []  # tag, what is said, where it starts, whose mark that is
     held: list[str] = []
-    where, at = ("", 0, ()), 0
+    where, at = ("", UNKNOWN, (), None), 0
     length = len(html)
 
     def close():
@@ -72,17 +101,17 @@ def blocks(html: str) -> Iterator[tuple[str, int, tuple[int, ...], str]]:
     while at <= length:
         match = TAG.search(html, at)
         text = html[at : match.start() if match else length]
-        prior = stack[-1][1] if stack else 0
-        if text and prior != -2:
+        _, said, _, marked = stack[-1] if stack else ("", UNKNOWN, 0, None)
+        if text and said != NEVER:
             if not held:
-                around = [(tag, begin) for tag, _, begin in stack if tag not in INLINE]
-                where = ("/".join(tag for tag, _ in around), prior, tuple(begin for _, begin in around))
+                around = [(tag, begin) for tag, _, begin, _ in stack if tag not in INLINE]
+                where = ("/".join(tag for tag, _ in around), max(said, OUTSIDE), tuple(begin for _, begin in around), marked)
             held.append(text)
         if match is None:
             break
         at = match.end()
         name = (match[2] or "").lower()
-        if not name:
+        if not name or name == "head":
             continue
         if name == "br":
             held.append(" ")
@@ -99,29 +128,54 @@ def blocks(html: str) -> Iterator[tuple[str, int, tuple[int, ...], str]]:
             continue
         if name in VOID:
             continue
-        if block and stack and "p" in (tag for tag, *_ in stack):
-            # A block inside a paragraph means that the paragraph was left open.
-            del stack[next(i for i, (tag, *_) in enumerate(stack) if tag == "p") :]
-        outer = stack[-1][1] if stack else 0
-        named = " ".join(a or b or c for a, b, c in NAMED.findall(match[3]))
-        if outer == -2 or name in SILENT or re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", match[3]):
-            prior = -2
-        elif outer == -1 or name in FURNITURE or (named and BESIDE.search(named)):
-            prior = -1
-        else:
-            prior = 1 if name in ARTICLE else outer
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else length
             continue
-        stack.append((name, prior, match.start()))
+        if block and stack and "p" in (tag for tag, *_ in stack):
+            # A block inside a paragraph means that the paragraph was left open.
+            del stack[next(i for i, (tag, *_) in enumerate(stack) if tag == "p") :]
+        _, said, _, marked = stack[-1] if stack else ("", UNKNOWN, 0, None)
+        begin = match.start()
+        # Names on the page as a whole describe its layout.
+        words = beside(" ".join(a or b or c for a, b, c in NAMED.findall(match[3]))) if name not in ("html", "body") else set()
+        if said == NEVER or name in SILENT or re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", match[3]):
+            said = NEVER
+        elif said == OWN_HEADER and HEADING.search(name):
+            said = INSIDE
+        elif said in (OWN_HEADER, OUTSIDE):
+            pass
+        elif name == "header" and said == INSIDE:
+            said = OWN_HEADER
+        elif begin not in void and (name in FURNITURE or words):
+            # Only forms and names can be wrong about the text, and names of comments are not.
+            said, marked = OUTSIDE, begin if name == "form" or name not in FURNITURE and not words & COMMENTS else None
+        elif name in ARTICLE:
+            said = INSIDE
+        if len(stack) < MAX_DEPTH:
+            stack.append((name, said, begin, marked))
     if held and (done := close()):
         yield *where, done
 
 
+def page_blocks(html: str) -> list[tuple[str, int, tuple[int, ...], str]]:
+    """The blocks of a page, without the marks of forms and named parts that hold most of its text."""
+    void: frozenset[int] = frozenset()
+    while True:
+        found = list(blocks(html, void))
+        held: dict[int | None, int] = defaultdict(int)
+        for *_, marked, text in found:
+            held[marked] += len(text)
+        whole = sum(held.values())
+        heavy = {m for m, n in held.items() if m is not None and 2 * n > whole}
+        if not heavy:
+            return [(path, said, elements, text) for path, said, elements, _, text in found]
+        void |= heavy
+
+
 def main_text(html: str | None) -> str:
     """Content blocks of a page joined by line breaks."""
-    found = list(blocks(html or ""))
+    found = page_blocks(html or "")
     sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, prior, _, text in found:
         for i, value in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
@@ -139,26 +193,31 @@ def main_text(html: str | None) -> str:
     first: dict[int, int] = {}
     last: dict[int, int] = {}
     for i, (_, _, elements, _) in enumerate(found):
-        if content[i] and len(elements) > 1:
-            first.setdefault(elements[-2], i)
-            last[elements[-2]] = i
+        if content[i]:
+            container = (PAGE, *elements)[-2] if elements else PAGE
+            first.setdefault(container, i)
+            last[container] = i
     for i, (path, prior, elements, _) in enumerate(found):
         if not content[i] and prior >= 0:
             heading = HEADING.search(path)
-            content[i] = any(i < last[x] and (heading or i > first[x]) for x in elements if x in last)
+            content[i] = any(i < last[x] and (heading or i > first[x]) for x in (PAGE, *elements) if x in last)
     return "\n".join(text for (*_, text), kept in zip(found, content) if kept)
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``pages`` with ``text``, empty for a null or textless page, and ``n_chars``, its code points."""
+    """``pages`` with ``text``, empty for a null or textless page, and ``n_chars``, its code points.
+
+    Columns of these names are replaced.
+    """
+    pages = pages.withColumn("_page", F.col(html_col)).drop("text", "n_chars")
     schema = StructType(pages.schema.fields + StructType.fromDDL("text string, n_chars long").fields)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, html_col):
-            texts = pa.array([main_text(x) for x in part[html_col].to_pylist()], pa.string())
+        for part in slices(batches, "_page"):
+            texts = pa.array([main_text(x) for x in part["_page"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*part.columns, texts, pc.utf8_length(texts).cast(pa.int64())], schema.names)
 
-    return pages.mapInArrow(extract, schema)
+    return pages.mapInArrow(extract, schema).drop("_page")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
