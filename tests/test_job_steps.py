@@ -78,3 +78,22 @@ def test_side_tables_are_not_repeated_on_rerun(spark, sf001):
         if os.path.exists(f"{out}/{side}"):
             t = spark.read.parquet(f"{out}/{side}")
             assert t.count() == t.select("hub_partition", "sequence_number").distinct().count()
+
+
+def test_later_copies_update_the_clean_row(spark, sf0001):
+    import datetime as dt
+
+    from logferry.schemas import HUB_EVENT
+
+    data, out, t0 = _scratch("data"), _scratch("ingest3"), dt.datetime(2026, 3, 3)
+    spark.read.parquet(f"{sf0001}/topic_configs.parquet").write.parquet(f"{data}/topic_configs.parquet")
+
+    def deliver(*events):  # made-up deliveries: sequence number, minute, offset
+        rows = [(0, s, t0 + dt.timedelta(minutes=m), "audit_log", 0, o, b"line %d" % o, {}) for s, m, o in events]
+        spark.createDataFrame(rows, HUB_EVENT).write.mode("append").parquet(f"{data}/hub_events.parquet")
+        found = audits.consumer_ingest(spark, data, out_dir=out).collect()
+        return sorted((r.offset, r.copies, bytes(r.value), (r.first_enqueued_time - t0).seconds // 60) for r in found)
+
+    assert deliver((1, 5, 1), (2, 6, 2)) == [(1, 1, b"line 1", 5), (2, 1, b"line 2", 6)]
+    assert deliver((3, 3, 1), (4, 9, 3)) == [(1, 2, b"line 1", 3), (2, 1, b"line 2", 6), (3, 1, b"line 3", 9)]
+    assert deliver() == [(1, 2, b"line 1", 3), (2, 1, b"line 2", 6), (3, 1, b"line 3", 9)]
