@@ -16,7 +16,7 @@ The noisy value of the first path left out tells how likely each of the others w
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -41,17 +41,25 @@ class Vocabulary:
     """For each piece its UTF-8 bytes and log weight, and the tree of all pieces' bytes.
 
     ``steps`` has 256 times a state of the tree plus the byte that leads on to the state in
-    ``following``, in ascending order. ``ends`` is the piece that ends in a state, or -1.
-    ``single`` is the piece of each byte value.
+    ``reached``. ``ends`` is the piece that ends in a state, or -1. ``single`` is the piece of each
+    byte value.
     """
 
     data: np.ndarray
     offsets: np.ndarray
     weight: np.ndarray
     steps: np.ndarray
-    following: np.ndarray
+    reached: np.ndarray
     ends: np.ndarray
     single: np.ndarray
+    table: np.ndarray | None = None
+
+    def following(self) -> np.ndarray:
+        """The state after each state and byte, 0 for none; made where it is used, as it is large."""
+        if self.table is None:
+            self.table = np.zeros(256 * len(self.ends), np.int32)
+            self.table[self.steps] = self.reached
+        return self.table
 
 
 @dataclass
@@ -117,13 +125,13 @@ def lattice_of(texts: pa.Array, vocabulary: Vocabulary) -> Lattice:
     width = np.diff(np.append(heads, len(data)))
     inside = heads < last[heads]
     at, wide, state, length = heads[inside], width[inside], np.zeros(inside.sum(), np.int32), 0
+    following = vocabulary.following()
     own = np.zeros(len(data), bool)
     found = []
     while len(at):
-        step = state << 8 | data[at + length]
-        where = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
-        on = vocabulary.steps[where] == step
-        at, wide, state = at[on], wide[on], vocabulary.following[where[on]]
+        state = following[state << 8 | data[at + length]]
+        on = np.flatnonzero(state)
+        at, wide, state = at[on], wide[on], state[on]
         length += 1
         piece = vocabulary.ends[state]
         own[at[(piece >= 0) & (wide == length)]] = True
@@ -170,8 +178,14 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
 
 
 def taken(lattice: Lattice, group: np.ndarray, dice: np.ndarray) -> np.ndarray:
-    """An edge of each group by their chances, for ``dice`` from 0 to 1."""
-    return np.clip(np.searchsorted(lattice.summed, group + dice, side="right"), lattice.first[group], lattice.first[group + 1] - 1)
+    """An edge of each group by their chances, for ``dice`` from 0 to 1. Groups are small, so their
+    edges are tried one after another."""
+    edges, last, wanted = lattice.first[group], lattice.first[group + 1] - 1, group + dice
+    on = np.flatnonzero((edges < last) & (lattice.summed[edges] <= wanted))
+    while len(on):
+        edges[on] += 1
+        on = on[(edges[on] < last[on]) & (lattice.summed[edges[on]] <= wanted[on])]
+    return edges
 
 
 def draw(lattice: Lattice, texts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,12 +209,13 @@ def draw(lattice: Lattice, texts: np.ndarray, seeds: np.ndarray) -> tuple[np.nda
 
 
 def sampled_paths(
-    lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], start: int, stop: int, rng: np.random.Generator
-) -> tuple[list[tuple[np.ndarray, float]], float]:
-    """Different paths through the pre-tokens from ``start`` to ``stop`` as edges and log probability,
-    best noisy value first, and the noisy value of the next one (minus infinity if there is none).
+    lattice: Lattice, samples: int, rng: np.random.Generator
+) -> Generator[int, tuple[np.ndarray, np.ndarray], tuple[list[tuple[np.ndarray, float]], float]]:
+    """Different paths through the pre-tokens of a text as edges and log probability, best noisy value
+    first, and the noisy value of the next one (minus infinity if there is none).
 
-    There are as many as ``draws``, each of which is used for one path, or as many as exist.
+    There are as many as ``samples`` or as many as exist. For each path the search yields the
+    pre-token from which on it needs a drawn one, and takes the edges and where each pre-token starts.
     """
 
     def opened(path, begin, before, top, others=None):
@@ -213,8 +228,7 @@ def sampled_paths(
         place += reached[:-1]
         return place - np.log(rng.standard_exponential(len(place)) + np.exp(place - top)), reached
 
-    edges, bounds = draws[0]
-    path, begins = edges[bounds[start] : bounds[stop]], bounds[start:stop] - bounds[start]
+    path, begins = yield 0
     top = -np.log(rng.standard_exponential())
     values, reached = opened(path, 0, 0.0, top)
     paths = [(path, float(reached[-1]))]
@@ -224,7 +238,7 @@ def sampled_paths(
         path, begins, begin, values, reached, before = max(nodes, key=lambda x: x[3].max(initial=-np.inf))
         at = int(values.argmax()) if len(values) else 0
         top = float(values[at]) if len(values) else -np.inf
-        if len(paths) == len(draws) or top == -np.inf:
+        if len(paths) == samples or top == -np.inf:
             return paths, top
         values[at] = -np.inf
         spent = float(reached[at])
@@ -238,17 +252,38 @@ def sampled_paths(
         rest = float(np.delete(chance, choice).sum())
         tail = [int(options[choice])]
         while (group := lattice.group[lattice.target[tail[-1]]]) >= 0:
-            tail.append(int(taken(lattice, group, rng.random())))
-        edges, bounds = draws[len(paths)]
+            tail.append(int(taken(lattice, np.array([group]), rng.random())[0]))
         word = int(np.searchsorted(begins, at, side="right"))
-        later = bounds[start + word : stop + 1]
-        begins = np.concatenate([begins[:word], later[:-1] - later[0] + at + len(tail)])
-        path = np.concatenate([path[:at], tail, edges[later[0] : later[-1]]])
+        later, later_begins = yield word
+        begins = np.concatenate([begins[:word], later_begins + at + len(tail)])
+        path = np.concatenate([path[:at], tail, later])
         values, reached = opened(path, at, spent, top, np.log(rest) if rest else -np.inf)
         paths.append((path, float(reached[-1])))
         nodes.append((path, begins, at, values, reached, used))
 
 
+def sampled_texts(lattice: Lattice, index: np.ndarray, starts: np.ndarray, stops: np.ndarray, seeds: np.ndarray, samples: int) -> list:
+    """What ``sampled_paths`` finds for every text, given the lattice's number of each pre-token in
+    ``index`` and where each text starts and stops there. What the searches ask for is drawn together."""
+    place = np.arange(len(index), dtype=np.uint64) - np.repeat(starts, np.diff(starts, append=len(index))).astype(np.uint64)
+    word = mix(np.repeat(seeds, np.diff(starts, append=len(index))) + place)
+    searches = [sampled_paths(lattice, samples, np.random.Generator(np.random.SFC64(seed))) for seed in seeds.tolist()]
+    found = [None] * len(searches)
+    waiting = [(i, next(search)) for i, search in enumerate(searches)]
+    for n in range(samples):
+        texts, begins = np.array(waiting, np.int64).reshape(-1, 2).T
+        lengths = stops[texts] - starts[texts] - begins
+        at = gather(starts[texts] + begins, lengths)
+        edges, bounds = draw(lattice, index[at], mix(word[at] + np.uint64(n)))
+        cuts, waiting = np.concatenate([[0], np.cumsum(lengths)]).tolist(), []
+        for i, a, b in zip(texts.tolist(), cuts, cuts[1:]):
+            try:
+                waiting.append((i, searches[i].send((edges[bounds[a] : bounds[b]], bounds[a:b] - bounds[a]))))
+            except StopIteration as end:
+                found[i] = end.value
+    return found
+
+
 def segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``samples`` rows for each row of ``docs``: ``id_col``, ``sample`` (from 1, best noisy value
     first), ``ids``, ``log_prob``, ``inclusion`` and ``round_trip``, whether the pieces decode to the text.
@@ -270,14 +305,12 @@ def segmentations(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_c
             index = found.indices.to_numpy()
             ends = np.append(starts, len(index))
             seeds = pc.fill_null(part["seed"], 0).to_numpy().view(np.uint64)
-            word = mix(np.repeat(seeds, np.diff(ends)) + np.arange(len(index), dtype=np.uint64) - np.repeat(starts, np.diff(ends)).astype(np.uint64))
-            draws = [draw(lattice, index, mix(word + np.uint64(n))) for n in range(samples)]
             data, offsets = raw(part["text"])
+            # The model puts a space before an empty text too, but that has no pieces.
+            sampled = sampled_texts(lattice, index, starts, np.where(np.diff(offsets) > 0, ends[1:], starts), seeds, samples)
             owner, number, lists, logs, scores, same = [], [], [], [], [], []
-            for i, seed in enumerate(seeds.tolist()):
+            for i, (paths, left_out) in enumerate(sampled):
                 text = data[offsets[i] : offsets[i + 1]].tobytes()
-                rng = np.random.Generator(np.random.SFC64(seed))
-                paths, left_out = sampled_paths(lattice, draws, ends[i], ends[i + 1] if text else ends[i], rng)
                 for n, (path, log_prob) in enumerate(paths):
                     ids = lattice.piece[path].astype(np.int32)
                     owner.append(i), number.append(n + 1), lists.append(ids), logs.append(log_prob)

@@ -14,7 +14,7 @@ from logferry.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from logferry.llm.language_id import detect, document_languages, keep_known_languages, learn
 from logferry.llm.line_dedup import drop_repeated_lines
 from logferry.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from logferry.llm.segmentations import default_model, draw, lattice_of, sampled_paths, segmentations, vocabulary_of
+from logferry.llm.segmentations import default_model, draw, lattice_of, sampled_texts, segmentations, vocabulary_of
 from logferry.llm.text import shingles, similarity
 from logferry.llm.token_counts import token_counts
 from logferry.llm.toxicity import document_toxicity, toxicity
@@ -158,10 +158,9 @@ def test_every_segmentation_of_a_text_can_be_sampled(spark):
 def test_inclusion_scores_weigh_samples_back_to_one():
     lattice = lattice_of(pa.array([" the", " cat"]), vocabulary_of(default_model()))
     total, runs = 0.0, 3000
-    for seed in range(runs):
-        rng = np.random.default_rng(seed)
-        draws = [draw(lattice, np.arange(2), rng.integers(0, 1 << 63, 2).astype(np.uint64)) for _ in range(2)]
-        paths, left_out = sampled_paths(lattice, draws, 0, 2, rng)
+    starts = 2 * np.arange(runs)
+    seeds = np.random.default_rng(0).integers(0, 1 << 63, runs).astype(np.uint64)
+    for paths, left_out in sampled_texts(lattice, np.tile([0, 1], runs), starts, starts + 2, seeds, 2):
         total += sum(np.exp(p) / -np.expm1(-np.exp(p - left_out)) for _, p in paths)
     assert abs(total / runs - 1) < 0.03
     assert draw(lattice, np.zeros(0, np.int64), np.zeros(0, np.uint64))[0].size == 0
