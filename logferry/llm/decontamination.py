@@ -19,27 +19,30 @@ from logferry.llm.near_dedup import row_number
 from logferry.llm.tables import stored, table
 from logferry.llm.text import BETWEEN_WORDS, SHINGLE_WORDS
 
+#: Characters of scripts that put no space between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
 SIMILAR = 0.8
 #: Runs of words in the benchmark up to which they are sent to all executors (about 50 MB).
 SENT_RUNS = 1_000_000
 
 
 def word_array(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), BETWEEN_WORDS), "")
 
 
 def run_hashes(words: str) -> Column:
-    """A hash of every run of five words of an array of at least five."""
-    return F.expr(f"transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), i -> xxhash64(slice({words}, i, {SHINGLE_WORDS})))")
+    """A hash of every run of five words of an array; fewer words are one run."""
+    return F.expr(f"transform(sequence(1, greatest(1, size({words}) - {SHINGLE_WORDS - 1})), i -> xxhash64(slice({words}, i, {SHINGLE_WORDS})))")
 
 
 def prepared_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """A row for every run of words of each item: ``item``, its ``n`` words, the run's
     ``place``, hash and ``weight``, its longest word ``key`` and where in the run that is.
 
-    Items under five words drop out.
+    Items without a word drop out.
     """
-    items = benchmark.select(F.col(id_col).alias("item"), word_array(F.col(text_col)).alias("words")).where(f"size(words) >= {SHINGLE_WORDS}")
+    items = benchmark.select(F.col(id_col).alias("item"), word_array(F.col(text_col)).alias("words")).where("size(words) > 0")
     items = stored(items.dropDuplicates().withColumn("n", F.size("words")), "items")
     runs = items.select("item", "n", "words", F.posexplode(run_hashes("words")).alias("place", "run"))
     longest = F.expr(f"array_max(transform(slice(words, place + 1, {SHINGLE_WORDS}), (w, i) -> struct(length(w) AS size, w AS key, i AS shift)))")
@@ -52,8 +55,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``row``, ``item_id``, ``similarity``, ``start`` (word, from 0) and ``n_words`` of the best
     window for each document and item in it.
 
-    ``docs`` has ``row`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Null and short
-    texts hold no item. Items under five words are never found.
+    ``docs`` has ``row`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Null texts and
+    items without a word are in no leak. An item of up to five words is found wherever all of it
+    occurs, so leave out items too short to tell a leak. Rows that share a number count as one document.
     """
     runs = prepared_items(benchmark, "item_id", "text")
     places = runs.select("key", "shift", "run", "place", "n").distinct()
@@ -62,17 +66,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     cut = docs.select("row", word_array(F.col("text")).alias("words"))
     # The outer form keeps Spark from cutting every text once more to test for empty ones.
     hits = cut.select("row", "words", F.posexplode_outer("words").alias("at", "key")).join(places, "key")
-    hits = hits.where(f"at >= shift AND run = xxhash64(slice(words, at - shift + 1, {SHINGLE_WORDS}))")
+    hits = hits.where(f"at >= shift AND run = xxhash64(slice(words, at - shift + 1, least(n, {SHINGLE_WORDS})))")
     start = F.expr("greatest(0, least(at - shift - place, size(words) - n))")
     windows = hits.select("row", "n", "words", start.alias("start")).select("row", "n", "start", F.expr("slice(words, start + 1, n)").alias("window"))
-    windows = stored(windows.dropDuplicates(["row", "n", "start"]).select("row", "n", "start", F.array_distinct(run_hashes("window")).alias("held")), "windows")
+    # Told apart by content too, as documents may share a number.
+    windows = windows.withColumn("content", F.xxhash64("window")).dropDuplicates(["row", "n", "start", "content"])
+    windows = stored(windows.select("row", "n", "start", "content", F.array_distinct(run_hashes("window")).alias("held")), "windows")
 
     owned = runs.select("item", "n", "run", "weight").distinct()
     totals = owned.groupBy("item").agg(F.sum("weight").alias("total"))
     owned = stored(owned.join(totals, "item"), "items-with-runs")
     owned = F.broadcast(owned) if few else owned
-    found = windows.select("row", "n", "start", F.explode("held").alias("run")).join(owned, ["n", "run"])
-    found = found.groupBy("row", "n", "start", "item").agg(F.sum("weight").alias("shared"), F.first("total").alias("total"))
+    found = windows.select("row", "n", "start", "content", F.explode("held").alias("run")).join(owned, ["n", "run"])
+    found = found.groupBy("row", "n", "start", "content", "item").agg(F.sum("weight").alias("shared"), F.first("total").alias("total"))
     # Rounded, as sums differ in their last digits by the order of the runs.
     found = found.withColumn("similarity", F.round(F.col("shared") / F.col("total"), 12)).where(F.col("similarity") >= SIMILAR)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n")).alias("best")

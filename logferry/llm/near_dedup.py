@@ -76,7 +76,7 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarra
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row``, ``content`` (equal for texts of the same shingles) and ``bands`` of each text."""
+    """``row``, ``unnamed``, ``content`` (equal for texts of the same shingles) and ``bands`` of each text."""
     for part in slices(batches, "text"):
         ordered, starts = shingles(part["text"])
         elements, weights, bounds = weighted(ordered, starts)
@@ -84,17 +84,17 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ordered ^ GOLDEN), dtype=np.uint64)])
         content = (sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
         bands = band_hashes(signatures, BANDS, mix)
-        yield pa.RecordBatch.from_arrays([part["row"], pa.array(content), bands], ["row", "content", "bands"])
+        yield pa.RecordBatch.from_arrays([part["row"], part["unnamed"], pa.array(content), bands], ["row", "unnamed", "content", "bands"])
 
 
 def near_classes(rows: DataFrame) -> DataFrame:
-    """``row`` and ``class``, the smallest row linked to it, for ``rows`` (``row``, ``text``)."""
-    sketches = stored(rows.mapInArrow(sketch, "row long, content long, bands array<long>"), "text-sketches")
+    """``row``, ``unnamed`` and ``class``, the smallest row linked to it, for ``numbered`` rows."""
+    sketches = stored(rows.mapInArrow(sketch, "row long, unnamed boolean, content long, bands array<long>"), "text-sketches")
     # Texts of the same shingles take part as one.
     same = stored(sketches.groupBy("content").agg(F.min(F.struct("row", "bands")).alias("one")).select("content", "one.*"), "contents")
     classes = linked_classes(same, rows, shingles, SIMILAR)
     placed = same.join(classes.withColumnRenamed("node", "row"), "row", "left").select("content", F.coalesce("component", "row").alias("class"))
-    return sketches.select("row", "content").join(stored(placed, "content-classes"), "content").select("row", "class")
+    return sketches.select("row", "unnamed", "content").join(stored(placed, "content-classes"), "content").select("row", "unnamed", "class")
 
 
 def row_number(id_col: str, text_col: str) -> Column:
@@ -104,7 +104,8 @@ def row_number(id_col: str, text_col: str) -> Column:
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(row_number(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    """``row``, ``text`` and ``unnamed``, whether the id is null: ids themselves may be of any size."""
+    return docs.select(row_number(id_col, text_col).alias("row"), F.isnull(id_col).alias("unnamed"), F.col(text_col).alias("text"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,13 +113,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A class is all documents joined by chains of near duplicates; its id is its smallest
     document id, which is the one kept. Texts without a word are equal to each other. Rows that
-    share an id count as one document with several texts. Rows with a null id get a class id
-    above 2^62 unless they join a document that has one.
+    share an id count as one document with several texts. Rows with a null id take part under a
+    number above 2^62 made from their text, which is their class id if it is the smallest.
     """
     classes = stored(near_classes(numbered(docs, id_col, text_col)), "near-classes")
     sizes = stored(classes.groupBy("class").agg(F.count("*").alias("size")), "class-sizes")
     return classes.join(sizes, "class").select(
-        F.when(F.col("row") < 1 << 62, F.col("row")).alias(id_col),
+        F.when(~F.col("unnamed"), F.col("row")).alias(id_col),
         F.col("class").alias("class_id"),
         F.col("size").alias("class_size"),
         (F.col("row") == F.col("class")).alias("kept"),

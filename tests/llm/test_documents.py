@@ -116,8 +116,29 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     frame = spark.createDataFrame([(i, " ".join(t), "r") for i, t in enumerate(docs)] + [(90, None, "r")], DOCS)
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(4, None)], "item_id long, text string")
     found = {(r.row, r.item_id, r.start) for r in leaks(frame.selectExpr("doc_id AS row", "text"), bench).collect()}
-    assert found == {(0, 1, 60), (1, 1, 1), (2, 2, 0)}
-    assert sorted(r.doc_id for r in without_leaks(frame, bench).collect()) == [3, 4, 5, 90]
+    assert found == {(0, 1, 60), (1, 1, 1), (2, 2, 0), (4, 3, 0)}
+    assert sorted(r.doc_id for r in without_leaks(frame, bench).collect()) == [3, 5, 90]
+
+
+def test_near_duplicate_ids_may_be_of_any_size(spark):
+    one, other = " ".join(passage(1)), " ".join(passage(2))
+    big = (1 << 63) - 1
+    rows = [(big, one), (big - 5, one + " end"), (1 << 62, other), (-3, "alone"), (None, "nameless text")]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_size, r.kept) for r in found} == {(big, 2, False), (big - 5, 2, True), (1 << 62, 1, True), (-3, 1, True), (None, 1, True)}
+    assert {r.doc_id: r.class_id for r in found}[big] == big - 5
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = [(1, "Name four blue rivers"), (2, "世界で一番高い山は何ですか"), (3, "?!"), (4, None)]
+    texts = [
+        (1, "name four blue rivers"), (2, "Please name: four blue rivers, now"), (3, "name four rivers blue"),
+        (4, "質問。世界で一番高い山は何ですか。答え"), (5, "世界で一番長い川"), (6, None), (7, "?!"),
+        (8, "nothing here"), (8, "name four blue rivers"),  # two documents of one number
+    ]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = leaks(spark.createDataFrame(texts, "row long, text string"), bench).collect()
+    assert {(r.row, r.item_id, r.start, r.similarity) for r in found} == {(1, 1, 0, 1.0), (2, 1, 1, 1.0), (4, 2, 2, 1.0), (8, 1, 0, 1.0)}
 
 
 def test_benchmark_items_with_replaced_ends_are_found(spark):
