@@ -25,6 +25,7 @@ from logferry.llm.text import mix, raw, slices
 SIMILAR = 0.8
 SHINGLE_CHARS = 8
 BANDS, BAND_BINS = 14, 4
+RADIX = 0x100000001B3
 
 
 def normal(line):
@@ -41,12 +42,18 @@ def character_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counted = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     starts = counted[offsets]
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
-    padded = np.concatenate([chars, np.zeros(SHINGLE_CHARS, np.uint64)])
     lengths = np.diff(starts)
     left = np.repeat(starts[1:], lengths) - np.arange(len(chars))  # characters to the end of the text
-    rolled = np.zeros(len(chars), np.uint64)
-    for step in range(SHINGLE_CHARS):
-        rolled = rolled * np.uint64(0x100000001B3) + np.where(left > step, padded[step : step + len(chars)], 0)
+    rolled, width = np.concatenate([chars, np.zeros(SHINGLE_CHARS, np.uint64)]), 1
+    while width < SHINGLE_CHARS:  # runs of twice the width, from two neighbouring ones
+        rolled = rolled[:-width] * np.uint64(pow(RADIX, width, 1 << 64)) + rolled[width:]
+        width *= 2
+    for text in np.flatnonzero((lengths > 0) & (lengths < SHINGLE_CHARS)).tolist():
+        run = 0
+        for char in chars[starts[text] : starts[text + 1]].tolist() + [0] * int(SHINGLE_CHARS - lengths[text]):
+            run = (run * RADIX + char) & 0xFFFFFFFFFFFFFFFF
+        rolled[starts[text]] = run
+    rolled = rolled[: len(chars)]
     keep = left >= SHINGLE_CHARS
     keep[starts[:-1][lengths > 0]] = True
     out = mix(rolled[keep])
@@ -81,7 +88,7 @@ def bin_signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.nd
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc``, ``line``, ``row`` and, at the first of equal lines of a slice, ``bands``."""
-    for part in slices(batches, "text", max_rows=1 << 16):
+    for part in slices(batches, "text", max_bytes=1 << 18, max_rows=1 << 16):
         _, first = np.unique(part["row"].to_numpy(), return_index=True)
         bands = band_hashes(bin_signatures(*character_shingles(part["text"].take(pa.array(first))), BANDS * BAND_BINS), BANDS, mix)
         at = np.full(part.num_rows, -1)
@@ -105,8 +112,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bands = StructField("bands", ArrayType(LongType()))
     schema = StructType([*lines.select("doc", "line", "row").schema.fields, bands])
     found = stored(lines.mapInArrow(sketch, schema), "line-sketches")
-    distinct = found.where("bands IS NOT NULL").groupBy("row").agg(F.first("bands").alias("bands"))
-    classes = linked_classes(stored(distinct, "distinct-lines"), lines.select("row", "text"), sorted_shingles, SIMILAR)
+    classes = linked_classes(found.where("bands IS NOT NULL"), lines.select("row", "text"), sorted_shingles, SIMILAR)
     places = found.select("doc", "line", "row").join(classes.withColumnRenamed("node", "row"), "row", "left")
     places = stored(places.select("doc", "line", F.coalesce("component", "row").alias("class")), "line-classes")
     groups = places.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("size")).where("size > 1")
@@ -138,7 +144,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [part["doc"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), gone.cast(pa.int64())], ["doc", "text", "n_lines", "n_dropped"]
             )
 
-    joined = rows.join(stored(dropped, "dropped-lines"), "doc", "left")
+    # The list of dropped lines grows with the corpus, so it is never sent to every task.
+    joined = rows.join(stored(dropped, "dropped-lines").hint("merge"), "doc", "left")
     schema = StructType([kind, *StructType.fromDDL("text string, n_lines long, n_dropped long").fields])
     return joined.select("doc", "text", "dropped").mapInArrow(cut, schema).toDF(id_col, text_col, "n_lines", "n_dropped")
 

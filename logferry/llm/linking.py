@@ -2,10 +2,10 @@
 
 First every text meets the smallest text of each of its bands, the band's pivot. That joins nearly
 all of a group at the cost of one pair for each member and band. Texts that met the same pivot but
-are still in different classes may be linked to each other. Most of them only share a passage that
-many texts hold, so each is reduced to its few rarest shingles, as many as a similar text cannot
-all lack, and only texts that share one of these meet. The reduction is exact: two texts of at
-least the wanted similarity always share one.
+are still in different classes may be linked to each other, and those of one class to any of the
+other. So each such group is brought together as a whole: every text travels once for each group,
+not once for each pair, and a task compares all of them by an index of their shingles. Groups of
+more text than one task should hold are cut into blocks, and every two blocks meet.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from logferry.llm.text import mix, similarity, slices
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POSITIVE = (1 << 63) - 1
-#: Counters of how common shingles are; shingles that fall on the same one are counted together.
-COUNTERS = 1 << 19
+#: Text that a group may have, in bytes, before it is cut into blocks of about this size.
+BLOCK_BYTES = 1 << 18
 
 
 def filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -56,51 +56,65 @@ def elements(ordered: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(ordered + (np.arange(len(ordered)) - first).astype(np.uint64) * GOLDEN)
 
 
-def commonness(texts: DataFrame, shingles: Callable) -> np.ndarray:
-    """How often the shingles of each counter occur in ``texts``: a table of fixed size."""
+def joining_links(ordered: np.ndarray, bounds: np.ndarray, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between ``classes`` that join all of them that similar texts connect, and no more.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for part in slices(batches, "text"):
-            np.add.at(counts, (elements(*shingles(part["text"])) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        used = np.flatnonzero(counts)
-        for start in range(0, len(used), 1 << 16):
-            at = used[start : start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["counter", "n"])
-
-    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNTERS, np.float32)
-    out[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return out
-
-
-def rare_shingles(texts: DataFrame, shingles: Callable, threshold: float) -> DataFrame:
-    """The rarest shingles of every text: ``row``, ``size`` of the text, ``shingle`` and ``place``.
-
-    Two similar texts share at least ``threshold`` of the shingles of either. In any common order,
-    here from rare to common, the first ones of both, one more than each may lack, thus overlap.
+    Text i has the sorted shingles from ``bounds[i]`` to ``bounds[i + 1]``. A text is compared with
+    all others at once; when only texts of one class are left, all pairs of two classes are done.
+    """
+    sizes = np.diff(bounds)
+    numbers = elements(ordered, bounds)
+    order = np.argsort(numbers, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = numbers[order[1:]] != numbers[order[:-1]]
+    holders = np.repeat(np.arange(len(sizes)), sizes)[order]  # texts by shingle
+    first = np.flatnonzero(new)
+    held = np.diff(np.append(first, len(order)))
+    shingle = np.empty(len(order), np.int64)
+    shingle[order] = np.cumsum(new) - 1
+
+    labels, links = classes.copy(), []
+    _, number, members = np.unique(classes, return_inverse=True, return_counts=True)
+    left = np.argsort(members[number], kind="stable")  # small classes first
+    while len(left) and (labels[left] != labels[left[0]]).any():
+        text, left = left[0], left[1:]
+        own = shingle[bounds[text] : bounds[text + 1]]
+        own = own[held[own] > 1]
+        ends = np.cumsum(held[own])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[own] - ends + held[own], held[own])
+        shared = np.bincount(holders[at], minlength=len(sizes))
+        near = shared / np.maximum(sizes + sizes[text] - shared, 1) >= threshold
+        for label in np.unique(labels[near & (labels != labels[text])]).tolist():
+            links.append((int(labels[text]), label))
+            labels[labels == label] = labels[text]
+    return links
+
+
+def links_within(groups: DataFrame, texts: DataFrame, shingles: Callable, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` between the classes of similar texts that are in the same group.
+
+    ``groups`` has ``group``, ``row`` and ``class``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(commonness(texts, shingles))
+    sized = groups.join(texts.select("row", F.octet_length("text").alias("bytes")), "row")
+    blocks = stored(sized.groupBy("group").agg(F.greatest(F.lit(1), F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int")).alias("blocks")), "group-blocks")
+    placed = groups.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("blocks = 1 OR own <> other")
+    placed = placed.select("row", "class", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            ordered, at = shingles(part["text"])
-            sizes = np.diff(at)
-            numbers, owner = elements(ordered, at), np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((numbers, shared.value[(numbers % np.uint64(COUNTERS)).astype(np.int64)], owner))
-            place = np.arange(len(order)) - at[owner]
-            first = place <= sizes[owner] - np.ceil(threshold * sizes[owner] - 1e-6)
-            columns = [part["row"].to_numpy()[owner[first]], sizes[owner[first]], numbers[order[first]].view(np.int64), place[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "size", "shingle", "place"])
+    def compare(met: pa.Table) -> pa.Table:
+        ordered, bounds = shingles(met["text"].combine_chunks())
+        found = joining_links(ordered, bounds, met["class"].to_numpy(), threshold)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return texts.select("row", "text").mapInArrow(reduce, "row long, size long, shingle long, place long")
+    met = placed.join(texts, "row").select("group", "low", "high", "class", "text")
+    return met.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def linked_classes(sketches: DataFrame, texts: DataFrame, shingles: Callable, threshold: float) -> DataFrame:
     """``node`` and ``component``, its smallest node, of all texts that have a link.
 
-    ``sketches`` holds each text's number ``row`` and its ``bands``, ``texts`` its ``row`` and
-    ``text``; texts without a sketch are ignored. ``shingles`` gives the sorted shingles of an
+    ``sketches`` holds each text's number ``row`` and its ``bands``, and may repeat; ``texts`` holds its
+    ``row`` and ``text``; texts without a sketch are ignored. ``shingles`` gives the sorted shingles of an
     array of texts and where each text starts.
     """
     banded = sketches.select("row", F.explode("bands").alias("band"))
@@ -124,19 +138,13 @@ def linked_classes(sketches: DataFrame, texts: DataFrame, shingles: Callable, th
     placed = tried.join(classes.withColumnRenamed("node", "b"), "b", "left").select("a", F.col("b").alias("row"), F.coalesce("component", "b").alias("class"))
     placed = stored(placed, "pivot-classes")
     mixed = stored(placed.groupBy("a").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high"), "mixed-pivots")
-    unsettled = stored(placed.join(mixed, "a", "left_semi").select("row", "class").distinct(), "unsettled-texts")
-    rare = rare_shingles(stored(texts.join(unsettled, "row", "left_semi"), "texts-to-reduce"), shingles, threshold)
-    rare = stored(rare.join(unsettled, "row"), "rare-shingles")
-    shared = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rare = stored(rare.join(shared, "shingle", "left_semi"), "shared-shingles")
-    one, other = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("row", "class", "size", "place"))) for x in "ab")
-    # From the first shingle that two texts share, the rest of both must hold all that they need to share.
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    enough = rest >= threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    pairs = one.join(other, "shingle").where((F.col("row_a") < F.col("row_b")) & (F.col("class_a") != F.col("class_b")) & enough)
-    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct()
-    more = links(stored(pairs.join(tried, ["a", "b"], "left_anti"), "second-pairs"))
-    return classes if more.isEmpty() else connected_components(found.unionByName(more))
+    groups = stored(placed.join(mixed, "a", "left_semi").withColumnRenamed("a", "group"), "mixed-groups")
+    more = stored(links_within(groups, texts, shingles, threshold), "class-links")
+    if more.isEmpty():
+        return classes
+    merged = stored(connected_components(more), "merged-classes")
+    moved = classes.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return moved.unionByName(merged.join(classes, "node", "left_anti"))
 
 
 def band_hashes(signatures: np.ndarray, bands: int, mix: Callable) -> pa.ListArray:
