@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from logferry.functions.gzip import gzip_size
 from logferry.operators.dedup import distinct_records
+from logferry.operators.joins import join_small
 from logferry.plans.common import distinct_log, log_table
+from logferry.workspace import cut_lineage
 
 # Below this estimate, a (topic, day) is recounted exactly: sketches are least reliable
 # for small sets, and small sets are cheap to count.
@@ -73,9 +75,9 @@ def approx_compression_ratio(
     spark: SparkSession, data_dir: str, *, fraction: float = 0.05, take_all_below: int = 1000
 ) -> DataFrame:
     """Per topic: gzip ratio estimated from a sample of records (all records of small topics);
-    only sampled values are compressed."""
+    only sampled values are compressed. The counts go to the records, not the records of a topic to one task."""
     counts = distinct_log(spark, data_dir, columns=[F.col("value").isNotNull().alias("valued")]).where("valued").groupBy("topic").agg(F.count("*").alias("_n"))
-    j = log_table(spark, data_dir).where(F.col("value").isNotNull()).join(counts, "topic")
+    j = join_small(log_table(spark, data_dir).where(F.col("value").isNotNull()), cut_lineage(counts), "topic")
     picked = distinct_records(j.where((F.col("_n") < take_all_below) | sample_flag(fraction)))
     sized = picked.select("topic", F.octet_length("value").cast("bigint").alias("raw"), gzip_size("value").alias("gz"))
     agg = sized.groupBy("topic").agg(

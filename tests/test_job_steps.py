@@ -97,3 +97,14 @@ def test_later_copies_update_the_clean_row(spark, sf0001):
     assert deliver((1, 5, 1), (2, 6, 2)) == [(1, 1, b"line 1", 5), (2, 1, b"line 2", 6)]
     assert deliver((3, 3, 1), (4, 9, 3)) == [(1, 2, b"line 1", 3), (2, 1, b"line 2", 6), (3, 1, b"line 3", 9)]
     assert deliver() == [(1, 2, b"line 1", 3), (2, 1, b"line 2", 6), (3, 1, b"line 3", 9)]
+
+
+def test_compression_sample_brings_no_topic_into_one_task(spark, sf001):
+    from logferry.plans.estimates import approx_compression_ratio
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of unknown size
+    try:
+        plan = approx_compression_ratio(spark, sf001)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
