@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from logferry.plans import mirror_jobs
 from logferry.plans.common import load_settings, log_table
+from logferry.sinks import TableSink
+from logferry.sources.log import read_log
+from logferry.streaming.mirror import MirrorSpec, mirror
 
 
 @pytest.fixture(scope="module")
@@ -202,3 +205,20 @@ def test_late_copies_survive_and_a_restart_finds_its_state(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 7, 8, 9]
+
+
+def test_a_small_micro_batch_takes_few_tasks(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "mirror")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        log = read_log(spark, topics=["audit_log"], path=f"{sf0001}/log_records.parquet", streaming=True)
+        spec = MirrorSpec(sink=TableSink(f"{out}/sink"), progress_path=f"{out}/progress")
+        query = mirror(log, spec, checkpoint=f"{out}/checkpoint", available_now=True)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert spark.read.parquet(f"{out}/sink").count() and tasks and max(tasks) < 64
