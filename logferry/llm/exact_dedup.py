@@ -21,6 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from logferry.llm.bloom import bitmap, bits_for, tester
 from logferry.llm.tables import stored, table
+from logferry.llm.text import slices
 
 #: Characters that do not count when texts are compared: tab to carriage return, and space.
 IGNORED = b"\x09\x0a\x0b\x0c\x0d\x20"
@@ -38,7 +39,7 @@ def with_digests(rows: DataFrame, text_col: str) -> DataFrame:
     column = rows.columns.index(text_col)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text_col):
             texts = batch.column(column)
             digests = [digest(x.as_py()) for x in texts]
             numbers = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 4) & 0x7FFFFFFFFFFFFFFF
