@@ -78,11 +78,14 @@ def bin_signatures(shingles: np.ndarray, bounds: np.ndarray, bins: int) -> np.nd
     lowest = lowest.reshape(-1, bins)
     full = lowest != none
     out, attempt = lowest.copy(), 0
-    while (gaps := np.nonzero(out == none))[0].size:
+    row, gap = np.nonzero(~full)
+    while len(row):
         attempt += 1
-        lender = (mix(gaps[1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(attempt)) % np.uint64(bins)).astype(np.int64)
-        lends = full[gaps[0], lender]
-        out[gaps[0][lends], gaps[1][lends]] = lowest[gaps[0][lends], lender[lends]]
+        lenders = (mix(np.arange(bins, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(attempt)) % np.uint64(bins)).astype(np.int64)
+        lender = lenders[gap]
+        lends = full[row, lender]
+        out[row[lends], gap[lends]] = lowest[row[lends], lender[lends]]
+        row, gap = row[~lends], gap[~lends]
     return out
 
 

@@ -26,6 +26,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POSITIVE = (1 << 63) - 1
 #: Text that a group may have, in bytes, before it is cut into blocks of about this size.
 BLOCK_BYTES = 1 << 18
+#: Shared shingles that are counted in one step when texts are compared, unless one text has more.
+COMPARED_AT_ONCE = 1 << 20
 
 
 def filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -56,15 +58,22 @@ def elements(ordered: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(ordered + (np.arange(len(ordered)) - first).astype(np.uint64) * GOLDEN)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers from each start up to its end, and which range each belongs to."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
+
+
 def joining_links(ordered: np.ndarray, bounds: np.ndarray, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Links between ``classes`` that join all of them that similar texts connect, and no more.
 
-    Text i has the sorted shingles from ``bounds[i]`` to ``bounds[i + 1]``. A text is compared with
-    all others at once; when only texts of one class are left, all pairs of two classes are done.
+    Text i has the sorted shingles from ``bounds[i]`` to ``bounds[i + 1]``. Several texts at a time are
+    compared with all others; when only texts of one class are left, all pairs of two classes are done.
     """
     sizes = np.diff(bounds)
     numbers = elements(ordered, bounds)
-    order = np.argsort(numbers, kind="stable")
+    order = np.argsort(numbers)
     new = np.ones(len(order), bool)
     new[1:] = numbers[order[1:]] != numbers[order[:-1]]
     holders = np.repeat(np.arange(len(sizes)), sizes)[order]  # texts by shingle
@@ -73,20 +82,31 @@ def joining_links(ordered: np.ndarray, bounds: np.ndarray, classes: np.ndarray,
     shingle = np.empty(len(order), np.int64)
     shingle[order] = np.cumsum(new) - 1
 
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    common = held[shingle] > 1  # only these are in another text too
+    owners, shingle = owners[common], shingle[common]
+    bounds = np.searchsorted(owners, np.arange(len(sizes) + 1))
+    work = np.bincount(owners, held[shingle], len(sizes)) + len(sizes)
+
     labels, links = classes.copy(), []
     _, number, members = np.unique(classes, return_inverse=True, return_counts=True)
     left = np.argsort(members[number], kind="stable")  # small classes first
     while len(left) and (labels[left] != labels[left[0]]).any():
-        text, left = left[0], left[1:]
-        own = shingle[bounds[text] : bounds[text + 1]]
-        own = own[held[own] > 1]
-        ends = np.cumsum(held[own])
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[own] - ends + held[own], held[own])
-        shared = np.bincount(holders[at], minlength=len(sizes))
-        near = shared / np.maximum(sizes + sizes[text] - shared, 1) >= threshold
-        for label in np.unique(labels[near & (labels != labels[text])]).tolist():
-            links.append((int(labels[text]), label))
-            labels[labels == label] = labels[text]
+        n = max(1, int(np.searchsorted(np.cumsum(work[left]), COMPARED_AT_ONCE, side="right")))
+        texts, left = left[:n], left[n:]
+        at, place = ranges(bounds[texts], bounds[texts + 1])
+        own = shingle[at]
+        met, entry = ranges(first[own], first[own] + held[own])
+        shared = np.bincount(place[entry] * len(sizes) + holders[met], minlength=n * len(sizes)).reshape(n, -1)
+        near = shared / np.maximum(sizes + sizes[texts][:, None] - shared, 1) >= threshold
+        one, other = np.nonzero(near & (labels != labels[texts][:, None]))
+        one = texts[one]
+        while len(one):
+            into, label = labels[one[0]], labels[other[0]]
+            links.append((int(into), int(label)))
+            labels[labels == label] = into
+            apart = labels[one] != labels[other]
+            one, other = one[apart], other[apart]
     return links
 
 

@@ -54,3 +54,12 @@ def test_a_group_cut_into_blocks_keeps_its_links(spark, monkeypatch):
     groups = rows.selectExpr("1L AS group", "row", "row AS class")
     found = linking.links_within(groups, rows, sorted_shingles, 0.8).collect()
     assert parts(len(texts), [(r.a, r.b) for r in found]) == parts(len(texts), similar_pairs(texts))
+
+
+def test_texts_compared_in_several_steps_are_joined_alike(monkeypatch):
+    texts = variants()
+    shingled = sorted_shingles(pa.array(texts))
+    wanted = parts(len(texts), similar_pairs(texts))
+    for at_once in (1, 5000, 1 << 20):
+        monkeypatch.setattr(linking, "COMPARED_AT_ONCE", at_once)
+        assert parts(len(texts), linking.joining_links(*shingled, np.arange(len(texts)), 0.8)) == wanted
