@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from logferry.llm import linking
 from logferry.llm.line_dedup import sorted_shingles
+from logferry.llm.tables import BATCH_BYTES_KEY, stored
 from logferry.llm.text import similarity
 
 
@@ -63,3 +64,14 @@ def test_texts_compared_in_several_steps_are_joined_alike(monkeypatch):
     for at_once in (1, 5000, 1 << 20):
         monkeypatch.setattr(linking, "COMPARED_AT_ONCE", at_once)
         assert parts(len(texts), linking.joining_links(*shingled, np.arange(len(texts)), 0.8)) == wanted
+
+
+def test_long_texts_reach_python_tasks_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows], pa.int64())})
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('made up ', 1000) AS text")
+    before = spark.conf.get(BATCH_BYTES_KEY, None)
+    assert stored(texts.mapInArrow(sizes, "rows long"), "batch-sizes").selectExpr("max(rows)").first()[0] < 1000
+    assert spark.conf.get(BATCH_BYTES_KEY, None) == before
